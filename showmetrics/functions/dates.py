@@ -51,3 +51,41 @@ def london_day(ts: Column) -> Column:
 
 def utc_day(ts: Column) -> Column:
     return F.to_date(ts)
+
+
+# RFC 822 dates as found in feeds: optional weekday, numeric offset, GMT or UTC.
+RFC822 = r"^(?:[A-Za-z]{3},\s*)?(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})\s+(\d{2}):(\d{2})(?::(\d{2}))?\s+([+-]\d{4}|GMT|UTC|UT|Z)$"
+# ISO 8601 date-times: Z, an offset, or no zone (meaning UTC).
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(\.\d{1,9})?)?\s*(Z|[+-]\d{2}:?\d{2})?$"
+
+
+def parse_feed_date(raw: Column) -> Column:
+    """Instant of an RSS pubDate or Atom published value; null when unreadable."""
+    s = F.regexp_replace(raw, r"(?U)^\s+|\s+$", "")
+    zone = F.regexp_extract(s, RFC822, 7)
+    offset = F.when(zone.isin("GMT", "UTC", "UT", "Z"), F.lit("+0000")).otherwise(zone)
+    seconds = F.coalesce(F.nullif(F.regexp_extract(s, RFC822, 6), F.lit("")), F.lit("00"))
+    rfc_text = F.format_string(
+        "%s %s %s %s:%s:%s %s",
+        F.lpad(F.regexp_extract(s, RFC822, 1), 2, "0"),
+        F.initcap(F.regexp_extract(s, RFC822, 2)),
+        F.regexp_extract(s, RFC822, 3),
+        F.regexp_extract(s, RFC822, 4),
+        F.regexp_extract(s, RFC822, 5),
+        seconds,
+        offset,
+    )
+    rfc = F.try_to_timestamp(rfc_text, F.lit("dd MMM yyyy HH:mm:ss Z"))
+
+    time_part = F.regexp_extract(s, ISO_INSTANT, 2)
+    time_full = F.when(time_part == "", F.lit("00:00:00")).when(
+        F.length(time_part) == 5, F.concat(time_part, F.lit(":00"))
+    ).otherwise(time_part)
+    frac = F.rpad(F.coalesce(F.nullif(F.regexp_extract(s, ISO_INSTANT, 3), F.lit("")), F.lit(".0")), 7, "0")
+    z = F.regexp_extract(s, ISO_INSTANT, 4)
+    z = F.when(z.isin("", "Z"), F.lit("+00:00")).when(
+        F.length(z) == 5, F.concat(F.substring(z, 1, 3), F.lit(":"), F.substring(z, 4, 2))
+    ).otherwise(z)
+    iso_text = F.concat(F.regexp_extract(s, ISO_INSTANT, 1), F.lit("T"), time_full, F.substring(frac, 1, 7), z)
+    iso = F.try_to_timestamp(iso_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    return F.when(s.rlike(RFC822), rfc).when(s.rlike(ISO_INSTANT), iso)

@@ -9,10 +9,15 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from showmetrics.operators import episodes as E
+from showmetrics.operators import reviews as R
 from showmetrics.operators import series as S
-from showmetrics.session import prepare
+from showmetrics.operators import windows as Wn
+from showmetrics.session import checkpoint_root, prepare
 from showmetrics.sources import exports as X
+from showmetrics.sources.feeds import classify_feeds, episodes_from_feeds
 from showmetrics.sources.store import namespace_for
 from showmetrics.tables import load
 
@@ -43,9 +48,19 @@ class Pipeline:
     def parsed(self) -> DataFrame:
         return X.parse_exports(self.exports, self.lines)
 
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+        Stages used by several later steps are materialised so they are not
+        recomputed from the raw lines for every use, and a lost executor only
+        costs the work after the last materialised stage.
+        """
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def clean(self) -> DataFrame:
-        return S.clean_series(self.parsed)
+        return self.materialize(S.clean_series(self.parsed))
 
     @cached_property
     def cadence(self) -> DataFrame:
@@ -70,4 +85,57 @@ class Pipeline:
     @cached_property
     def series(self) -> DataFrame:
         """The stored series of every show: its newest accepted export's rows."""
-        return S.series_rows(self.chosen, self.clean, self.resampled)
+        resampled = S.resample_daily(
+            self.days.join(self.chosen.filter(F.col("status") == "resampled").select("export_id"), "export_id", "left_semi")
+        )
+        return self.materialize(S.series_rows(self.chosen, self.clean, resampled))
+
+    # --- episodes ------------------------------------------------------------
+    @cached_property
+    def fetches(self) -> DataFrame:
+        return classify_feeds(self.table("feed_fetches"))
+
+    @cached_property
+    def feed_rows(self) -> DataFrame:
+        return episodes_from_feeds(self.table("feed_fetches"))
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        return self.table("episode_snapshots")
+
+    @cached_property
+    def as_of(self) -> DataFrame:
+        """Per show with a stored series: the upload time of its stored export."""
+        return self.chosen.join(self.exports.select("export_id", "uploaded_at"), "export_id").select(
+            "podcast_id", F.col("uploaded_at").alias("as_of")
+        )
+
+    @cached_property
+    def sources(self) -> DataFrame:
+        return E.resolve_sources(self.as_of, self.fetches, self.snapshots)
+
+    @cached_property
+    def episodes(self) -> DataFrame:
+        return self.materialize(E.resolve_episodes(self.sources, self.feed_rows, self.snapshots))
+
+    @cached_property
+    def per_day(self) -> DataFrame:
+        return E.episodes_per_day(self.episodes)
+
+    @cached_property
+    def attached(self) -> DataFrame:
+        """The series with release counts and titles per row."""
+        return E.attach_episodes(self.series, self.per_day)
+
+    # --- spikes and missing episodes -----------------------------------------
+    @cached_property
+    def spikes(self) -> DataFrame:
+        return Wn.detect_spikes(self.attached)
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        return R.flag_missing_episodes(self.spikes)
+
+    @cached_property
+    def reviewed(self) -> DataFrame:
+        return R.apply_reviews(self.flags, self.table("review_requests"))

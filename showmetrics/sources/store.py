@@ -66,3 +66,18 @@ def read_latest(spark: SparkSession, location: str, schema: StructType) -> DataF
     if run is None:
         return spark.createDataFrame([], schema)
     return read_run(spark, location, run).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+STATUS_COLUMNS = ("podcast_id", "stage", "code", "detail")
+
+
+def write_status(spark: SparkSession, namespace: str, stage: str, rows: DataFrame) -> None:
+    """Append one run of status rows (at least podcast_id, code, detail) for ``stage``."""
+    cols = [c for c in rows.columns if c not in STATUS_COLUMNS]
+    out = rows.select(
+        *[F.col(c) for c in STATUS_COLUMNS if c in rows.columns],
+        *[F.col(c) for c in cols],
+    )
+    if "stage" not in out.columns:
+        out = out.withColumn("stage", F.lit(stage))
+    write_run(out, table_location(spark, namespace, f"status_{stage}"), new_run_id())
