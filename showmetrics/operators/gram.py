@@ -1,0 +1,57 @@
+"""Grouped Gram statistics: n, sums of x, y, x x', x y and y y per key.
+
+Each Spark partition first reduces its own rows per key in pandas (a partial
+aggregate of fixed size per key), then the partials are summed slot by slot
+with an ordinary Spark aggregation.  A key with a huge number of rows only
+costs its partials, never a task holding all its rows.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def grouped_gram(rows: DataFrame, keys: list[str], d: int) -> DataFrame:
+    """Per key: n, sy, syy, sx (d), sxy (d), sxx (d*d) from rows with ``x`` (array, length d) and ``y``."""
+    key_schema = rows.select(*keys).schema
+    key_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_schema.fields)
+    width = 3 + 2 * d + d * d
+
+    def partial(batches):
+        acc: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = np.stack([np.nan_to_num(np.asarray(v, float)) for v in pdf["x"]])
+            y = pdf["y"].to_numpy(float)
+            for key, idx in pdf.groupby(keys, sort=False).indices.items():
+                key = key if isinstance(key, tuple) else (key,)
+                Xi, yi = X[idx], y[idx]
+                v = np.concatenate(
+                    [[len(idx), yi.sum(), (yi * yi).sum()], Xi.sum(0), Xi.T @ yi, (Xi.T @ Xi).ravel()]
+                )
+                acc[key] = acc[key] + v if key in acc else v
+        if acc:
+            out = pd.DataFrame([list(k) for k in acc], columns=keys)
+            out["v"] = [v.tolist() for v in acc.values()]
+            yield out
+
+    parts = rows.select(*keys, "x", "y").mapInPandas(partial, f"{key_ddl}, v array<double>")
+    slots = parts.select(*keys, F.posexplode("v").alias("slot", "value")).groupBy(*keys, "slot").agg(
+        F.sum("value").alias("value")
+    )
+    vec = slots.groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("slot", "value"))), lambda s: s["value"]).alias("v")
+    )
+    return vec.select(
+        *keys,
+        F.col("v")[0].cast("long").alias("n"),
+        F.col("v")[1].alias("sy"),
+        F.col("v")[2].alias("syy"),
+        F.slice("v", 4, d).alias("sx"),
+        F.slice("v", 4 + d, d).alias("sxy"),
+        F.slice("v", 4 + 2 * d, d * d).alias("sxx"),
+    ).withColumn("_w", F.lit(width)).drop("_w")

@@ -136,6 +136,11 @@ class Pipeline:
     def flags(self) -> DataFrame:
         return R.flag_missing_episodes(self.spikes)
 
+    @cached_property
+    def daily(self) -> DataFrame:
+        """The enriched series: releases, rolling statistics, spikes, flags and seasonality."""
+        return Wn.seasonality(self.flags)
+
     @cached_property
     def reviewed(self) -> DataFrame:
         return R.apply_reviews(self.flags, self.table("review_requests"))
