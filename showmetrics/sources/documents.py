@@ -40,3 +40,52 @@ def write_daily_json(records: DataFrame, path: str) -> None:
         .write.partitionBy("podcast_id")
         .text(path)
     )
+
+
+UUID_NAME = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+DOCUMENT_SCHEMA = (
+    "podcast_id string, title string, rss_url string, csv_url string, "
+    "data array<struct<Date: string, timezone: string, Downloads: double>>"
+)
+
+
+def read_show_documents(spark, current: str, legacy: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(shows, series) from stored show documents.
+
+    Only files named ``<uuid>.json`` count; a document that cannot be parsed
+    is skipped.  When a show has a document in both places, the current one
+    wins.  Series rows carry the London wall-clock date text and the zone label
+    as stored.
+    """
+    from pyspark.sql import functions as G
+
+    def read(path: str, priority: int) -> DataFrame:
+        raw = spark.read.option("wholetext", "true").text(path).withColumn("file", G.col("_metadata.file_path"))
+        name = G.regexp_extract("file", rf"/({UUID_NAME})\.json$", 1)
+        docs = raw.filter(name != "").withColumn("file_id", name)
+        parsed = docs.withColumn("doc", G.from_json("value", DOCUMENT_SCHEMA))
+        return parsed.filter(G.col("doc").isNotNull()).select(
+            G.coalesce(G.col("doc.podcast_id"), G.col("file_id")).alias("podcast_id"),
+            G.lit(priority).alias("priority"),
+            "doc",
+        )
+
+    docs = read(current, 0)
+    if legacy:
+        docs = docs.unionByName(read(legacy, 1))
+    best = docs.groupBy("podcast_id").agg(G.min_by("doc", "priority").alias("doc"), G.min("priority").alias("priority"))
+    shows = best.select(
+        "podcast_id",
+        G.col("doc.title").alias("title"),
+        G.col("doc.rss_url").alias("rss_url"),
+        G.col("doc.csv_url").alias("csv_url"),
+        G.when(G.col("priority") == 0, G.lit("current")).otherwise(G.lit("legacy")).alias("location"),
+    )
+    series = best.select("podcast_id", G.posexplode("doc.data").alias("pos", "r")).select(
+        "podcast_id",
+        (G.col("pos") + 1).cast("int").alias("row_pos"),
+        G.col("r.Date").alias("date_text"),
+        G.col("r.timezone").alias("timezone"),
+        G.col("r.Downloads").alias("downloads"),
+    )
+    return shows, series
