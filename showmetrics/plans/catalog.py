@@ -22,7 +22,7 @@ def _write_catalog(p: Pipeline, shows: DataFrame) -> DataFrame:
 
 def register_shows(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every create request; created shows are appended to the catalogue."""
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     podcasts = p.table("podcasts")
     outcomes = p.materialize(C.register_shows(podcasts, p.table("catalog_requests")))
     created = outcomes.filter(F.col("outcome") == "created").select(
@@ -34,19 +34,19 @@ def register_shows(spark: SparkSession, root: str) -> DataFrame:
 
 def list_shows(spark: SparkSession, root: str) -> DataFrame:
     """Shows with complete metadata in id order, with their 1-based position."""
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     return C.list_shows(p.table("podcasts"), p.materialize)
 
 
 def find_shows(spark: SparkSession, root: str) -> DataFrame:
     """Answer every lookup request."""
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     return C.find_shows(p.table("podcasts"), p.table("catalog_requests"))
 
 
 def update_shows(spark: SparkSession, root: str) -> DataFrame:
     """Apply replace and patch requests in arrival order; a status row per request."""
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     out = C.replay_requests(p.table("podcasts"), p.table("catalog_requests"), "update", p.materialize)
     status = out.filter((F.col("kind") == "status") & F.col("method").isin("PUT", "PATCH"))
     store.write_status(
@@ -71,7 +71,7 @@ def purge_shows(p: Pipeline, ids: DataFrame) -> None:
 
 def delete_shows(spark: SparkSession, root: str) -> DataFrame:
     """Delete shows on request and remove their data from every stored table."""
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     podcasts = p.table("podcasts")
     outcomes = p.materialize(C.delete_outcomes(podcasts, p.table("catalog_requests")))
     gone = outcomes.filter(F.col("outcome") == "deleted").select("podcast_id").distinct()
@@ -84,7 +84,7 @@ def delete_shows(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_catalog_requests(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue job: every request in arrival order, written as a new catalogue snapshot."""
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     podcasts = p.table("podcasts")
     out = C.replay_requests(podcasts, p.table("catalog_requests"), "apply", p.materialize)
     store.write_status(

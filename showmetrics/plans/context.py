@@ -22,11 +22,47 @@ from showmetrics.sources.store import namespace_for
 from showmetrics.tables import load
 
 
+def _fingerprint(spark: SparkSession, root: str) -> int:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    for st in fs.listStatus(path):
+        entries.append((st.getPath().getName(), st.getLen(), st.getModificationTime()))
+    return hash(tuple(sorted(entries)))
+
+
 class Pipeline:
+    """Stages of the export pipeline over one folder of input tables.
+
+    ``Pipeline.of`` returns the same pipeline for the same session and inputs, so
+    jobs run one after another reuse the stages already materialised (the stored
+    series, resolved episodes, model inputs) instead of recomputing them from the
+    raw lines.  The key includes a fingerprint of the input files (names, sizes
+    and modification times), so changed inputs get a fresh pipeline.
+    """
+
+    _open: dict = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = root
         self.namespace = namespace_for(root)
+        self._memo: dict = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "Pipeline":
+        key = (id(spark._jsparkSession), root.rstrip("/"), _fingerprint(spark, root))
+        found = cls._open.get(key)
+        if found is None:
+            found = cls._open[key] = cls(spark, root)
+        return found
+
+    def memo(self, name: str, build):
+        """Build a named stage once per pipeline."""
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
 
     def table(self, name: str) -> DataFrame:
         return load(self.spark, self.root, name)

@@ -14,7 +14,7 @@ from showmetrics.sources import feeds, store
 
 def episodes_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Episode rows of every usable fetched feed; skipped items are reported per fetch."""
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     fetches = p.table("feed_fetches")
     report = feeds.skipped_items(fetches).select(
         "podcast_id",
@@ -31,7 +31,7 @@ def episodes_from_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned cached episode lists, newest 5,000 per show."""
-    return E.snapshot_episodes(Pipeline(spark, root).snapshots)
+    return E.snapshot_episodes(Pipeline.of(spark, root).snapshots)
 
 
 def resolve_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def resolve_episodes(spark: SparkSession, root: str) -> DataFrame:
     Writes a status row per show and, for shows that used the feed, a refreshed
     episode snapshot.
     """
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     store.write_status(p.spark, p.namespace, "episodes", E.source_status(p.sources))
     refreshed = (
         p.episodes.filter(F.col("source") == "feed")
@@ -59,20 +59,20 @@ def resolve_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def episodes_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).per_day
+    return Pipeline.of(spark, root).per_day
 
 
 def attach_episodes(spark: SparkSession, root: str) -> DataFrame:
-    a = Pipeline(spark, root).attached
+    a = Pipeline.of(spark, root).attached
     return a.select("podcast_id", "row_pos", "day", "downloads", "episodes_released", "episode_titles")
 
 
 def title_tfidf(spark: SparkSession, root: str) -> DataFrame:
-    return E.title_tfidf(Pipeline(spark, root).episodes)
+    return E.title_tfidf(Pipeline.of(spark, root).episodes)
 
 
 def release_lags(spark: SparkSession, root: str) -> DataFrame:
-    a = Wn.release_lags(Pipeline(spark, root).attached)
+    a = Wn.release_lags(Pipeline.of(spark, root).attached)
     return a.select(
         "podcast_id",
         "row_pos",
@@ -85,7 +85,7 @@ def release_lags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_interactions(spark: SparkSession, root: str) -> DataFrame:
-    a = Pipeline(spark, root).attached
+    a = Pipeline.of(spark, root).attached
     a = Wn.release_interactions(Wn.calendar_features(Wn.seasonality(Wn.release_lags(a))))
     return a.select(
         "podcast_id",
@@ -102,12 +102,12 @@ def release_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_lag_matrix(spark: SparkSession, root: str) -> DataFrame:
-    a = Wn.release_lag_matrix(Pipeline(spark, root).attached)
+    a = Wn.release_lag_matrix(Pipeline.of(spark, root).attached)
     return a.select("podcast_id", "row_pos", "downloads", *[f"released_today_{k}" for k in range(8)])
 
 
 def flag_missing_episodes(spark: SparkSession, root: str) -> DataFrame:
-    f = Pipeline(spark, root).flags
+    f = Pipeline.of(spark, root).flags
     return f.select(
         "podcast_id",
         "row_pos",
@@ -120,12 +120,12 @@ def flag_missing_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_missing_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return R.list_missing_episodes(Pipeline(spark, root).flags)
+    return R.list_missing_episodes(Pipeline.of(spark, root).flags)
 
 
 def apply_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Reviewers' decisions applied to every show; a status row per request."""
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     store.write_status(p.spark, p.namespace, "review", R.review_status(p.table("review_requests")))
     return p.reviewed
 
@@ -136,7 +136,7 @@ def review_missing_episodes(spark: SparkSession, root: str) -> DataFrame:
     Reviews always start from the series as ingested, so rerunning after a
     stop gives the same stored table and the same list.
     """
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     store.write_status(p.spark, p.namespace, "review", R.review_status(p.table("review_requests")))
     location = store.table_location(p.spark, p.namespace, "reviewed_series")
     run = store.new_run_id()

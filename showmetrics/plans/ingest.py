@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from showmetrics.operators import clusters as K
 from showmetrics.operators import episodes as E
-from showmetrics.operators import impact as I
-from showmetrics.operators import windows as Wn
 from showmetrics.plans.context import Pipeline
+from showmetrics.plans.clusters import cluster_spikes, cluster_titles
+from showmetrics.plans.models import summarize_impact
 from showmetrics.sources import store
 
 DAILY_COLUMNS = (
@@ -29,7 +29,7 @@ def ingest_downloads(spark: SparkSession, root: str) -> DataFrame:
     Writes status rows for exports and episode sources, and a new snapshot of the
     stored daily table; returns the snapshot.
     """
-    p = Pipeline(spark, root)
+    p = Pipeline.of(spark, root)
     store.write_status(
         p.spark,
         p.namespace,
@@ -37,10 +37,10 @@ def ingest_downloads(spark: SparkSession, root: str) -> DataFrame:
         p.status.select("podcast_id", F.col("status").alias("code"), F.col("mode").alias("detail"), "export_id"),
     )
     store.write_status(p.spark, p.namespace, "episodes", E.source_status(p.sources))
-    daily = p.materialize(p.daily)
-    titles = K.cluster_titles(p.materialize(E.title_tfidf(p.episodes)))
+    daily = p.memo("daily", lambda: p.materialize(p.daily))
+    titles = cluster_titles(p.spark, p.root)
     with_titles = K.attach_title_clusters(daily, titles)
-    spikes = K.cluster_spikes(p.materialize(Wn.spike_features(daily)))
+    spikes = cluster_spikes(p.spark, p.root)
     enriched = K.attach_spike_clusters(with_titles, spikes)
     location = store.table_location(p.spark, p.namespace, "daily")
     run = store.new_run_id()
@@ -57,9 +57,8 @@ def latest_runs(spark: SparkSession, root: str) -> DataFrame:
     Reports accumulate as runs; for every show, only the rows of its most recent
     run are returned.
     """
-    p = Pipeline(spark, root)
-    rows = p.materialize(I.design_rows(p.attached))
-    report = I.summarize_impact(I.release_impact(rows, I.tune_alpha(rows)), p.series)
+    p = Pipeline.of(spark, root)
+    report = summarize_impact(p.spark, p.root)
     run_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     location = store.table_location(p.spark, p.namespace, RESULT_TABLE)
     store.write_run(report.withColumn("run_at", F.lit(run_at).cast("timestamp")), location, store.new_run_id())

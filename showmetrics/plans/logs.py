@@ -11,7 +11,7 @@ from showmetrics.sources import logs as L
 
 
 def parse_metric_logs(spark: SparkSession, root: str) -> DataFrame:
-    return L.parse_metric_logs(Pipeline(spark, root).table("app_logs"))
+    return L.parse_metric_logs(Pipeline.of(spark, root).table("app_logs"))
 
 
 def error_rate_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -24,7 +24,7 @@ def retry_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def retry_exhaustions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Exhausted retries in the 10 minutes up to ``as_of`` (default: the latest log time)."""
-    logs = Pipeline(spark, root).table("app_logs")
+    logs = Pipeline.of(spark, root).table("app_logs")
     if as_of is None:
         as_of = logs.agg(F.max("ts").alias("m")).first()["m"]
     lines = L.parse_metric_lines(logs.select("ts", "message").dropDuplicates(["ts", "message"]))

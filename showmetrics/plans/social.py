@@ -9,12 +9,12 @@ from showmetrics.sources import social
 
 
 def flatten_reels(spark: SparkSession, root: str) -> DataFrame:
-    return social.flatten_reels(Pipeline(spark, root).table("social_payloads"))
+    return social.flatten_reels(Pipeline.of(spark, root).table("social_payloads"))
 
 
 def flatten_videos(spark: SparkSession, root: str, max_count: int = 20) -> DataFrame:
-    return social.flatten_videos(Pipeline(spark, root).table("social_payloads"), max_count)
+    return social.flatten_videos(Pipeline.of(spark, root).table("social_payloads"), max_count)
 
 
 def flatten_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return social.flatten_accounts(Pipeline(spark, root).table("social_payloads"))
+    return social.flatten_accounts(Pipeline.of(spark, root).table("social_payloads"))
