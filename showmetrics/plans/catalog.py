@@ -100,3 +100,11 @@ def apply_catalog_requests(spark: SparkSession, root: str) -> DataFrame:
     gone = podcasts.select("podcast_id").join(shows.select("podcast_id"), "podcast_id", "left_anti")
     purge_shows(p, gone)
     return final
+
+
+# DuckDB SQL over the podcasts table stating the show list (used as a test).
+LIST_SHOWS_SQL = """
+SELECT podcast_id, title, rss_url, CAST(row_number() OVER (ORDER BY podcast_id) AS INTEGER) AS position
+FROM podcasts
+WHERE title IS NOT NULL AND trim(title) <> '' AND rss_url IS NOT NULL AND trim(rss_url) <> ''
+"""

@@ -33,3 +33,41 @@ def retry_exhaustions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def route_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return A.route_latency_percentiles(parse_metric_logs(spark, root))
+
+
+# DuckDB SQL over the app_logs table stating the same results (used as a test).
+_METRIC_LINES_SQL = """
+WITH lines AS (
+    SELECT DISTINCT ts, message FROM app_logs WHERE starts_with(message, '[metric] ')
+), firsts AS (
+    SELECT timezone('UTC', ts) AS ts, substr(regexp_extract(message, '^([^\\r\\n]*)', 1), 10) AS rest FROM lines
+)
+SELECT ts,
+       regexp_extract(rest, '^([^ ]*)', 1) AS kind,
+       CASE WHEN regexp_matches(rest, '(^| )status=[0-9]+( |$)')
+            THEN CAST(regexp_extract(rest, '(^| )status=([0-9]+)', 2) AS BIGINT) END AS status,
+       CASE WHEN regexp_matches(rest, '(^| )operation=') THEN regexp_extract(rest, '(^| )operation=([^ ]*)', 2) END AS operation
+FROM firsts
+"""
+
+ERROR_RATE_ALERTS_SQL = f"""
+WITH m AS ({_METRIC_LINES_SQL}),
+w AS (
+    SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
+           count(*) AS total,
+           count(*) FILTER (WHERE status >= 500) AS errors
+    FROM m WHERE kind = 'request' GROUP BY 1
+)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, total, errors,
+       errors::DOUBLE / total AS error_rate
+FROM w WHERE errors::DOUBLE / total > 0.05
+"""
+
+RETRY_SPIKE_ALERTS_SQL = f"""
+WITH m AS ({_METRIC_LINES_SQL})
+SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, ts) + INTERVAL 10 MINUTE AS window_end,
+       operation, count(*) AS retries
+FROM m WHERE kind = 'retry.attempt_failed' AND operation IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 10
+"""
