@@ -53,8 +53,8 @@ def read_show_documents(spark, current: str, legacy: str | None = None) -> tuple
     """(shows, series) from stored show documents.
 
     Only files named ``<uuid>.json`` count; a document that cannot be parsed
-    is skipped.  When a show has a document in both places, the current one
-    wins.  Series rows carry the London wall-clock date text and the zone label
+    is skipped, and a missing folder holds no documents.  When a show has a
+    document in both places, the current one wins.  Series rows carry the London wall-clock date text and the zone label
     as stored.
     """
     from pyspark.sql import functions as G
@@ -70,9 +70,14 @@ def read_show_documents(spark, current: str, legacy: str | None = None) -> tuple
             "doc",
         )
 
-    docs = read(current, 0)
-    if legacy:
-        docs = docs.unionByName(read(legacy, 1))
+    from showmetrics.sources.store import path_exists
+
+    parts = [read(path, prio) for path, prio in ((current, 0), (legacy, 1)) if path and path_exists(spark, path)]
+    if not parts:
+        raise FileNotFoundError(f"no show documents under {current}")
+    docs = parts[0]
+    for extra in parts[1:]:
+        docs = docs.unionByName(extra)
     best = docs.groupBy("podcast_id").agg(G.min_by("doc", "priority").alias("doc"), G.min("priority").alias("priority"))
     shows = best.select(
         "podcast_id",
