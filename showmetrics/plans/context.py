@@ -74,6 +74,7 @@ class Pipeline:
 
     @cached_property
     def lines(self) -> DataFrame:
+        """Export lines as stored; the parsers count repeated copies of a line once."""
         return self.table("export_lines")
 
     @cached_property

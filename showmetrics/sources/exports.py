@@ -84,6 +84,11 @@ def canonicalize_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per (export_id, line_no); rows equal on those keys are copies."""
+    return lines.repartition("export_id").dropDuplicates(["export_id", "line_no"])
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines after the header."""
     return lines.filter((F.col("line_no") >= 1) & ~is_blank(F.col("line")))
@@ -102,6 +107,7 @@ def split_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def trim_cells(lines: DataFrame) -> DataFrame:
     """One row per cell of every data line: export_id, line_no, pos, value."""
+    lines = distinct_lines(lines)
     cells = split_cells(lines, canonicalize_headers(lines))
     return cells.select(
         "export_id", "line_no", F.posexplode("cells").alias("pos", "value")
@@ -127,6 +133,7 @@ def day_first_by_export(cells: DataFrame) -> DataFrame:
 
 
 def _owned_cells(exports: DataFrame, lines: DataFrame) -> DataFrame:
+    lines = distinct_lines(lines)
     # The show comes from the exports table; it joins the per-export header
     # first so the lines meet a single small per-export table.
     owners = exports.select("export_id", F.col("podcast_id").alias("owner_id"))

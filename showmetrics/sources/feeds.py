@@ -24,13 +24,12 @@ def classify_feeds(fetches: DataFrame) -> DataFrame:
     """Adds ``kind`` ('rss', 'atom' or null) and ``ok`` (a usable document).
 
     A fetch is usable when its status is 200 and its body is an RSS document
-    with a channel or an Atom feed, even one without entries.
+    or an Atom feed, even one without entries.
     """
     body = F.col("body")
-    rss = F.from_xml(body, RSS_SCHEMA)
     kind = (
         F.when(body.isNull() | (F.col("http_status") != 200), F.lit(None))
-        .when(body.rlike(_RSS_ROOT) & rss["channel"].isNotNull(), F.lit("rss"))
+        .when(body.rlike(_RSS_ROOT), F.lit("rss"))
         .when(body.rlike(_ATOM_ROOT), F.lit("atom"))
     )
     return fetches.withColumn("kind", kind.cast("string")).withColumn("ok", F.col("kind").isNotNull())
