@@ -60,7 +60,7 @@ def read_show_documents(spark, current: str, legacy: str | None = None) -> tuple
     from pyspark.sql import functions as G
 
     def read(path: str, priority: int) -> DataFrame:
-        raw = spark.read.option("wholetext", "true").text(path).withColumn("file", G.col("_metadata.file_path"))
+        raw = spark.read.text(path, wholetext=True).withColumn("file", G.col("_metadata.file_path"))
         name = G.regexp_extract("file", rf"/({UUID_NAME})\.json$", 1)
         docs = raw.filter(name != "").withColumn("file_id", name)
         parsed = docs.withColumn("doc", G.from_json("value", DOCUMENT_SCHEMA))

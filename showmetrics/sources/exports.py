@@ -182,3 +182,24 @@ def parse_dates(exports: DataFrame, lines: DataFrame) -> DataFrame:
         .filter(F.col("date_pos").isNotNull())
         .select("export_id", "line_no", F.col("date_raw").alias("raw"), "ts", "day_first")
     )
+
+
+def lines_from_files(spark, paths: str | list[str]) -> DataFrame:
+    """Landed CSV export files as export lines.
+
+    Files are expected at ``.../<podcast_id>/<export_id>.csv``.  Each file is
+    read whole (one row per file, bounded by the file size) and split into
+    numbered lines; a trailing line break does not make an extra line.
+    """
+    df = spark.read.text(paths, wholetext=True).withColumn("path", F.col("_metadata.file_path"))
+    parts = F.regexp_extract("path", r"/([^/]+)/([0-9]+)\.csv$", 0)
+    text = F.regexp_replace("value", r"(\r?\n)$", "")
+    return (
+        df.filter(parts != "")
+        .select(
+            F.regexp_extract("path", r"/([^/]+)/[0-9]+\.csv$", 1).alias("podcast_id"),
+            F.regexp_extract("path", r"/([0-9]+)\.csv$", 1).cast("bigint").alias("export_id"),
+            F.posexplode(F.split(text, r"\r?\n", -1)).alias("line_no", "line"),
+        )
+        .withColumn("line_no", F.col("line_no").cast("int"))
+    )
