@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,12 @@ class Pipeline:
         costs the work after the last materialised stage.
         """
         checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        # Persist first: writing a reliable checkpoint runs a second job over the
+        # same data, which then reads the cached blocks instead of recomputing.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
 
     @cached_property
     def clean(self) -> DataFrame:
