@@ -108,3 +108,59 @@ SELECT podcast_id, title, rss_url, CAST(row_number() OVER (ORDER BY podcast_id)
 FROM podcasts
 WHERE title IS NOT NULL AND trim(title) <> '' AND rss_url IS NOT NULL AND trim(rss_url) <> ''
 """
+
+_KEY = "sha256(regexp_replace(lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g')), '\\s+', ' ', 'g'))"
+
+# DuckDB SQL stating delete outcomes (used as a test).
+DELETE_SHOWS_SQL = """
+SELECT r.request_id, r.podcast_id,
+       CASE WHEN p.podcast_id IS NOT NULL
+                 AND row_number() OVER (PARTITION BY r.podcast_id ORDER BY r.received_at, r.request_id) = 1
+            THEN 'deleted' ELSE 'not_found' END AS outcome
+FROM catalog_requests r LEFT JOIN podcasts p ON p.podcast_id = r.podcast_id
+WHERE r.method = 'DELETE'
+"""
+
+# DuckDB SQL stating lookup answers (used as a test).
+FIND_SHOWS_SQL = f"""
+WITH shows AS (
+    SELECT podcast_id, title, rss_url, {_KEY.format(x="title")} AS tk, {_KEY.format(x="rss_url")} AS uk
+    FROM podcasts
+    WHERE title IS NOT NULL AND regexp_replace(title, '^\\s+|\\s+$', '', 'g') <> ''
+      AND rss_url IS NOT NULL AND regexp_replace(rss_url, '^\\s+|\\s+$', '', 'g') <> ''
+), gets AS (
+    SELECT request_id, podcast_id, {_KEY.format(x="title")} AS tk, {_KEY.format(x="rss_url")} AS uk
+    FROM catalog_requests WHERE method = 'GET'
+), picked AS (
+    SELECT g.request_id,
+           CASE WHEN g.podcast_id IS NOT NULL THEN (SELECT min(podcast_id) FROM shows s WHERE s.podcast_id = g.podcast_id)
+                ELSE coalesce((SELECT min(podcast_id) FROM shows s WHERE s.tk = g.tk),
+                              (SELECT min(podcast_id) FROM shows s WHERE s.uk = g.uk)) END AS found_id
+    FROM gets g
+)
+SELECT p.request_id, p.found_id, s.title, s.rss_url FROM picked p LEFT JOIN shows s ON s.podcast_id = p.found_id
+"""
+
+# DuckDB SQL stating registration outcomes (used as a test).
+REGISTER_SHOWS_SQL = f"""
+WITH posts AS (
+    SELECT request_id, podcast_id, title, rss_url,
+           {_KEY.format(x="title")} AS title_key, {_KEY.format(x="rss_url")} AS url_key,
+           title IS NOT NULL AND regexp_replace(title, '^\\s+|\\s+$', '', 'g') <> ''
+             AND rss_url IS NOT NULL AND regexp_replace(rss_url, '^\\s+|\\s+$', '', 'g') <> '' AS complete
+    FROM catalog_requests WHERE method = 'POST'
+), existing AS (
+    SELECT {_KEY.format(x="title")} AS tk, {_KEY.format(x="rss_url")} AS uk FROM podcasts
+)
+SELECT request_id, coalesce(podcast_id, url_key) AS podcast_id, title_key, url_key,
+       CASE WHEN NOT complete THEN 'missing_fields'
+            WHEN podcast_id IS NOT NULL AND podcast_id IN (SELECT podcast_id FROM podcasts) THEN 'id_taken'
+            WHEN title_key IN (SELECT tk FROM existing WHERE tk IS NOT NULL)
+                 OR EXISTS (SELECT 1 FROM posts q WHERE q.complete AND q.title_key = p.title_key AND q.request_id < p.request_id)
+              THEN 'title_taken'
+            WHEN url_key IN (SELECT uk FROM existing WHERE uk IS NOT NULL)
+                 OR EXISTS (SELECT 1 FROM posts q WHERE q.complete AND q.url_key = p.url_key AND q.request_id < p.request_id)
+              THEN 'url_taken'
+            ELSE 'created' END AS outcome
+FROM posts p
+"""

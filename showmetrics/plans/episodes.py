@@ -142,3 +142,23 @@ def review_missing_episodes(spark: SparkSession, root: str) -> DataFrame:
     run = store.new_run_id()
     store.write_run(p.reviewed, location, run)
     return R.still_flagged(store.read_run(p.spark, location, run))
+
+
+# DuckDB SQL over episode_snapshots stating the cleaned snapshot (used as a test).
+SNAPSHOT_EPISODES_SQL = """
+WITH e AS (
+    SELECT podcast_id, CAST(generate_subscripts(episodes, 1) - 1 AS INTEGER) AS feed_pos, unnest(episodes) AS ep
+    FROM episode_snapshots
+), usable AS (
+    SELECT podcast_id, feed_pos, ep.title AS title,
+           CAST(timezone('Europe/London', ep.published) AS DATE) AS day
+    FROM e
+    WHERE ep.published IS NOT NULL AND ep.title IS NOT NULL
+      AND regexp_replace(ep.title, '^\\s+|\\s+$', '', 'g') <> ''
+), dedup AS (
+    SELECT podcast_id, day, title, min(feed_pos) AS feed_pos FROM usable GROUP BY 1, 2, 3
+)
+SELECT podcast_id, day, title, feed_pos FROM (
+    SELECT *, row_number() OVER (PARTITION BY podcast_id ORDER BY day DESC, feed_pos) AS r FROM dedup
+) WHERE r <= 5000
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from showmetrics.plans import catalog, logs
+from showmetrics.plans import catalog, episodes, logs
 
 
 def run_sql(folder, sql, tables):
@@ -40,6 +40,15 @@ def norm(rows, cols):
         (logs.error_rate_alerts, logs.ERROR_RATE_ALERTS_SQL, ["app_logs"], ["window_start", "window_end", "total", "errors", "error_rate"]),
         (logs.retry_spike_alerts, logs.RETRY_SPIKE_ALERTS_SQL, ["app_logs"], ["window_start", "window_end", "operation", "retries"]),
         (catalog.list_shows, catalog.LIST_SHOWS_SQL, ["podcasts"], ["podcast_id", "title", "rss_url", "position"]),
+        (catalog.delete_shows, catalog.DELETE_SHOWS_SQL, ["podcasts", "catalog_requests"], ["request_id", "podcast_id", "outcome"]),
+        (catalog.find_shows, catalog.FIND_SHOWS_SQL, ["podcasts", "catalog_requests"], ["request_id", "found_id", "title", "rss_url"]),
+        (
+            catalog.register_shows,
+            catalog.REGISTER_SHOWS_SQL,
+            ["podcasts", "catalog_requests"],
+            ["request_id", "podcast_id", "title_key", "url_key", "outcome"],
+        ),
+        (episodes.snapshot_episodes, episodes.SNAPSHOT_EPISODES_SQL, ["episode_snapshots"], ["podcast_id", "day", "title", "feed_pos"]),
     ],
 )
 def test_matches_sql(spark, data_dir, job, sql, tables, cols):
