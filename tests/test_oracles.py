@@ -6,7 +6,8 @@ import os
 import duckdb
 import pytest
 
-from showmetrics.plans import catalog, episodes, logs
+from showmetrics.plans import catalog, episodes, exports, logs
+from showmetrics.plans import series_sql as SQ
 
 
 def run_sql(folder, sql, tables):
@@ -27,6 +28,8 @@ def norm(rows, cols):
             v = r[c]
             if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
                 v = v.replace(tzinfo=None)
+            if isinstance(v, list):
+                v = tuple(v)
             if isinstance(v, float):
                 v = round(v, 9) if not math.isnan(v) else None
             vals.append(v)
@@ -48,6 +51,32 @@ def norm(rows, cols):
             ["podcasts", "catalog_requests"],
             ["request_id", "podcast_id", "title_key", "url_key", "outcome"],
         ),
+        (
+            exports.canonicalize_headers,
+            SQ.CANONICALIZE_HEADERS_SQL,
+            ["export_lines"],
+            ["export_id", "delimiter", "date_pos", "count_pos", "extra_names", "ok"],
+        ),
+        (exports.parse_counts, SQ.PARSE_COUNTS_SQL, ["exports", "export_lines"], ["export_id", "line_no", "raw", "downloads"]),
+        (exports.parse_dates, SQ.PARSE_DATES_SQL, ["exports", "export_lines"], ["export_id", "line_no", "raw", "ts", "day_first"]),
+        (
+            exports.clean_series,
+            SQ.CLEAN_SERIES_SQL,
+            ["exports", "export_lines"],
+            ["podcast_id", "export_id", "line_no", "row_pos", "ts", "day", "downloads", "n_rows"],
+        ),
+        (
+            exports.series_cadence,
+            SQ.SERIES_CADENCE_SQL,
+            ["exports", "export_lines"],
+            ["export_id", "podcast_id", "n_rows", "n_days", "median_gap_days"],
+        ),
+        (
+            exports.validate_exports,
+            SQ.VALIDATE_EXPORTS_SQL,
+            ["exports", "export_lines"],
+            ["export_id", "podcast_id", "mode", "status", "usable_rows", "accepted"],
+        ),
         (episodes.snapshot_episodes, episodes.SNAPSHOT_EPISODES_SQL, ["episode_snapshots"], ["podcast_id", "day", "title", "feed_pos"]),
     ],
 )
