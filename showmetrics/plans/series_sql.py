@@ -148,3 +148,133 @@ SELECT export_id, podcast_id, mode, status,
        status IN ('ok', 'resampled') AS accepted
 FROM status
 """
+
+# The stored series: each show's newest accepted export, resampled when validation says so.
+SERIES_CTE = """
+picked AS (
+    SELECT s.export_id, s.podcast_id, s.status FROM (
+        SELECT s.*, row_number() OVER (PARTITION BY s.podcast_id ORDER BY e.uploaded_at DESC, s.export_id DESC) AS r
+        FROM status s JOIN exports e USING (export_id)
+        WHERE s.status IN ('ok', 'resampled')
+    ) s WHERE r = 1
+), days AS (
+    SELECT c.export_id, any_value(c.podcast_id) AS podcast_id, CAST(CAST(c.ts AS DATE) AS TIMESTAMP) AS ts, avg(c.downloads) AS downloads
+    FROM clean c JOIN picked p ON p.export_id = c.export_id AND p.status = 'resampled'
+    GROUP BY c.export_id, CAST(c.ts AS DATE)
+), spine AS (
+    SELECT export_id, any_value(podcast_id) AS podcast_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 DAY)) AS ts
+    FROM days GROUP BY export_id
+), filled AS (
+    SELECT s.export_id, s.podcast_id, s.ts, d.downloads AS present,
+           last_value(CASE WHEN d.ts IS NOT NULL THEN d.ts END IGNORE NULLS) OVER w_before AS pt,
+           last_value(d.downloads IGNORE NULLS) OVER w_before AS pv,
+           first_value(CASE WHEN d.ts IS NOT NULL THEN d.ts END IGNORE NULLS) OVER w_after AS nt,
+           first_value(d.downloads IGNORE NULLS) OVER w_after AS nv
+    FROM spine s LEFT JOIN days d USING (export_id, ts)
+    WINDOW w_before AS (PARTITION BY s.export_id ORDER BY s.ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           w_after AS (PARTITION BY s.export_id ORDER BY s.ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+), resampled AS (
+    SELECT podcast_id, export_id, ts,
+           coalesce(present, pv + (nv - pv) * (epoch(ts) - epoch(pt)) / (epoch(nt) - epoch(pt))) AS downloads,
+           CAST(NULL AS INTEGER) AS line_no
+    FROM filled
+), series_rows AS (
+    SELECT c.podcast_id, c.export_id, c.ts, c.downloads, CAST(c.line_no AS INTEGER) AS line_no
+    FROM clean c JOIN picked p ON p.export_id = c.export_id AND p.status = 'ok'
+    UNION ALL
+    SELECT podcast_id, export_id, ts, downloads, line_no FROM resampled
+), series AS (
+    SELECT podcast_id, export_id,
+           CAST(row_number() OVER (PARTITION BY podcast_id ORDER BY ts, downloads, line_no NULLS FIRST) AS INTEGER) AS row_pos,
+           ts, CAST(timezone('Europe/London', timezone('UTC', ts)) AS DATE) AS day, downloads, line_no,
+           count(*) OVER (PARTITION BY podcast_id) AS n
+    FROM series_rows
+)"""
+
+_SERIES = f"WITH {HEADERS_CTE}, {CELLS_CTE}, {CLEAN_CTE}, {VALIDATE_CTE}, {SERIES_CTE}"
+
+REPLACE_SERIES_SQL = f"""{_SERIES}
+SELECT podcast_id, export_id, row_pos, ts, day, downloads, line_no FROM series
+"""
+
+ROLLING_AVERAGE_SQL = f"""{_SERIES}
+SELECT podcast_id, row_pos, day, rolling_avg FROM (
+    SELECT podcast_id, row_pos, day,
+           avg(downloads) OVER (PARTITION BY podcast_id ORDER BY row_pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg
+    FROM series
+) WHERE row_pos >= 7
+"""
+
+DOWNLOAD_TREND_SQL = f"""{_SERIES},
+avg7 AS (
+    SELECT podcast_id, row_pos, day, rolling_avg FROM (
+        SELECT podcast_id, row_pos, day,
+               avg(downloads) OVER (PARTITION BY podcast_id ORDER BY row_pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg
+        FROM series
+    ) WHERE row_pos >= 7
+), xs AS (
+    SELECT *, CAST(day - min(day) OVER (PARTITION BY podcast_id) AS INTEGER) AS x, count(*) OVER (PARTITION BY podcast_id) AS m FROM avg7
+), fit AS (
+    SELECT podcast_id, regr_slope(rolling_avg, x) AS slope, regr_intercept(rolling_avg, x) AS intercept FROM xs GROUP BY podcast_id
+)
+SELECT xs.podcast_id, row_pos, day, x, rolling_avg, intercept + slope * x AS fitted, slope, intercept
+FROM xs JOIN fit USING (podcast_id) WHERE m >= 2
+"""
+
+ROLLING_STATS_SQL = f"""{_SERIES}
+SELECT podcast_id, row_pos, downloads,
+       avg(downloads) OVER w AS rolling_mean, stddev_samp(downloads) OVER w AS rolling_std
+FROM series WINDOW w AS (PARTITION BY podcast_id ORDER BY row_pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+DETECT_SPIKES_SQL = f"""{_SERIES},
+r AS (
+    SELECT podcast_id, row_pos, downloads,
+           avg(downloads) OVER w AS m, stddev_samp(downloads) OVER w AS s
+    FROM series WINDOW w AS (PARTITION BY podcast_id ORDER BY row_pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+), z AS (
+    SELECT podcast_id, row_pos, CASE WHEN row_pos >= 8 AND s <> 0 THEN (downloads - m) / s END AS z FROM r
+)
+SELECT podcast_id, row_pos, z, coalesce(z > 2, false) AS is_spike, coalesce(z > 3, false) AS is_anomalous FROM z
+"""
+
+TARGET_LAGS_SQL = f"""{_SERIES}
+SELECT podcast_id, row_pos,
+       CASE WHEN 1 <= greatest(1, n - 2) THEN lag(downloads, 1) OVER w END AS lag_1,
+       CASE WHEN 7 <= greatest(1, n - 2) THEN lag(downloads, 7) OVER w END AS lag_7,
+       CASE WHEN 14 <= greatest(1, n - 2) THEN lag(downloads, 14) OVER w END AS lag_14
+FROM series WINDOW w AS (PARTITION BY podcast_id ORDER BY row_pos)
+"""
+
+EXPANDING_MEAN_SQL = f"""{_SERIES}
+SELECT podcast_id, row_pos,
+       avg(downloads) OVER (PARTITION BY podcast_id ORDER BY row_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS expanding_mean
+FROM series
+"""
+
+ROLLING_ORDER_STATS_SQL = f"""{_SERIES}
+SELECT podcast_id, row_pos, min(downloads) OVER w AS rolling_min_7, max(downloads) OVER w AS rolling_max_7,
+       quantile_cont(downloads, 0.5) OVER w AS rolling_median_7
+FROM series WINDOW w AS (PARTITION BY podcast_id ORDER BY row_pos ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+"""
+
+SEASONALITY_FEATURES_SQL = f"""{_SERIES}
+SELECT podcast_id, row_pos, CAST(isodow(day) - 1 AS INTEGER) AS day_of_week, CAST(month(day) AS INTEGER) AS month,
+       sin(2 * pi() * (isodow(day) - 1) / 7) AS day_of_week_sin, cos(2 * pi() * (isodow(day) - 1) / 7) AS day_of_week_cos,
+       sin(2 * pi() * month(day) / 12) AS month_sin, cos(2 * pi() * month(day) / 12) AS month_cos
+FROM series
+"""
+
+CALENDAR_FEATURES_SQL = f"""{_SERIES}
+SELECT podcast_id, row_pos, CAST(isodow(day) >= 6 AS INTEGER) AS is_weekend,
+       sin(2 * pi() * 1 * dayofyear(day) / 365.25) AS fourier_sin_1, cos(2 * pi() * 1 * dayofyear(day) / 365.25) AS fourier_cos_1,
+       sin(2 * pi() * 2 * dayofyear(day) / 365.25) AS fourier_sin_2, cos(2 * pi() * 2 * dayofyear(day) / 365.25) AS fourier_cos_2
+FROM series
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""{_SERIES}
+SELECT podcast_id, row_pos,
+       CASE WHEN row_pos > n - least(greatest(2, round(0.2 * n)), n - 1) THEN 'test' ELSE 'train' END AS regression_part,
+       CASE WHEN row_pos <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS impact_part
+FROM series
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from showmetrics.plans import catalog, episodes, exports, logs
+from showmetrics.plans import catalog, episodes, exports, logs, series
 from showmetrics.plans import series_sql as SQ
 
 
@@ -21,20 +21,34 @@ def run_sql(folder, sql, tables):
 
 
 def norm(rows, cols):
+    """Rows as tuples, sorted by their non-float values (floats compared with a tolerance)."""
     out = []
     for r in rows:
         vals = []
         for c in cols:
             v = r[c]
-            if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
+            if getattr(v, "tzinfo", None) is not None:
                 v = v.replace(tzinfo=None)
             if isinstance(v, list):
                 v = tuple(v)
-            if isinstance(v, float):
-                v = round(v, 9) if not math.isnan(v) else None
+            if isinstance(v, float) and math.isnan(v):
+                v = None
             vals.append(v)
         out.append(tuple(vals))
-    return sorted(out, key=lambda t: tuple("" if x is None else str(x) for x in t))
+    return sorted(out, key=lambda t: tuple("" if (x is None or isinstance(x, float)) else str(x) for x in t))
+
+
+def same(a, b):
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) or isinstance(y, float):
+                if x is None or y is None or not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 @pytest.mark.parametrize(
@@ -77,6 +91,52 @@ def norm(rows, cols):
             ["exports", "export_lines"],
             ["export_id", "podcast_id", "mode", "status", "usable_rows", "accepted"],
         ),
+        (
+            exports.series,
+            SQ.REPLACE_SERIES_SQL,
+            ["exports", "export_lines"],
+            ["podcast_id", "export_id", "row_pos", "ts", "day", "downloads", "line_no"],
+        ),
+        (series.rolling_average, SQ.ROLLING_AVERAGE_SQL, ["exports", "export_lines"], ["podcast_id", "row_pos", "day", "rolling_avg"]),
+        (
+            series.download_trend,
+            SQ.DOWNLOAD_TREND_SQL,
+            ["exports", "export_lines"],
+            ["podcast_id", "row_pos", "day", "x", "rolling_avg", "fitted", "slope", "intercept"],
+        ),
+        (
+            series.rolling_stats,
+            SQ.ROLLING_STATS_SQL,
+            ["exports", "export_lines"],
+            ["podcast_id", "row_pos", "downloads", "rolling_mean", "rolling_std"],
+        ),
+        (series.detect_spikes, SQ.DETECT_SPIKES_SQL, ["exports", "export_lines"], ["podcast_id", "row_pos", "z", "is_spike", "is_anomalous"]),
+        (series.target_lags, SQ.TARGET_LAGS_SQL, ["exports", "export_lines"], ["podcast_id", "row_pos", "lag_1", "lag_7", "lag_14"]),
+        (series.expanding_mean, SQ.EXPANDING_MEAN_SQL, ["exports", "export_lines"], ["podcast_id", "row_pos", "expanding_mean"]),
+        (
+            series.rolling_order_stats,
+            SQ.ROLLING_ORDER_STATS_SQL,
+            ["exports", "export_lines"],
+            ["podcast_id", "row_pos", "rolling_min_7", "rolling_max_7", "rolling_median_7"],
+        ),
+        (
+            series.seasonality_features,
+            SQ.SEASONALITY_FEATURES_SQL,
+            ["exports", "export_lines"],
+            ["podcast_id", "row_pos", "day_of_week", "month", "day_of_week_sin", "day_of_week_cos", "month_sin", "month_cos"],
+        ),
+        (
+            series.calendar_features,
+            SQ.CALENDAR_FEATURES_SQL,
+            ["exports", "export_lines"],
+            ["podcast_id", "row_pos", "is_weekend", "fourier_sin_1", "fourier_cos_1", "fourier_sin_2", "fourier_cos_2"],
+        ),
+        (
+            series.chronological_split,
+            SQ.CHRONOLOGICAL_SPLIT_SQL,
+            ["exports", "export_lines"],
+            ["podcast_id", "row_pos", "regression_part", "impact_part"],
+        ),
         (episodes.snapshot_episodes, episodes.SNAPSHOT_EPISODES_SQL, ["episode_snapshots"], ["podcast_id", "day", "title", "feed_pos"]),
     ],
 )
@@ -84,4 +144,4 @@ def test_matches_sql(spark, data_dir, job, sql, tables, cols):
     folder = os.path.join(data_dir, "sf0.01")
     got = norm([r.asDict() for r in job(spark, folder).collect()], cols)
     want = norm(run_sql(folder, sql, tables), cols)
-    assert got and got == want
+    assert got and same(got, want)
