@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,26 +52,17 @@ _SHIPPED: set[int] = set()
 def _ship_package(spark: SparkSession) -> None:
     """Make the package importable by Python workers on other machines.
 
-    Grouped pandas kernels import this package on the executors; on a cluster
-    the package is zipped once per session and added with ``addPyFile``.
+    Grouped pandas kernels import this package on the executors.  Submit the
+    package with ``--py-files``; or name a zip of it (on storage the cluster can
+    read) in ``showmetrics.package.zip`` and it is added once per session.
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
     _SHIPPED.add(id(sc))
-    if sc.master.startswith("local"):
-        return
-    import zipfile
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="showmetrics-pkg-"), "showmetrics.zip")
-    with zipfile.ZipFile(out, "w") as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".txt", ".sql")):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(out)
+    archive = spark.conf.get("showmetrics.package.zip", None)
+    if archive:
+        sc.addPyFile(archive)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
