@@ -13,6 +13,7 @@ import xml.etree.ElementTree as ET
 from zoneinfo import ZoneInfo
 
 import pandas as pd
+import pytest
 
 from showmetrics.plans import episodes, exports
 
@@ -72,8 +73,9 @@ def feed_rows(fetches):
     return pd.DataFrame(rows, columns=["fetch_id", "podcast_id", "feed_pos", "title", "published", "day"])
 
 
-def test_feed_rows_match(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_feed_rows_match(spark, data_dir, sample):
+    folder = os.path.join(data_dir, sample)
     fetches = pd.read_parquet(os.path.join(folder, "feed_fetches.parquet"))
     want = sorted(map(tuple, feed_rows(fetches).itertuples(index=False)))
     got = sorted(
@@ -91,8 +93,9 @@ def clean(entries, keep=5000):
     return e.groupby("podcast_id").head(keep)
 
 
-def test_resolved_episodes_and_flags_match(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_resolved_episodes_and_flags_match(spark, data_dir, sample):
+    folder = os.path.join(data_dir, sample)
 
     def read(table):
         return pd.read_parquet(os.path.join(folder, table + ".parquet"))
