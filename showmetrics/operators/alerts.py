@@ -11,18 +11,24 @@ RETRY_WINDOW = "10 minutes"
 RETRY_LIMIT = 10
 
 
-def error_rate_windows(metrics: DataFrame, window: str = ERROR_WINDOW) -> DataFrame:
-    """Per window of ts: requests and server errors (status >= 500)."""
+def error_rate_windows(metrics: DataFrame, window: str = ERROR_WINDOW, with_max_ts: bool = False) -> DataFrame:
+    """Per window of ts: requests and server errors (status >= 500).
+
+    ``with_max_ts`` adds the latest event time of each window (streams use it
+    to know which windows are closed).
+    """
     reqs = metrics.filter(F.col("kind") == "request")
+    extra = [F.max("ts").alias("max_ts")] if with_max_ts else []
     return (
         reqs.groupBy(F.window("ts", window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") >= 500).alias("errors"))
+        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") >= 500).alias("errors"), *extra)
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "total",
             "errors",
             (F.col("errors") / F.col("total")).alias("error_rate"),
+            *(["max_ts"] if with_max_ts else []),
         )
     )
 
@@ -31,11 +37,18 @@ def error_rate_alerts(metrics: DataFrame, window: str = ERROR_WINDOW, limit: flo
     return error_rate_windows(metrics, window).filter(F.col("error_rate") > limit)
 
 
-def retry_windows(metrics: DataFrame, window: str = RETRY_WINDOW) -> DataFrame:
+def retry_windows(metrics: DataFrame, window: str = RETRY_WINDOW, with_max_ts: bool = False) -> DataFrame:
     failed = metrics.filter((F.col("kind") == "retry.attempt_failed") & F.col("operation").isNotNull())
+    extra = [F.max("ts").alias("max_ts")] if with_max_ts else []
     return failed.groupBy(F.window("ts", window).alias("w"), "operation").agg(
-        F.count(F.lit(1)).alias("retries")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "operation", "retries")
+        F.count(F.lit(1)).alias("retries"), *extra
+    ).select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "operation",
+        "retries",
+        *(["max_ts"] if with_max_ts else []),
+    )
 
 
 def retry_spike_alerts(metrics: DataFrame, window: str = RETRY_WINDOW, limit: int = RETRY_LIMIT) -> DataFrame:

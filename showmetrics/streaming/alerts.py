@@ -5,10 +5,12 @@ watermark late, counts a repeated delivery (same ts and message) once, and
 keeps its progress and state in a checkpoint folder, so a stopped job resumes
 where it left off.
 
-Window aggregates are written per micro-batch with the batch id as partition
-(re-running a batch after a failure replaces that partition, so nothing is
-counted twice); the alert table is the newest aggregate of each window that
-crosses its limit.
+Each micro-batch writes the windows it updated (with the batch id as
+partition, so re-running a batch after a failure replaces its own output) and
+then emits, once, the alerts of windows that are closed: windows ending at or
+before the watermark of the previous batch, which Spark no longer updates.
+When the input ends, ``flush_alerts`` emits the alerts of windows still open.
+The alert table is everything emitted.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from showmetrics.operators import alerts as A
 from showmetrics.sources import logs as L
 
-WATERMARK = "7 hours"
+WATERMARK_HOURS = 7
+WATERMARK = f"{WATERMARK_HOURS} hours"
 LOG_SCHEMA = StructType(
     [StructField("ts", TimestampType()), StructField("ingested_at", TimestampType()), StructField("message", StringType())]
 )
@@ -32,21 +35,75 @@ def log_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> D
     return raw.withWatermark("ts", WATERMARK).dropDuplicatesWithinWatermark(["ts", "message"])
 
 
-def _batch_writer(sink: str):
+class AlertRule:
+    """How a windowed aggregate becomes alerts: its key columns and its limit test."""
+
+    def __init__(self, keys: list[str], crosses, columns: list[str], ddl: str):
+        self.keys = keys
+        self.crosses = crosses
+        self.columns = columns
+        self.ddl = ddl
+
+
+ERROR_RATE_RULE = AlertRule(
+    ["window_start"],
+    lambda: F.col("error_rate") > A.ERROR_RATE_LIMIT,
+    ["window_start", "window_end", "total", "errors", "error_rate"],
+    "window_start timestamp, window_end timestamp, total bigint, errors bigint, error_rate double",
+)
+RETRY_SPIKE_RULE = AlertRule(
+    ["window_start", "operation"],
+    lambda: F.col("retries") >= A.RETRY_LIMIT,
+    ["window_start", "window_end", "operation", "retries"],
+    "window_start timestamp, window_end timestamp, operation string, retries bigint",
+)
+
+
+def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    (
+        df.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def _latest(windows: DataFrame, keys: list[str]) -> DataFrame:
+    cols = [c for c in windows.columns if c not in keys and c != "batch_id"]
+    latest = windows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in cols])
+
+
+def _batch_writer(spark: SparkSession, sink: str, rule: AlertRule):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink)
-        )
+        _write_partition(batch, f"{sink}/windows", batch_id)
+        windows = spark.read.parquet(f"{sink}/windows").filter(F.col("batch_id") <= batch_id)
+        before = windows.filter(F.col("batch_id") < batch_id).agg(F.max("max_ts").alias("m")).first()["m"]
+        if before is None:
+            closed = windows.limit(0)
+        else:
+            edge = F.lit(before) - F.make_dt_interval(hours=F.lit(WATERMARK_HOURS))
+            closed = _latest(windows, rule.keys).filter((F.col("window_end") <= edge) & rule.crosses())
+        emitted = _emitted(spark, sink, rule, batch_id)
+        if emitted is not None:
+            closed = closed.join(emitted.select(*rule.keys), rule.keys, "left_anti")
+        _write_partition(closed.select(*rule.columns), f"{sink}/alerts", batch_id)
 
     return write
 
 
-def _run(aggregated: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)).option(
+def _emitted(spark: SparkSession, sink: str, rule: AlertRule, before_batch: int | None = None) -> DataFrame | None:
+    from showmetrics.sources.store import path_exists
+
+    if not path_exists(spark, f"{sink}/alerts"):
+        return None
+    alerts = spark.read.schema(rule.ddl + ", batch_id bigint").parquet(f"{sink}/alerts")
+    return alerts if before_batch is None else alerts.filter(F.col("batch_id") < before_batch)
+
+
+def _run(spark: SparkSession, aggregated: DataFrame, sink: str, checkpoint: str, rule: AlertRule, available_now: bool):
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(_batch_writer(spark, sink, rule)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -55,12 +112,49 @@ def _run(aggregated: DataFrame, sink: str, checkpoint: str, available_now: bool
 
 def start_error_rate_alerts(spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True):
     metrics = L.parse_metric_lines(log_stream(spark, landing))
-    return _run(A.error_rate_windows(metrics), sink, checkpoint, available_now)
+    return _run(spark, A.error_rate_windows(metrics, with_max_ts=True), sink, checkpoint, ERROR_RATE_RULE, available_now)
 
 
 def start_retry_spike_alerts(spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True):
     metrics = L.parse_metric_lines(log_stream(spark, landing))
-    return _run(A.retry_windows(metrics), sink, checkpoint, available_now)
+    return _run(spark, A.retry_windows(metrics, with_max_ts=True), sink, checkpoint, RETRY_SPIKE_RULE, available_now)
+
+
+def flush_alerts(spark: SparkSession, sink: str, rule: AlertRule) -> None:
+    """At the end of the input: emit the alerts of windows still open.
+
+    The flush folder is rewritten on every call, holding the open windows'
+    alerts that no micro-batch has emitted.
+    """
+    from showmetrics.sources.store import path_exists
+
+    if not path_exists(spark, f"{sink}/windows"):
+        return
+    latest = _latest(spark.read.parquet(f"{sink}/windows"), rule.keys).filter(rule.crosses())
+    emitted = _emitted(spark, sink, rule)
+    if emitted is not None:
+        latest = latest.join(emitted.select(*rule.keys), rule.keys, "left_anti")
+    latest.select(*rule.columns).write.mode("overwrite").parquet(f"{sink}/flush")
+
+
+def _alert_table(spark: SparkSession, sink: str, rule: AlertRule) -> DataFrame:
+    from showmetrics.sources.store import path_exists
+
+    parts = []
+    emitted = _emitted(spark, sink, rule)
+    if emitted is not None:
+        parts.append(emitted.select(*rule.columns))
+    if path_exists(spark, f"{sink}/flush"):
+        flushed = spark.read.schema(rule.ddl).parquet(f"{sink}/flush").select(*rule.columns)
+        if parts:
+            flushed = flushed.join(parts[0].select(*rule.keys), rule.keys, "left_anti")
+        parts.append(flushed)
+    if not parts:
+        return spark.createDataFrame([], rule.ddl)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def start_retry_exhaustions(spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True):
@@ -74,21 +168,14 @@ def start_retry_exhaustions(spark: SparkSession, landing: str, sink: str, checkp
     return writer.start()
 
 
-def _latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    rows = spark.read.parquet(sink)
-    cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in cols])
-
-
-def error_rate_alert_table(spark: SparkSession, sink: str, limit: float = A.ERROR_RATE_LIMIT) -> DataFrame:
-    t = _latest(spark, sink, ["window_start"])
-    return t.filter(F.col("error_rate") > limit).select("window_start", "window_end", "total", "errors", "error_rate")
+def error_rate_alert_table(spark: SparkSession, sink: str) -> DataFrame:
+    """Every emitted error-rate alert (per-batch emissions and the final flush)."""
+    return _alert_table(spark, sink, ERROR_RATE_RULE)
 
 
-def retry_spike_alert_table(spark: SparkSession, sink: str, limit: int = A.RETRY_LIMIT) -> DataFrame:
-    t = _latest(spark, sink, ["window_start", "operation"])
-    return t.filter(F.col("retries") >= limit).select("window_start", "window_end", "operation", "retries")
+def retry_spike_alert_table(spark: SparkSession, sink: str) -> DataFrame:
+    """Every emitted retry-spike alert (per-batch emissions and the final flush)."""
+    return _alert_table(spark, sink, RETRY_SPIKE_RULE)
 
 
 def exhaustion_alert_table(spark: SparkSession, sink: str) -> DataFrame:
