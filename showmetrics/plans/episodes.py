@@ -38,19 +38,21 @@ def resolve_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Each show's episodes from its chosen source at ingest time.
 
     Writes a status row per show and, for shows that used the feed, a refreshed
-    episode snapshot.
+    episode snapshot (the cleaned entries, in feed order).
     """
     p = Pipeline.of(spark, root)
     store.write_status(p.spark, p.namespace, "episodes", E.source_status(p.sources))
+    used = p.sources.filter(F.col("source") == "feed").select("podcast_id", "fetch_id")
+    kept = p.episodes.filter(F.col("source") == "feed").select("podcast_id", "feed_pos")
     refreshed = (
-        p.episodes.filter(F.col("source") == "feed")
-        .join(p.sources.select("podcast_id", "fetch_id"), "podcast_id")
+        p.feed_rows.join(used, ["podcast_id", "fetch_id"])
+        .join(kept, ["podcast_id", "feed_pos"], "left_semi")
         .join(p.fetches.select("fetch_id", "fetched_at"), "fetch_id")
         .groupBy("podcast_id", "fetched_at")
         .agg(
             F.transform(
-                F.array_sort(F.collect_list(F.struct("feed_pos", "day", "title"))),
-                lambda e: F.struct(e["day"].alias("day"), e["title"].alias("title")),
+                F.array_sort(F.collect_list(F.struct("feed_pos", "published", "title"))),
+                lambda e: F.struct(e["published"].alias("published"), e["title"].alias("title")),
             ).alias("episodes")
         )
     )
