@@ -54,10 +54,18 @@ def read_run(spark: SparkSession, location: str, run_id: str) -> DataFrame:
 
 
 def latest_run_id(spark: SparkSession, location: str) -> str | None:
+    """The newest committed run, found by listing the run partitions (no data read)."""
     if not path_exists(spark, location):
         return None
-    row = spark.read.parquet(location).agg(F.max("run_id").alias("r")).first()
-    return row["r"] if row else None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [
+        st.getPath().getName()[len("run_id=") :]
+        for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith("run_id=")
+    ]
+    return max(runs) if runs else None
 
 
 def read_latest(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
