@@ -278,3 +278,21 @@ SELECT podcast_id, row_pos,
        CASE WHEN row_pos <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS impact_part
 FROM series
 """
+
+TARGET_CHANGES_SQL = f"""{_SERIES}
+SELECT podcast_id, row_pos, downloads - lag(downloads) OVER w AS diff_1,
+       CASE WHEN lag(downloads) OVER w <> 0 THEN (downloads - lag(downloads) OVER w) / lag(downloads) OVER w END AS pct_change_1
+FROM series WINDOW w AS (PARTITION BY podcast_id ORDER BY row_pos)
+"""
+
+CV_FOLDS_SQL = f"""{_SERIES},
+k AS (
+    SELECT podcast_id, row_pos, n, CASE WHEN n < 4 THEN 2 ELSE least(5, n // 2) END AS k FROM series
+), f AS (
+    SELECT *, n // k AS q, n % k AS r, row_pos - 1 AS i FROM k
+)
+SELECT podcast_id, row_pos,
+       CAST(CASE WHEN i < r * (q + 1) THEN i // (q + 1) WHEN q = 0 THEN 0 ELSE r + (i - r * (q + 1)) // q END AS INTEGER) AS fold,
+       CAST(k AS INTEGER) AS n_folds, CASE WHEN n < 4 THEN 'neg_mae' ELSE 'r2' END AS scoring
+FROM f
+"""

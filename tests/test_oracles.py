@@ -137,6 +137,8 @@ def same(a, b):
             ["exports", "export_lines"],
             ["podcast_id", "row_pos", "regression_part", "impact_part"],
         ),
+        (series.target_changes, SQ.TARGET_CHANGES_SQL, ["exports", "export_lines"], ["podcast_id", "row_pos", "diff_1", "pct_change_1"]),
+        (series.cv_folds, SQ.CV_FOLDS_SQL, ["exports", "export_lines"], ["podcast_id", "row_pos", "fold", "n_folds", "scoring"]),
         (episodes.snapshot_episodes, episodes.SNAPSHOT_EPISODES_SQL, ["episode_snapshots"], ["podcast_id", "day", "title", "feed_pos"]),
     ],
 )
