@@ -45,15 +45,13 @@ def _sweep_kernel(max_k: int, sparse: bool):
         if sparse:
             vocab = sorted({t for ts in pdf["terms"] for t in ts})
             index = {t: i for i, t in enumerate(vocab)}
-            X = np.zeros((len(pdf), max(len(vocab), 1)))
-            for r, (ts, ws) in enumerate(zip(pdf["terms"], pdf["weights"])):
-                for t, w in zip(ts, ws):
-                    X[r, index[t]] = w
+            rows = [([index[t] for t in ts], list(ws)) for ts, ws in zip(pdf["terms"], pdf["weights"])]
+            X = kernels.Points.sparse(rows, len(vocab))
         else:
-            X = np.stack([np.asarray(v, float) for v in pdf["vec"]])
+            X = kernels.Points(dense=np.stack([np.asarray(v, float) for v in pdf["vec"]]))
         pid = pdf["podcast_id"].iloc[0]
         out = []
-        for k in range(1, min(max_k, len(pdf)) + 1):
+        for k in range(1, min(max_k, X.n) + 1):
             labels, inertia = kernels.kmeans(X, k)
             out.append(pd.DataFrame({"podcast_id": pid, "k": k, "point": pdf["point"].to_numpy(), "label": labels, "inertia": inertia}))
         return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=["podcast_id", "k", "point", "label", "inertia"])

@@ -2,7 +2,9 @@
 
 Spark groups the points by show; each helper sees one show's points, whose
 number is bounded by the show's series (spikes) or its 5,000 kept episodes
-(titles).
+(titles).  Points are dense rows or sparse rows (TF-IDF); sparse rows are kept
+in compressed form, so memory grows with the non-zero weights and k times the
+vocabulary, never with points times vocabulary.
 """
 
 from __future__ import annotations
@@ -14,56 +16,109 @@ import numpy as np
 SEED = 42
 
 
-def _sq_dist(X: np.ndarray, C: np.ndarray) -> np.ndarray:
-    return np.maximum(((X[:, None, :] - C[None, :, :]) ** 2).sum(-1), 0.0)
+class Points:
+    """Dense (n x d) or sparse (compressed rows) points with the few operations k-means needs."""
+
+    def __init__(self, dense=None, indptr=None, indices=None, data=None, dim=None):
+        self.dense = dense
+        self.indptr, self.indices, self.data = indptr, indices, data
+        if dense is not None:
+            self.n, self.dim = dense.shape
+            self.norms = (dense * dense).sum(1)
+        else:
+            self.n, self.dim = len(indptr) - 1, dim
+            self.row_of = np.repeat(np.arange(self.n), np.diff(indptr))
+            self.norms = np.bincount(self.row_of, weights=data * data, minlength=self.n)
+
+    @classmethod
+    def sparse(cls, rows: list[tuple[list[int], list[float]]], dim: int) -> "Points":
+        lengths = [len(i) for i, _ in rows]
+        indptr = np.concatenate([[0], np.cumsum(lengths)]).astype(int)
+        indices = np.array([j for i, _ in rows for j in i], dtype=int)
+        data = np.array([w for _, ws in rows for w in ws], dtype=float)
+        return cls(indptr=indptr, indices=indices, data=data, dim=max(dim, 1))
+
+    def rows(self, idx) -> np.ndarray:
+        idx = np.atleast_1d(idx)
+        if self.dense is not None:
+            return self.dense[idx]
+        out = np.zeros((len(idx), self.dim))
+        for r, i in enumerate(idx):
+            a, b = self.indptr[i], self.indptr[i + 1]
+            out[r, self.indices[a:b]] = self.data[a:b]
+        return out
+
+    def dots(self, C: np.ndarray) -> np.ndarray:
+        if self.dense is not None:
+            return self.dense @ C.T
+        out = np.zeros((self.n, C.shape[0]))
+        np.add.at(out, self.row_of, self.data[:, None] * C[:, self.indices].T)
+        return out
+
+    def sq_dist(self, C: np.ndarray) -> np.ndarray:
+        d = self.norms[:, None] - 2 * self.dots(C) + (C * C).sum(1)[None, :]
+        return np.maximum(d, 0.0)
+
+    def means(self, labels: np.ndarray, k: int, previous: np.ndarray) -> np.ndarray:
+        counts = np.bincount(labels, minlength=k).astype(float)
+        if self.dense is not None:
+            sums = np.zeros((k, self.dim))
+            np.add.at(sums, labels, self.dense)
+        else:
+            sums = np.zeros((k, self.dim))
+            np.add.at(sums, (labels[self.row_of], self.indices), self.data)
+        out = previous.copy()
+        filled = counts > 0
+        out[filled] = sums[filled] / counts[filled, None]
+        return out
 
 
-def _kmeans_pp(X: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+def _kmeans_pp(P: Points, k: int, rng: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ seeding (several candidates per step, best kept)."""
-    n = X.shape[0]
+    n = P.n
     trials = 2 + int(math.log(k)) if k > 1 else 1
-    centers = [X[rng.integers(n)]]
-    closest = _sq_dist(X, np.array(centers))[:, 0]
+    centers = [P.rows(rng.integers(n))[0]]
+    closest = P.sq_dist(np.array(centers))[:, 0]
     for _ in range(1, k):
         total = closest.sum()
         if total <= 0:
             candidates = rng.integers(n, size=trials)
         else:
-            candidates = np.searchsorted(np.cumsum(closest), rng.random(trials) * total)
-            candidates = np.minimum(candidates, n - 1)
-        dist = _sq_dist(X, X[candidates])
+            candidates = np.minimum(np.searchsorted(np.cumsum(closest), rng.random(trials) * total), n - 1)
+        cand_rows = P.rows(candidates)
+        dist = P.sq_dist(cand_rows)
         pots = np.minimum(closest[:, None], dist).sum(0)
         best = int(np.argmin(pots))
-        centers.append(X[candidates[best]])
+        centers.append(cand_rows[best])
         closest = np.minimum(closest, dist[:, best])
     return np.array(centers)
 
 
-def kmeans(X: np.ndarray, k: int, seed: int = SEED, max_iter: int = 300) -> tuple[np.ndarray, float]:
+def kmeans(X, k: int, seed: int = SEED, max_iter: int = 300) -> tuple[np.ndarray, float]:
     """Lloyd's k-means from seeded k-means++; labels numbered by first member.
 
-    Returns (labels, inertia).  Points are expected in a stable order (callers
-    sort them), so the result never depends on input order.
+    ``X`` is a dense array or a ``Points``.  Returns (labels, inertia).  Points
+    are expected in a stable order (callers sort them), so the result never
+    depends on input order.
     """
-    n = X.shape[0]
+    P = X if isinstance(X, Points) else Points(dense=np.asarray(X, float))
+    n = P.n
     k = max(1, min(k, n))
     rng = np.random.default_rng(seed)
-    C = _kmeans_pp(X, k, rng)
+    C = _kmeans_pp(P, k, rng)
     labels = np.full(n, -1)
     for _ in range(max_iter):
-        d = _sq_dist(X, C)
+        d = P.sq_dist(C)
         new = d.argmin(1)
         if np.array_equal(new, labels):
             break
         labels = new
-        for j in range(k):
-            members = X[labels == j]
-            if len(members):
-                C[j] = members.mean(0)
-            else:
-                far = int(d.min(1).argmax())
-                C[j] = X[far]
-    d = _sq_dist(X, C)
+        C = P.means(labels, k, C)
+        empty = np.bincount(labels, minlength=k) == 0
+        if empty.any():
+            far = int(d.min(1).argmax())
+            C[np.flatnonzero(empty)] = P.rows(far)[0]
+    d = P.sq_dist(C)
     labels = d.argmin(1)
     inertia = float(d[np.arange(n), labels].sum())
     order: dict[int, int] = {}
@@ -91,14 +146,10 @@ def knee(ks: list[int], inertia: list[float], max_k: int) -> int:
     n = len(diff)
 
     def is_max(i: int) -> bool:
-        left = diff[max(i - 1, 0)]
-        right = diff[min(i + 1, n - 1)]
-        return diff[i] >= left and diff[i] >= right
+        return diff[i] >= diff[max(i - 1, 0)] and diff[i] >= diff[min(i + 1, n - 1)]
 
     def is_min(i: int) -> bool:
-        left = diff[max(i - 1, 0)]
-        right = diff[min(i + 1, n - 1)]
-        return diff[i] <= left and diff[i] <= right
+        return diff[i] <= diff[max(i - 1, 0)] and diff[i] <= diff[min(i + 1, n - 1)]
 
     maxima = [i for i in range(n) if is_max(i)]
     if not maxima:

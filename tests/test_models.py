@@ -65,3 +65,14 @@ def test_knee_rules_and_kmeans_planted_clusters():
     assert len(set(labels)) == 3 and labels[0] == 0
     d = ((X[:, None, :] - np.array([X[labels == k].mean(0) for k in range(3)])[None]) ** 2).sum(-1)
     assert (d.argmin(1) == labels).all()
+
+
+def test_sparse_points_match_dense():
+    rng = np.random.default_rng(1)
+    X = np.abs(rng.normal(size=(60, 30))) * (rng.random((60, 30)) < 0.2)
+    rows = [(list(np.flatnonzero(r)), list(r[np.flatnonzero(r)])) for r in X]
+    P = kernels.Points.sparse(rows, 30)
+    for k in (1, 3, 5):
+        dense_labels, dense_inertia = kernels.kmeans(X, k)
+        sparse_labels, sparse_inertia = kernels.kmeans(P, k)
+        assert (dense_labels == sparse_labels).all() and abs(dense_inertia - sparse_inertia) < 1e-9
