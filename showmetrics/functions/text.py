@@ -20,10 +20,13 @@ def strip_quotes(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_QUOTES, "")
 
 
-def trim_cell(col: Column) -> Column:
-    """White space first, then surrounding quotes; an empty result is null."""
-    v = strip_quotes(strip_space(col))
-    return F.when(v != "", v)
+def trim_cell(content: Column) -> Column:
+    """White space first, then surrounding quotes.
+
+    A field with no characters (quoted or not) is null; a field of only white
+    space becomes the empty string.
+    """
+    return F.when(content != "", strip_quotes(strip_space(content)))
 
 
 def is_blank(col: Column) -> Column:

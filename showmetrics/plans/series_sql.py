@@ -37,10 +37,12 @@ lines AS (
                CASE WHEN h.delimiter = ';'
                     THEN regexp_extract_all(';' || l.line, ';("(?:[^"]|"")*"|[^;]*)', 1)
                     ELSE regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^,]*)', 1) END,
-               lambda f: nullif(regexp_replace(regexp_replace(
-                        CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
-                             THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END,
-                        {_WS}, '', 'g'), '^"+|"+$', '', 'g'), '')) AS cells
+               lambda f: CASE WHEN (CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                         THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) <> ''
+                              THEN regexp_replace(regexp_replace(
+                                  CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                       THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END,
+                                  {_WS}, '', 'g'), '^"+|"+$', '', 'g') END) AS cells
     FROM lines l JOIN headers h USING (export_id)
     WHERE regexp_replace(l.line, {_WS}, '', 'g') <> ''
 ), raw AS (

@@ -33,12 +33,13 @@ def test_headers_aliases_bom_quotes_and_missing(spark):
 
 
 def test_trim_cells_follows_csv_quoting(spark):
-    files = {1: ["date,downloads,Notes", '2024-01-01,"1,234"," a ""b"", c "', "2024-01-02,,", "   "]}
+    files = {1: ["date,downloads,Notes", '2024-01-01,"1,234"," a ""b"", c "', '2024-01-02,,""', "   ", "2024-01-03,  ,"]}
     cells = {(r["line_no"], r["pos"]): r["value"] for r in X.trim_cells(lines_df(spark, files)).collect()}
     assert cells[(1, 1)] == "1,234"
     assert cells[(1, 2)] == 'a "b", c'
     assert cells[(2, 1)] is None and cells[(2, 2)] is None
     assert (3, 0) not in cells  # blank line
+    assert cells[(4, 1)] == "" and cells[(4, 2)] is None
 
 
 def test_parse_counts_accepts_numbers_only(spark):
