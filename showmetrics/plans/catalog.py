@@ -10,7 +10,16 @@ from showmetrics.plans.context import Pipeline
 from showmetrics.sources import store
 
 CATALOG_COLUMNS = ("podcast_id", "title", "rss_url", "created")
-SHOW_TABLES = ("series", "reviewed_series", "episode_snapshots", "models", "results", "forecasts")
+SHOW_TABLES = (
+    "series",
+    "daily",
+    "parsed_downloads",
+    "reviewed_series",
+    "episode_snapshots",
+    "models",
+    "impact_reports",
+    "forecasts",
+)
 
 
 def _write_catalog(p: Pipeline, shows: DataFrame) -> DataFrame:
