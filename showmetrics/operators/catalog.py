@@ -210,13 +210,35 @@ def _replay(mode: str):
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         shows: dict[str, dict] = {}
-        for r in pdf[pdf["is_req"] == 0].itertuples(index=False):
-            shows[r.podcast_id] = {"title": r.title, "rss_url": r.rss_url, "created": False, "n": 0}
+        # Owners of each normalised title and URL, so a clash check is a lookup.
+        owners: dict[str, dict[str, set]] = {"title": {}, "rss_url": {}}
 
-        def holders(field: str, key: str | None, me: str | None) -> bool:
+        def own(pid: str, field: str, value, add: bool) -> None:
+            key = norm(value)
             if key is None:
-                return False
-            return any(norm(s[field]) == key and pid != me for pid, s in shows.items())
+                return
+            holders = owners[field].setdefault(key, set())
+            if add:
+                holders.add(pid)
+            else:
+                holders.discard(pid)
+
+        def put(pid: str, record: dict) -> None:
+            shows[pid] = record
+            own(pid, "title", record["title"], True)
+            own(pid, "rss_url", record["rss_url"], True)
+
+        def drop(pid: str) -> None:
+            record = shows.pop(pid)
+            own(pid, "title", record["title"], False)
+            own(pid, "rss_url", record["rss_url"], False)
+
+        def taken(field: str, value, me) -> bool:
+            key = norm(value)
+            return key is not None and any(h != me for h in owners[field].get(key, ()))
+
+        for r in pdf[pdf["is_req"] == 0].itertuples(index=False):
+            put(r.podcast_id, {"title": r.title, "rss_url": r.rss_url, "created": False, "n": 0})
 
         status = []
         reqs = pdf[pdf["is_req"] == 1].sort_values(["received_at", "request_id"])
@@ -228,12 +250,12 @@ def _replay(mode: str):
                     out = "missing_fields"
                 elif pid in shows:
                     out = "id_taken"
-                elif holders("title", norm(r.title), None):
+                elif taken("title", r.title, None):
                     out = "title_taken"
-                elif holders("rss_url", norm(r.rss_url), None):
+                elif taken("rss_url", r.rss_url, None):
                     out = "url_taken"
                 else:
-                    shows[pid] = {"title": r.title.strip(), "rss_url": r.rss_url.strip(), "created": True, "n": 0}
+                    put(pid, {"title": r.title.strip(), "rss_url": r.rss_url.strip(), "created": True, "n": 0})
                     out = "created"
             elif m in UPDATE_METHODS:
                 if pid is None or pid not in shows:
@@ -250,17 +272,20 @@ def _replay(mode: str):
                             new["rss_url"] = r.rss_url.strip()
                     if not new:
                         out = "missing_fields"
-                    elif "title" in new and holders("title", norm(new["title"]), pid):
+                    elif "title" in new and taken("title", new["title"], pid):
                         out = "title_taken"
-                    elif "rss_url" in new and holders("rss_url", norm(new["rss_url"]), pid):
+                    elif "rss_url" in new and taken("rss_url", new["rss_url"], pid):
                         out = "url_taken"
                     else:
-                        shows[pid].update(new)
-                        shows[pid]["n"] += 1
+                        record = dict(shows[pid])
+                        record.update(new)
+                        record["n"] += 1
+                        drop(pid)
+                        put(pid, record)
                         out = "updated"
             elif m == "DELETE" and mode == "apply":
                 if pid in shows:
-                    del shows[pid]
+                    drop(pid)
                     out = "deleted"
                 else:
                     out = "not_found"
