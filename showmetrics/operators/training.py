@@ -35,10 +35,15 @@ COLLINEAR_LIMIT = 0.95
 SELECTION_ALPHA = 1.0
 
 
-def candidate_columns(daily: DataFrame, y: str = "downloads") -> DataFrame:
-    """All candidate predictors per series row; rolling columns get one more shift."""
+def candidate_columns(daily: DataFrame, y: str = "downloads", consistent: bool = False) -> DataFrame:
+    """All candidate predictors per series row; rolling columns get one more shift.
+
+    By default the rolling minimum, maximum and median end up two rows back
+    (t-8..t-2) while forecasts use t-7..t-1; ``consistent`` uses t-7..t-1 in
+    training too.
+    """
     df = Wn.target_lags(daily, y)
-    df = Wn.rolling_order_stats(df, y, shift=1)
+    df = Wn.rolling_order_stats(df, y, shift=0 if consistent else 1)
     df = Wn.expanding_mean(df, y)
     df = Wn.calendar_features(df)
     df = Wn.release_lags(df)
@@ -49,13 +54,13 @@ def candidate_columns(daily: DataFrame, y: str = "downloads") -> DataFrame:
     )
 
 
-def design_matrix(daily: DataFrame, y: str = "downloads") -> DataFrame:
+def design_matrix(daily: DataFrame, y: str = "downloads", consistent: bool = False) -> DataFrame:
     """Design rows of every show with at least one varying predictor and 3 complete rows.
 
     Columns: podcast_id, row_pos, drow (1-based position among design rows),
     x (all candidates, inactive ones 0), y, active (mask), n.
     """
-    df = candidate_columns(daily, y).withColumn("is_anomalous", F.col("is_anomalous").cast("double"))
+    df = candidate_columns(daily, y, consistent).withColumn("is_anomalous", F.col("is_anomalous").cast("double"))
     raw = F.array(*[F.col(c).cast("double") for c in CANDIDATES])
     df = df.select("podcast_id", "row_pos", F.col(y).alias("y"), raw.alias("xr"))
     spread = df.groupBy("podcast_id").agg(

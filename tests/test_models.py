@@ -76,3 +76,23 @@ def test_sparse_points_match_dense():
         dense_labels, dense_inertia = kernels.kmeans(X, k)
         sparse_labels, sparse_inertia = kernels.kmeans(P, k)
         assert (dense_labels == sparse_labels).all() and abs(dense_inertia - sparse_inertia) < 1e-9
+
+
+def test_forecast_features_frozen_or_recomputed():
+    import datetime as dt
+
+    from showmetrics.operators import forecast as FC
+
+    state = {
+        "ys": [float(v) for v in range(1, 15)],
+        "es": [0.0] * 13 + [1.0],
+        "sum_y": 105.0,
+        "n": 14,
+        "frozen": {c: 9.0 for c in FC.FROZEN},
+    }
+    feats = ["day_of_week", "rolling_mean", "lag_1", "released_lag_1", "rolling_median_7", "e_x_lag_1"]
+    monday = dt.date(2026, 1, 5)
+    frozen = FC._features_at(state, feats, monday, 1.0)
+    assert list(frozen) == [9.0, 9.0, 14.0, 1.0, 11.0, 0.0]
+    fresh = FC._features_at(state, feats, monday, 1.0, consistent=True)
+    assert list(fresh) == [0.0, 11.0, 14.0, 1.0, 11.0, 1.0]
