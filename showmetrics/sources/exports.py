@@ -8,7 +8,7 @@ day-first choice), which are joined back on ``export_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showmetrics.functions.dates import parse_export_date, slash_first_field
@@ -44,6 +44,12 @@ def _first_match(normalized: F.Column, aliases: tuple[str, ...]) -> F.Column:
     return F.when(pos > 0, (pos - 1).cast("int"))
 
 
+def with_header_columns(df: DataFrame, header_col: str = "header") -> DataFrame:
+    """Adds delimiter, date_pos, count_pos, extra_names, extra_pos and ok from a header text column."""
+    out = df.withColumn(header_col, F.regexp_replace(header_col, "^﻿", ""))
+    return _header_columns(out, header_col)
+
+
 def canonicalize_headers(lines: DataFrame) -> DataFrame:
     """One row per export describing its header line.
 
@@ -52,12 +58,18 @@ def canonicalize_headers(lines: DataFrame) -> DataFrame:
     """
     header = (
         lines.filter(F.col("line_no") == 0)
-        .select("export_id", F.regexp_replace("line", "^﻿", "").alias("header"))
+        .select("export_id", F.col("line").alias("header"))
         .dropDuplicates(["export_id"])
     )
-    delim = F.when(F.col("header").contains(";"), F.lit(";")).otherwise(F.lit(","))
-    names = F.when(F.col("delimiter") == ";", F.split("header", ";", -1)).otherwise(
-        F.split("header", ",", -1)
+    return with_header_columns(header).select(
+        "export_id", "delimiter", "date_pos", "count_pos", "extra_names", "ok", "extra_pos"
+    )
+
+
+def _header_columns(header: DataFrame, header_col: str) -> DataFrame:
+    delim = F.when(F.col(header_col).contains(";"), F.lit(";")).otherwise(F.lit(","))
+    names = F.when(F.col("delimiter") == ";", F.split(header_col, ";", -1)).otherwise(
+        F.split(header_col, ",", -1)
     )
     out = (
         header.withColumn("delimiter", delim)
@@ -73,15 +85,7 @@ def canonicalize_headers(lines: DataFrame) -> DataFrame:
         "extra_pos",
         F.filter(F.sequence(F.lit(0), F.size("names") - 1), keep),
     ).withColumn("extra_names", F.transform("extra_pos", lambda p: F.element_at("names", p + 1)))
-    return out.select(
-        "export_id",
-        "delimiter",
-        "date_pos",
-        "count_pos",
-        "extra_names",
-        (F.col("date_pos").isNotNull() & F.col("count_pos").isNotNull()).alias("ok"),
-        "extra_pos",
-    )
+    return out.withColumn("ok", F.col("date_pos").isNotNull() & F.col("count_pos").isNotNull()).drop("names", "norm")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -118,41 +122,34 @@ def _cell(pos_col: str) -> F.Column:
     return F.when(F.col(pos_col).isNotNull(), F.try_element_at("cells", F.col(pos_col) + 1))
 
 
-def day_first_by_export(cells: DataFrame) -> DataFrame:
-    """Per export: true when any a/b/yyyy date cell has a > 12.
+def _owned_cells(exports: DataFrame, lines: DataFrame) -> DataFrame:
+    """Data lines with their export's header columns and trimmed cells, in one pass.
 
-    A partial aggregation per export, so only one small row per export and task
-    crosses the shuffle.
+    Lines are shuffled by export once; each line then reads its export's header
+    line through a window over that same partition, so the line table is
+    scanned and shuffled a single time (no per-export table joined back).
     """
-    return (
-        cells.filter(F.col("date_pos").isNotNull())
-        .select("export_id", slash_first_field(_cell("date_pos")).alias("a"))
-        .groupBy("export_id")
-        .agg(F.coalesce(F.max(F.col("a") > 12), F.lit(False)).alias("day_first"))
+    per_export = Window.partitionBy("export_id")
+    lines = distinct_lines(lines).withColumn(
+        "header", F.max(F.when(F.col("line_no") == 0, F.col("line"))).over(per_export)
     )
-
-
-def _owned_cells(exports: DataFrame, lines: DataFrame) -> DataFrame:
-    lines = distinct_lines(lines)
-    # The show comes from the exports table; it joins the per-export header
-    # first so the lines meet a single small per-export table.
+    rows = with_header_columns(data_lines(lines).filter(F.col("header").isNotNull()))
     owners = exports.select("export_id", F.col("podcast_id").alias("owner_id"))
-    headers = canonicalize_headers(lines).join(owners, "export_id", "left")
-    cells = split_cells(lines.drop("podcast_id"), headers.withColumnRenamed("owner_id", "podcast_id"))
+    rows = rows.join(owners, "export_id", "left").drop("podcast_id").withColumnRenamed("owner_id", "podcast_id")
+    cells = rows.withColumn("cells", csv_values(F.col("line"), F.col("delimiter")))
     return cells.withColumn("count_raw", _cell("count_pos"))
 
 
 def parsed_cells(exports: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines with raw date and count cells, parsed values and extras."""
-    cells = _owned_cells(exports, lines)
-    flags = day_first_by_export(cells)
+    cells = _owned_cells(exports, lines).withColumn("date_raw", _cell("date_pos"))
+    slash_a = slash_first_field(F.col("date_raw"))
+    day_first = F.max(F.when(F.col("date_pos").isNotNull(), slash_a > 12)).over(Window.partitionBy("export_id"))
     extras = F.map_from_arrays(
         F.col("extra_names"), F.transform("extra_pos", lambda p: F.try_element_at("cells", p + 1))
     )
     return (
-        cells.join(flags, "export_id", "left")
-        .withColumn("date_raw", _cell("date_pos"))
-        .withColumn("day_first", F.coalesce("day_first", F.lit(False)))
+        cells.withColumn("day_first", F.coalesce(day_first, F.lit(False)))
         .withColumn("ts", parse_export_date(F.col("date_raw"), F.col("day_first")))
         .withColumn("downloads", parse_count(F.col("count_raw")))
         .withColumn("extras", extras)
