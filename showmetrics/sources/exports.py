@@ -1,9 +1,9 @@
 """Uploaded CSV exports: headers, cells and typed download rows.
 
 Exports arrive as a table of text lines (``export_lines``), one row per line
-with its 0-based ``line_no``; line 0 is the header.  Everything here is a
-row-local expression except two small per-export tables (the header and the
-day-first choice), which are joined back on ``export_id``.
+with its 0-based ``line_no``; line 0 is the header.  The lines are shuffled by
+export once; each line reads its export's header and day-first choice through
+windows over that partition, and everything else is a row-local expression.
 """
 
 from __future__ import annotations
@@ -98,21 +98,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.filter((F.col("line_no") >= 1) & ~is_blank(F.col("line")))
 
 
-def split_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines with their trimmed cell values as ``cells`` (array<string>)."""
-    cols = ["export_id", "delimiter", "date_pos", "count_pos", "extra_names", "extra_pos", "ok"]
-    h = headers.select(*cols, *([c for c in ("podcast_id",) if c in headers.columns]))
-    return (
-        data_lines(lines)
-        .join(h, "export_id")
-        .withColumn("cells", csv_values(F.col("line"), F.col("delimiter")))
-    )
-
-
 def trim_cells(lines: DataFrame) -> DataFrame:
     """One row per cell of every data line: export_id, line_no, pos, value."""
-    lines = distinct_lines(lines)
-    cells = split_cells(lines, canonicalize_headers(lines))
+    cells = _cells_with_header(lines)
     return cells.select(
         "export_id", "line_no", F.posexplode("cells").alias("pos", "value")
     ).withColumn("pos", F.col("pos").cast("int"))
@@ -129,15 +117,20 @@ def _owned_cells(exports: DataFrame, lines: DataFrame) -> DataFrame:
     line through a window over that same partition, so the line table is
     scanned and shuffled a single time (no per-export table joined back).
     """
+    cells = _cells_with_header(lines)
+    owners = exports.select("export_id", F.col("podcast_id").alias("owner_id"))
+    cells = cells.join(owners, "export_id", "left").drop("podcast_id").withColumnRenamed("owner_id", "podcast_id")
+    return cells.withColumn("count_raw", _cell("count_pos"))
+
+
+def _cells_with_header(lines: DataFrame) -> DataFrame:
+    """Data lines of exports with a header line, with header columns and trimmed cells."""
     per_export = Window.partitionBy("export_id")
     lines = distinct_lines(lines).withColumn(
         "header", F.max(F.when(F.col("line_no") == 0, F.col("line"))).over(per_export)
     )
     rows = with_header_columns(data_lines(lines).filter(F.col("header").isNotNull()))
-    owners = exports.select("export_id", F.col("podcast_id").alias("owner_id"))
-    rows = rows.join(owners, "export_id", "left").drop("podcast_id").withColumnRenamed("owner_id", "podcast_id")
-    cells = rows.withColumn("cells", csv_values(F.col("line"), F.col("delimiter")))
-    return cells.withColumn("count_raw", _cell("count_pos"))
+    return rows.withColumn("cells", csv_values(F.col("line"), F.col("delimiter")))
 
 
 def parsed_cells(exports: DataFrame, lines: DataFrame) -> DataFrame:
