@@ -67,6 +67,10 @@ def update_shows(spark: SparkSession, root: str) -> DataFrame:
     return out.filter(F.col("kind") == "show").select("podcast_id", "title", "rss_url", "n_updates")
 
 
+# Stored tables whose runs are also partitioned by show; a purge keeps that layout.
+PARTITIONED_BY_SHOW = ("parsed_downloads",)
+
+
 def purge_shows(p: Pipeline, ids: DataFrame) -> None:
     """Write new snapshots of every stored per-show table without ``ids``."""
     for table in SHOW_TABLES:
@@ -75,7 +79,8 @@ def purge_shows(p: Pipeline, ids: DataFrame) -> None:
         if run is None:
             continue
         current = store.read_run(p.spark, location, run)
-        store.write_run(current.join(ids, "podcast_id", "left_anti"), location, store.new_run_id())
+        layout = ("podcast_id",) if table in PARTITIONED_BY_SHOW else ()
+        store.write_run(current.join(ids, "podcast_id", "left_anti"), location, store.new_run_id(), partition_by=layout)
 
 
 def delete_shows(spark: SparkSession, root: str) -> DataFrame:

@@ -99,3 +99,24 @@ def test_log_parsing_and_alert_thresholds(spark):
     assert [(r["operation"], r["retries"]) for r in spikes] == [("op", 10)]
     parsed = {r["request_id"]: r for r in metrics.filter("kind = 'request'").collect()}
     assert parsed["r3"]["duration_ms"] == 3.5 and parsed["r3"]["status"] == 200
+
+
+def test_deletes_purge_stored_tables_and_keep_them_readable(spark, data_dir):
+    import os
+
+    from showmetrics.plans import catalog, exports
+
+    folder = os.path.join(data_dir, "sf0.01")
+    stored = exports.parse_exports(spark, folder)
+    deleted = [r["podcast_id"] for r in catalog.delete_shows(spark, folder).filter("outcome = 'deleted'").collect()]
+    assert deleted
+    # A second purge reads the tables the first one rewrote.
+    assert catalog.apply_catalog_requests(spark, folder).count() > 0
+    from showmetrics.plans.context import Pipeline
+    from showmetrics.sources import store
+
+    p = Pipeline.of(spark, folder)
+    location = store.table_location(spark, p.namespace, "parsed_downloads")
+    latest = store.read_run(spark, location, store.latest_run_id(spark, location))
+    assert latest.filter(latest["podcast_id"].isin(deleted)).count() == 0
+    assert latest.count() < stored.count()
