@@ -52,6 +52,7 @@ def registry(spark: SparkSession, arrivals: DataFrame) -> DataFrame:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # small partitions stay small
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     stream = session.readStream.schema(arrivals.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(landed)
     (
