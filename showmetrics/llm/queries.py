@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showmetrics.llm.exact_dedup import exact_duplicates
+from showmetrics.llm.language import identify_languages, train
+from showmetrics.llm.simhash import near_duplicates
 from showmetrics.tables import load
 
 EXACT_DOCUMENT_GROUPS_SQL = """
@@ -22,3 +24,16 @@ def exact_document_groups(spark: SparkSession, root: str) -> DataFrame:
     return groups.select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
     )
+
+
+def near_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose SimHash fingerprints are linked by steps of at most three bits."""
+    return near_duplicates(load(spark, root, "documents"), shingle=3, bits=3).withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest is held out."""
+    docs = load(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(docs, train(docs.filter(~held_out))).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
