@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showmetrics.llm.encoding import decode, encode
 from showmetrics.llm.exact_dedup import exact_duplicates
 from showmetrics.llm.language import identify_languages, train
+from showmetrics.llm.packing import pack
 from showmetrics.llm.simhash import near_duplicates
+from showmetrics.llm.token_counts import count_tokens
 from showmetrics.tables import load
 
+CONTEXT = 1024  # tokens in a training sequence
+
+
+def vocabulary(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 EXACT_DOCUMENT_GROUPS_SQL = """
 select doc_id, max(doc_id) over same as keep_id, count(*) over same as group_size,
        doc_id = max(doc_id) over same as kept, sha256(coalesce(text, '')) as text_sha256
@@ -37,3 +50,26 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = identify_languages(docs, train(docs.filter(~held_out))).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in training sequences of 1,024 tokens."""
+    docs = load(spark, root, "documents")
+    return pack(docs, vocabulary("byte_bpe_50k.json"), CONTEXT).withColumnRenamed("id", "doc_id")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, both as digests."""
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    return decode(encode(load(spark, root, "documents"), ranks), ranks).select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a training sequence."""
+    counts = count_tokens(load(spark, root, "documents"), vocabulary("byte_bpe_50k.json"))
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
