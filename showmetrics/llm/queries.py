@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showmetrics.llm.embeddings import near_vectors
 from showmetrics.llm.encoding import decode, encode
 from showmetrics.llm.exact_dedup import exact_duplicates
+from showmetrics.llm import quality
 from showmetrics.llm.language import identify_languages, train
 from showmetrics.llm.packing import pack
 from showmetrics.llm.simhash import near_duplicates
 from showmetrics.llm.token_counts import count_tokens
+from showmetrics.llm.warc import archive
 from showmetrics.tables import load
 
 CONTEXT = 1024  # tokens in a training sequence
@@ -73,3 +76,37 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a training sequence."""
     counts = count_tokens(load(spark, root, "documents"), vocabulary("byte_bpe_50k.json"))
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from labels of two thirds of them; the rest is held out."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = load(spark, root, "labels").select("doc_id", "quality")
+    field = quality.train(docs.filter(~held_out).join(labels, "doc_id"))
+    return quality.score_quality(docs, field).select(
+        F.col("id").alias("doc_id"),
+        (F.crc32(F.col("id").cast("string")) % 3 == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def near_embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of the same label linked by a cosine of at least 0.98; the first of each group stays."""
+    found = near_vectors(load(spark, root, "embeddings"), least=0.98)
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages written as WARC archives and read back through the merged index.
+
+    The table has no capture times, so the order of the pages stands in for them.
+    """
+    pages = load(spark, root, "pages").select(
+        F.col("page_id").alias("id"), "url", F.col("html").alias("payload"), F.timestamp_seconds("page_id").alias("at")
+    )
+    columns = ["payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "part", "place"]
+    return archive(pages).select(F.col("id").alias("page_id"), *columns)
