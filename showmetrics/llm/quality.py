@@ -114,18 +114,31 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
     The documents are the first by a hash of their text.  Rows without a label
     teach nothing; without any labelled row every score is 0.5.
     """
-    rows = (
+    chosen = (
         labelled.filter(F.col(label_col).isNotNull())
         .select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
         .orderBy(F.xxhash64("text"), "label")
         .limit(sample)
-        .toPandas()
     )
-    features, _, lines = line_features([text.encode() for text in rows["text"]] or [b""])
-    label = np.repeat(rows["label"].to_numpy(int) if len(rows) else np.zeros(1, int), lines)
-    field = LineField(np.zeros((features.shape[1], 2)), np.zeros((2, 2)))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in blocks(batches):
+            features, _, lines = line_features(texts)
+            own = [some.ravel().astype("f4") for some in np.split(features, np.cumsum(lines)[:-1])]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("label"), pa.array(lines, pa.int64()), pa.array(own, pa.list_(pa.float32()))],
+                ["label", "lines", "features"],
+            )
+
+    # only the features of the sample reach the driver, not its texts
+    rows = chosen.mapInArrow(describe, "label int, lines long, features array<float>").toPandas()
+    width = line_features([b""])[0].shape[1]
+    field = LineField(np.zeros((width, 2)), np.zeros((2, 2)))
     if not len(rows):
         return field
+    features = np.concatenate(rows["features"].to_numpy()).reshape(-1, width).astype(float)
+    lines = rows["lines"].to_numpy()
+    label = np.repeat(rows["label"].to_numpy(int), lines)
     # a document's lines share its weight, and both labels weigh the same in total
     weight = np.repeat(1 / lines, lines) / np.maximum(np.bincount(label, np.repeat(1 / lines, lines), 2), 1e-9)[label]
     truth = np.eye(2)[label]
