@@ -3,7 +3,7 @@
 Captures are written as WARC/1.1 records: a response with the payload, or a
 revisit that names an earlier response with the same payload.  Spark's text
 writer produces the files; the two line breaks that end a record are its line
-separator.
+separator.  Archives are compressed as a whole.
 
 Reading the archives back gives one index run per archive, sorted by URL key and
 capture time.  The runs are merged as an external merge sort does: the key space
@@ -13,6 +13,7 @@ tree, which needs one comparison per level for each entry.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -79,6 +80,7 @@ def write_archives(captures: DataFrame) -> str:
         .select(record(revisit).alias("value"))
         .write.option("lineSep", "\r\n\r\n")
         .option("maxRecordsPerFile", ARCHIVE_RECORDS)
+        .option("compression", "gzip")
         .text(folder)
     )
     return folder
@@ -129,7 +131,7 @@ def index_runs(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
             for file, content in zip(files.column("path"), files.column("content")):
-                rows = sorted(read_archive(content.as_py()), key=lambda r: (r["url_key"], r["at"], r["id"]))
+                rows = sorted(read_archive(gzip.decompress(content.as_py())), key=lambda r: (r["url_key"], r["at"], r["id"]))
                 if rows:
                     table = pd.DataFrame(rows).astype({"refers_to": "Int64"})
                     table.insert(0, "run", file.as_py())
