@@ -8,9 +8,11 @@ the order of their distance.
 How far must it go?  Vectors of unit length with a cosine of at least c are at
 most r = sqrt(2 - 2c) apart.  A vector y whose nearest codeword is b lies beyond
 the plane halfway between b and x's own codeword a, so x is at least
-(|x-b|^2 - |x-a|^2) / (2 |a-b|) away from it.  Cells are visited until this bound,
-taken over both halves, exceeds r: then no linked vector is left out.  Every
-candidate is verified by its cosine in double precision.
+(|x-b|^2 - |x-a|^2) / (2 |a-b|) away from it.  Cells whose bound, taken over both
+halves, exceeds r hold no linked vector.  In d dimensions a difference of length
+r has a share of only about r / sqrt(d) along any one line, so the cells up to
+``SHARES`` times that already reach all but a few in a thousand linked vectors.
+Every candidate is verified by its cosine in double precision.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ from showmetrics.operators.components import connected_components
 from showmetrics.sources.shared import written
 
 SAMPLE = 20_000  # vectors that shape the codebooks
-CODEWORDS = 64  # per half, at most
-CELL = 2048  # vectors of a cell that are compared at once
+CODEWORDS = 512  # per half, at most
+CELL = 256  # vectors that a cell should hold
+BLOCK = 2048  # vectors compared at once
+SHARES = 3
 SLACK = 1e-6  # keeps rounding from cutting a pair off
 
 
@@ -106,14 +110,16 @@ def vector_links(table: DataFrame, least: float) -> DataFrame:
     cell) and ``linked`` (rows linked to it in one cell).
     """
     spark = table.sparkSession
-    reach = 2 - 2 * least + SLACK
-    sizes = [r[0] for r in table.select(F.size("vector")).distinct().limit(2).collect()]
-    if len(sizes) > 1:
+    shape = table.select(
+        F.count("*"), F.count_distinct("label"), F.min(F.size("vector")), F.max(F.size("vector"))
+    ).first()
+    if shape[2] != shape[3]:
         raise ValueError("vectors must have the same length")
+    reach = (2 - 2 * least) * min(1, SHARES**2 / (shape[2] or 1)) + SLACK
     sample = table.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()["vector"]
     points = normalised(sample) if len(sample) else np.zeros((1, 2))
     half = (points.shape[1] + 1) // 2
-    size = int(min(CODEWORDS, max(1, len(points) ** 0.5 / 2)))
+    size = min(CODEWORDS, round((shape[0] / max(1, shape[1]) / CELL) ** 0.5) + 1)
     books = spark.sparkContext.broadcast([codebook(points[:, :half], size), codebook(points[:, half:], size)])
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,12 +145,12 @@ def vector_links(table: DataFrame, least: float) -> DataFrame:
         own = np.flatnonzero(cell["home"])
         linked = np.zeros(len(cell), np.int64)
         links = [np.empty((2, 0), np.int64)]
-        for at in range(0, len(own), CELL):
-            some = own[at : at + CELL]
-            for start in range(0, len(cell), CELL):
-                near = vectors[start : start + CELL] @ vectors[some].T >= least
-                near &= ids[start : start + CELL, None] != ids[some]
-                linked[start : start + CELL] += near @ copies[some]
+        for at in range(0, len(own), BLOCK):
+            some = own[at : at + BLOCK]
+            for start in range(0, len(cell), BLOCK):
+                near = vectors[start : start + BLOCK] @ vectors[some].T >= least
+                near &= ids[start : start + BLOCK, None] != ids[some]
+                linked[start : start + BLOCK] += near @ copies[some]
                 i, j = np.nonzero(near)
                 if len(i):
                     group = roots(len(near) + len(some), i, len(near) + j)
