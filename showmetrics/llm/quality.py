@@ -108,18 +108,26 @@ def forward_backward(scores: np.ndarray, lines: np.ndarray, transitions: np.ndar
     return labels, pairs
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample: int = SAMPLE) -> LineField:
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    sample: int = SAMPLE,
+) -> LineField:
     """Fit the field to labelled documents (1 good, 0 bad), ``sample`` of them at most.
 
-    The documents are the first by a hash of their text.  Rows without a label
-    teach nothing; without any labelled row every score is 0.5.
+    The sample is the first labels by a hash of their ids, few enough to be sent to
+    all tasks.  Null labels teach nothing; without any label every score is 0.5.
     """
     chosen = (
-        labelled.filter(F.col(label_col).isNotNull())
-        .select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-        .orderBy(F.xxhash64("text"), "label")
+        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+        .dropna()
+        .orderBy(F.xxhash64("id"), "id", "label")
         .limit(sample)
     )
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in blocks(batches):
@@ -131,7 +139,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
             )
 
     # only the features of the sample reach the driver, not its texts
-    rows = chosen.mapInArrow(describe, "label int, lines long, features array<float>").toPandas()
+    rows = labelled.mapInArrow(describe, "label int, lines long, features array<float>").toPandas()
     width = line_features([b""])[0].shape[1]
     field = LineField(np.zeros((width, 2)), np.zeros((2, 2)))
     if not len(rows):

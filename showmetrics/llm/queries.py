@@ -83,7 +83,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = load(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = load(spark, root, "labels").select("doc_id", "quality")
-    field = quality.train(docs.filter(~held_out).join(labels, "doc_id"))
+    field = quality.train(docs.filter(~held_out), labels.filter(~held_out))
     return quality.score_quality(docs, field).select(
         F.col("id").alias("doc_id"),
         (F.crc32(F.col("id").cast("string")) % 3 == 1).alias("held_out"),

@@ -38,8 +38,7 @@ def test_features_see_neighbours_only_within_a_text():
 def test_held_out_accuracy_and_odd_texts(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = docs.join(labels, "doc_id")
-    field = train(labelled.filter(~held_out))
+    field = train(docs.filter(~held_out), labels.filter(~held_out))
     found = score_quality(docs.filter(held_out), field).join(labels, F.col("id") == F.col("doc_id"))
     assert found.select(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.95
 
@@ -48,4 +47,4 @@ def test_held_out_accuracy_and_odd_texts(spark, data_dir):
     scores = [r["score"] for r in score_quality(odd, field).collect()]
     assert len(scores) == 5 and all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
     assert score_quality(odd.limit(0), field).count() == 0
-    assert score_quality(odd, train(labelled.limit(0))).filter("abs(score - 0.5) < 1e-9").count() == 5
+    assert score_quality(odd, train(docs, labels.limit(0))).filter("abs(score - 0.5) < 1e-9").count() == 5
