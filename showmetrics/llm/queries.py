@@ -14,6 +14,7 @@ from showmetrics.llm import quality
 from showmetrics.llm.language import identify_languages, train
 from showmetrics.llm.packing import pack
 from showmetrics.llm.simhash import near_duplicates
+from showmetrics.llm.substrings import remove_repeats
 from showmetrics.llm.token_counts import count_tokens
 from showmetrics.llm.warc import archive
 from showmetrics.tables import load
@@ -110,3 +111,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     )
     columns = ["payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "part", "place"]
     return archive(pages).select(F.col("id").alias("page_id"), *columns)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    return remove_repeats(load(spark, root, "documents"), window=50).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
