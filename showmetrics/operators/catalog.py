@@ -6,8 +6,7 @@ white-space runs collapsed, so case and spacing never matter.
 Requests that change titles or URLs must be applied in arrival order, because
 whether one clashes depends on what earlier ones did.  Only shows that share an
 id, a title key or a URL key can affect each other, so the requests are split
-into connected components of that sharing graph (found with iterative
-min-label propagation over joins) and each component is replayed in order by a
+into connected components of that sharing graph and each component is replayed in order by a
 small grouped kernel.  Unrelated shows never meet in one task.
 """
 
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showmetrics.functions.text import is_filled, show_key, strip_space
+from showmetrics.operators.components import connected_components
 
 UPDATE_METHODS = ("PUT", "PATCH")
 CATALOG_METHODS = ("POST", "PUT", "PATCH", "DELETE")
@@ -138,8 +138,8 @@ def _entities(podcasts: DataFrame, requests: DataFrame, methods: tuple[str, ...]
         F.lit(None).cast("string").alias("method"),
         F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("bigint").alias("request_id"),
-        "title_key",
-        "url_key",
+        F.when(is_filled(F.col("title")), F.col("title_key")).alias("title_key"),
+        F.when(is_filled(F.col("rss_url")), F.col("url_key")).alias("url_key"),
     )
     req = requests.filter(F.col("method").isin(*methods))
     req = with_keys(req).withColumn(
@@ -165,32 +165,15 @@ def _entities(podcasts: DataFrame, requests: DataFrame, methods: tuple[str, ...]
     )
 
 
-def components(entities: DataFrame, materialize: Callable[[DataFrame], DataFrame], max_rounds: int = 64) -> DataFrame:
+def components(entities: DataFrame) -> DataFrame:
     """Component label (smallest node name) of every node of the id-key graph."""
-    e1 = entities.filter(F.col("title_key").isNotNull()).select(
-        F.col("node").alias("a"), F.concat(F.lit("t:"), "title_key").alias("b")
-    )
-    e2 = entities.filter(F.col("url_key").isNotNull()).select(
-        F.col("node").alias("a"), F.concat(F.lit("u:"), "url_key").alias("b")
-    )
-    edges = e1.unionByName(e2).distinct()
-    edges = materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = materialize(
-        entities.select(F.col("node").alias("n")).unionByName(edges.select(F.col("a").alias("n"))).distinct().withColumn("label", F.col("n"))
-    )
-    for _ in range(max_rounds):
-        incoming = edges.join(labels.select(F.col("n").alias("a"), F.col("label").alias("la")), "a").groupBy(
-            F.col("b").alias("n")
-        ).agg(F.min("la").alias("lb"))
-        updated = labels.join(incoming, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("lb"), F.col("label"))).alias("label"), (F.col("lb") < F.col("label")).alias("_changed")
-        )
-        updated = materialize(updated)
-        changed = updated.filter(F.coalesce(F.col("_changed"), F.lit(False))).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    edges = [
+        entities.filter(F.col(key).isNotNull()).select(F.col("node").alias("a"), F.concat(F.lit(mark), key).alias("b"))
+        for key, mark in (("title_key", "t:"), ("url_key", "u:"))
+    ]
+    nodes = entities.select("node").distinct().withColumnRenamed("node", "n")
+    found = connected_components(edges[0].unionByName(edges[1]))
+    return nodes.join(found, F.col("n") == F.col("node"), "left").select("n", F.coalesce("component", "n").alias("label"))
 
 
 OUT_SCHEMA = (
@@ -308,7 +291,7 @@ def replay_requests(
     """
     methods = UPDATE_METHODS if mode == "update" else CATALOG_METHODS
     ents = materialize(_entities(podcasts, requests, methods))
-    labels = components(ents, materialize)
+    labels = components(ents)
     tagged = ents.join(labels.select(F.col("n").alias("node"), "label"), "node", "left").withColumn(
         "label", F.coalesce("label", "node")
     )

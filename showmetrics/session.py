@@ -90,12 +90,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def store_root(spark: SparkSession) -> str:
     """Where jobs keep their stored tables (series, catalogue, models, results).
 
-    ``showmetrics.store.dir`` wins; otherwise a folder beside the checkpoints.
+    ``showmetrics.store.dir`` wins; otherwise a folder in the shared folder that
+    ``spark.checkpoint.dir`` names.  Only a session with neither, as in tests, keeps
+    its tables with its own checkpoints.
     """
     explicit = spark.conf.get("showmetrics.store.dir", None)
     if explicit:
         return explicit.rstrip("/")
-    return checkpoint_root(spark).rstrip("/") + "/showmetrics-store"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return shared.rstrip("/") + "/showmetrics-store"
 
 
 def new_run_path(spark: SparkSession, table: str) -> str:

@@ -63,8 +63,10 @@ def read_show_documents(spark, current: str, legacy: str | None = None) -> tuple
         raw = spark.read.text(path, wholetext=True).withColumn("file", G.col("_metadata.file_path"))
         name = G.regexp_extract("file", rf"/({UUID_NAME})\.json$", 1)
         docs = raw.filter(name != "").withColumn("file_id", name)
-        parsed = docs.withColumn("doc", G.from_json("value", DOCUMENT_SCHEMA))
-        return parsed.filter(G.col("doc").isNotNull()).select(
+        parsed = docs.withColumn(
+            "doc", G.from_json("value", DOCUMENT_SCHEMA + ", unreadable string", {"columnNameOfCorruptRecord": "unreadable"})
+        )
+        return parsed.filter(G.col("doc").isNotNull() & G.col("doc.unreadable").isNull()).select(
             G.coalesce(G.col("doc.podcast_id"), G.col("file_id")).alias("podcast_id"),
             G.lit(priority).alias("priority"),
             "doc",

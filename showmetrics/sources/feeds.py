@@ -6,7 +6,7 @@ so the work spreads over however many fetches there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showmetrics.functions.dates import london_day, parse_feed_date
@@ -15,9 +15,14 @@ from showmetrics.functions.text import strip_space
 RSS_SCHEMA = "channel struct<item: array<struct<title: string, pubDate: string>>>"
 ATOM_SCHEMA = "entry array<struct<title: string, published: string>>"
 
-_PROLOG = r"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--.*?-->\s*)*"
-_RSS_ROOT = _PROLOG + r"<rss[\s>]"
-_ATOM_ROOT = _PROLOG + r"<feed[\s>]"
+#: What may stand before the root element: a byte-order mark, processing
+#: instructions, comments and a document type.
+_PROLOG = r"(?s)^\x{FEFF}?(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)*+"
+
+
+def _document() -> Column:
+    """The document from its root element on."""
+    return F.regexp_replace("body", _PROLOG, "")
 
 
 def classify_feeds(fetches: DataFrame) -> DataFrame:
@@ -26,11 +31,11 @@ def classify_feeds(fetches: DataFrame) -> DataFrame:
     A fetch is usable when its status is 200 and its body is an RSS document
     or an Atom feed, even one without entries.
     """
-    body = F.col("body")
+    body, root = F.col("body"), _document()
     kind = (
         F.when(body.isNull() | (F.col("http_status") != 200), F.lit(None))
-        .when(body.rlike(_RSS_ROOT), F.lit("rss"))
-        .when(body.rlike(_ATOM_ROOT), F.lit("atom"))
+        .when(root.rlike(r"^<rss[\s>]"), F.lit("rss"))
+        .when(root.rlike(r"^<feed[\s>]"), F.lit("atom"))
     )
     return fetches.withColumn("kind", kind.cast("string")).withColumn("ok", F.col("kind").isNotNull())
 
@@ -41,12 +46,12 @@ def feed_items(fetches: DataFrame) -> DataFrame:
     items = F.when(
         F.col("kind") == "rss",
         F.transform(
-            F.from_xml("body", RSS_SCHEMA)["channel"]["item"],
+            F.from_xml(_document(), RSS_SCHEMA)["channel"]["item"],
             lambda i: F.struct(i["title"].alias("title"), i["pubDate"].alias("date_text")),
         ),
     ).otherwise(
         F.transform(
-            F.from_xml("body", ATOM_SCHEMA)["entry"],
+            F.from_xml(_document(), ATOM_SCHEMA)["entry"],
             lambda i: F.struct(i["title"].alias("title"), i["published"].alias("date_text")),
         )
     )

@@ -1,8 +1,9 @@
 """Stored tables: each write is a new run, readers see the newest complete run.
 
-A table lives in one folder, partitioned by ``run_id``.  Writing appends a new
-partition through Spark's committer, so a reader never sees a half-written run:
-either the run's partition is committed or it is absent.  Run ids sort by time.
+A table lives in one folder, with a folder ``run_id=...`` for each run.  Spark's
+committer marks a run's folder when all of it is written; readers pass over runs
+without the mark, and writers of different runs share no files.  A run without
+rows is a run like any other.  Run ids sort by time.
 """
 
 from __future__ import annotations
@@ -39,33 +40,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def run_path(location: str, run_id: str) -> str:
+    return f"{location}/run_id={run_id}"
+
+
 def write_run(df: DataFrame, location: str, run_id: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Append ``df`` as run ``run_id`` of the table at ``location``."""
-    (
-        df.withColumn("run_id", F.lit(run_id))
-        .write.mode("append")
-        .partitionBy("run_id", *partition_by)
-        .parquet(location)
-    )
+    """Write ``df`` as run ``run_id`` of the table at ``location``."""
+    path = run_path(location, run_id)
+    df.write.partitionBy(*partition_by).parquet(path)
+    if partition_by and df.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).option(
+        "pathGlobFilter", "part-*"
+    ).load(path).select("path").isEmpty():
+        df.limit(0).write.mode("append").parquet(path)  # keeps the columns of a run without rows
 
 
 def read_run(spark: SparkSession, location: str, run_id: str) -> DataFrame:
-    return spark.read.parquet(location).filter(F.col("run_id") == run_id).drop("run_id")
+    return spark.read.parquet(run_path(location, run_id))
 
 
 def latest_run_id(spark: SparkSession, location: str) -> str | None:
-    """The newest committed run, found by listing the run partitions (no data read)."""
+    """The newest committed run, found by listing the run folders (no data read)."""
     if not path_exists(spark, location):
         return None
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    runs = [
-        st.getPath().getName()[len("run_id=") :]
-        for st in fs.listStatus(path)
-        if st.isDirectory() and st.getPath().getName().startswith("run_id=")
-    ]
-    return max(runs) if runs else None
+    runs = sorted(
+        (
+            st.getPath().getName()[len("run_id=") :]
+            for st in fs.listStatus(path)
+            if st.isDirectory() and st.getPath().getName().startswith("run_id=")
+        ),
+        reverse=True,
+    )
+    committed = (run for run in runs if path_exists(spark, f"{run_path(location, run)}/_SUCCESS"))
+    return next(committed, None)
 
 
 def read_latest(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

@@ -29,10 +29,22 @@ LOG_SCHEMA = StructType(
 )
 
 
-def log_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """New log files under ``landing``, oldest first, with watermark and de-duplication."""
+FILES_PER_BATCH = 1000
+
+
+def log_stream(
+    spark: SparkSession,
+    landing: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    clock: str = "ts",
+    patience: str = WATERMARK,
+) -> DataFrame:
+    """New log files under ``landing``, oldest first, with watermark and de-duplication.
+
+    Lines whose ``clock`` lies more than ``patience`` behind the newest are dropped.
+    """
     raw = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    return raw.withWatermark("ts", WATERMARK).dropDuplicatesWithinWatermark(["ts", "message"])
+    return raw.withWatermark(clock, patience).dropDuplicatesWithinWatermark(["ts", "message"])
 
 
 class AlertRule:
@@ -110,13 +122,27 @@ def _run(spark: SparkSession, aggregated: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
-def start_error_rate_alerts(spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True):
-    metrics = L.parse_metric_lines(log_stream(spark, landing))
+def start_error_rate_alerts(
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
+):
+    metrics = L.parse_metric_lines(log_stream(spark, landing, files_per_batch))
     return _run(spark, A.error_rate_windows(metrics, with_max_ts=True), sink, checkpoint, ERROR_RATE_RULE, available_now)
 
 
-def start_retry_spike_alerts(spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True):
-    metrics = L.parse_metric_lines(log_stream(spark, landing))
+def start_retry_spike_alerts(
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
+):
+    metrics = L.parse_metric_lines(log_stream(spark, landing, files_per_batch))
     return _run(spark, A.retry_windows(metrics, with_max_ts=True), sink, checkpoint, RETRY_SPIKE_RULE, available_now)
 
 
@@ -157,9 +183,20 @@ def _alert_table(spark: SparkSession, sink: str, rule: AlertRule) -> DataFrame:
     return out
 
 
-def start_retry_exhaustions(spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True):
-    """Every exhausted-retry line once, appended as it arrives."""
-    metrics = L.parse_metric_lines(log_stream(spark, landing)).filter(F.col("kind") == "retry.exhausted")
+def start_retry_exhaustions(
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
+):
+    """Every exhausted-retry line once, appended as it arrives, however old it is.
+
+    Repeated deliveries are recognised by their arrival times, which follow each other closely.
+    """
+    lines = log_stream(spark, landing, files_per_batch, clock="ingested_at", patience=WATERMARK)
+    metrics = L.parse_metric_lines(lines).filter(F.col("kind") == "retry.exhausted")
     out = metrics.select("ts", "operation", "attempts", "message")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", sink).option(
         "checkpointLocation", checkpoint
