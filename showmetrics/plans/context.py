@@ -28,8 +28,10 @@ def _fingerprint(spark: SparkSession, root: str) -> int:
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     entries = []
-    for st in fs.listStatus(path):
-        entries.append((st.getPath().getName(), st.getLen(), st.getModificationTime()))
+    files = fs.listFiles(path, True)  # files in partition folders count as well
+    while files.hasNext():
+        st = files.next()
+        entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return hash(tuple(sorted(entries)))
 
 
