@@ -16,9 +16,21 @@ def _instant(y: Column, m: Column, d: Column, hh: Column, mm: Column, ss: Column
     return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssX"))
 
 
-def slash_first_field(raw: Column) -> Column:
-    """The leading number of an a/b/yyyy cell, null for other cells."""
-    return F.when(raw.rlike(SLASH_DATE), F.regexp_extract(raw, SLASH_DATE, 1).cast("int"))
+def _slash_instants(raw: Column) -> tuple[Column, Column]:
+    """An a/b/yyyy cell read with a as the day and with a as the month; null where that is no date."""
+    a, b, y = (F.regexp_extract(raw, SLASH_DATE, i) for i in (1, 2, 3))
+    zero = F.lit("00")
+    is_slash = raw.rlike(SLASH_DATE)
+    return (
+        F.when(is_slash, _instant(y, b, a, zero, zero, zero)),
+        F.when(is_slash, _instant(y, a, b, zero, zero, zero)),
+    )
+
+
+def needs_day_first(raw: Column) -> Column:
+    """Whether a cell is a real date only with its first number as the day (13/02/2020)."""
+    day_first, month_first = _slash_instants(raw)
+    return day_first.isNotNull() & month_first.isNull()
 
 
 def parse_export_date(raw: Column, day_first: Column) -> Column:
@@ -26,7 +38,8 @@ def parse_export_date(raw: Column, day_first: Column) -> Column:
 
     ISO dates (optionally with a time, optionally ending in Z) and a/b/yyyy
     dates are accepted; zone-less times are UTC.  ``day_first`` decides whether
-    a is the day or the month.  Impossible calendar dates give null.
+    a is the day or the month; cells that are real only with a as the month keep
+    that reading.  Impossible calendar dates give null.
     """
     iso = _instant(
         F.regexp_extract(raw, ISO_DATE, 1),
@@ -36,11 +49,8 @@ def parse_export_date(raw: Column, day_first: Column) -> Column:
         F.coalesce(F.nullif(F.regexp_extract(raw, ISO_DATE, 5), F.lit("")), F.lit("00")),
         F.coalesce(F.nullif(F.regexp_extract(raw, ISO_DATE, 6), F.lit("")), F.lit("00")),
     )
-    a = F.regexp_extract(raw, SLASH_DATE, 1)
-    b = F.regexp_extract(raw, SLASH_DATE, 2)
-    y = F.regexp_extract(raw, SLASH_DATE, 3)
-    zero = F.lit("00")
-    slash = F.when(day_first, _instant(y, b, a, zero, zero, zero)).otherwise(_instant(y, a, b, zero, zero, zero))
+    with_day_first, with_month_first = _slash_instants(raw)
+    slash = F.when(day_first, F.coalesce(with_day_first, with_month_first)).otherwise(with_month_first)
     return F.when(raw.rlike(ISO_DATE), iso).when(raw.rlike(SLASH_DATE), slash)
 
 

@@ -213,3 +213,57 @@ def series_rows(chosen: DataFrame, clean: DataFrame, resampled: DataFrame) -> Da
         .withColumn("day", london_day(F.col("ts")))
         .select("podcast_id", "export_id", "row_pos", "ts", "day", "downloads", "line_no")
     )
+
+
+ROUNDING = 1e-9
+
+
+def compare_uploads(clean: DataFrame, status: DataFrame, exports: DataFrame) -> DataFrame:
+    """Days on which each accepted export differs from its show's accepted export before it.
+
+    Every export's daily means are dealt to the export itself (as the newer
+    values) and to its successor (as the older ones), so both sides meet in one
+    aggregation by export and day.
+    """
+    uploads = Window.partitionBy("podcast_id").orderBy("uploaded_at", "export_id")
+    accepted = (
+        exports.join(status.filter("accepted").select("export_id"), "export_id")
+        .select(
+            "podcast_id",
+            "export_id",
+            F.lag("export_id").over(uploads).alias("previous_id"),
+            F.lead("export_id").over(uploads).alias("next_id"),
+        )
+    )
+    days = clean.groupBy("export_id", utc_day(F.col("ts")).alias("day")).agg(F.avg("downloads").alias("value"))
+    none = F.lit(None)
+    sides = F.array(
+        F.struct(
+            F.when(F.col("previous_id").isNotNull(), F.col("export_id")).alias("export_id"),
+            F.col("previous_id").alias("previous_id"),
+            none.cast("double").alias("before"),
+            F.col("value").alias("after"),
+        ),
+        F.struct(
+            F.col("next_id").alias("export_id"),
+            F.col("export_id").alias("previous_id"),
+            F.col("value").alias("before"),
+            none.cast("double").alias("after"),
+        ),
+    )
+    both = (
+        days.join(accepted, "export_id")
+        .select("podcast_id", "day", F.inline(sides))
+        .filter(F.col("export_id").isNotNull())
+        .groupBy("podcast_id", "export_id", "previous_id", "day")
+        .agg(F.max("before").alias("downloads_before"), F.max("after").alias("downloads_after"))
+    )
+    old, new = F.col("downloads_before"), F.col("downloads_after")
+    change = (
+        F.when(old.isNull(), F.lit("added"))
+        .when(new.isNull(), F.lit("removed"))
+        .when(F.abs(old - new) > ROUNDING * F.greatest(F.abs(old), F.abs(new)), F.lit("revised"))
+    )
+    return both.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "podcast_id", "export_id", "previous_id", "day", "change", "downloads_before", "downloads_after"
+    )

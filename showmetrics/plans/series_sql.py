@@ -53,8 +53,8 @@ lines AS (
     FROM cells
 ), flags AS (
     SELECT export_id,
-           coalesce(bool_or(TRY_CAST(regexp_extract(date_raw, '^([0-9]{{1,2}})/[0-9]{{1,2}}/[0-9]{{4}}$', 1) AS INTEGER) > 12
-                    AND regexp_full_match(date_raw, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')), false) AS day_first
+           coalesce(bool_or(regexp_full_match(date_raw, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                    AND try_strptime(date_raw, '%d/%m/%Y') IS NOT NULL AND try_strptime(date_raw, '%m/%d/%Y') IS NULL), false) AS day_first
     FROM raw WHERE has_date GROUP BY export_id
 ), parsed AS (
     SELECT r.export_id, r.line_no, r.date_raw, r.count_raw, r.has_date, r.has_count, coalesce(f.day_first, false) AS day_first,
@@ -64,7 +64,8 @@ lines AS (
                WHEN regexp_full_match(r.date_raw, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z?')
                    THEN try_strptime(substr(r.date_raw, 1, 10) || ' ' || substr(r.date_raw, 12, 8), '%Y-%m-%d %H:%M:%S')
                WHEN regexp_full_match(r.date_raw, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
-                   THEN CASE WHEN coalesce(f.day_first, false) THEN try_strptime(r.date_raw, '%d/%m/%Y')
+                   THEN CASE WHEN coalesce(f.day_first, false)
+                             THEN coalesce(try_strptime(r.date_raw, '%d/%m/%Y'), try_strptime(r.date_raw, '%m/%d/%Y'))
                              ELSE try_strptime(r.date_raw, '%m/%d/%Y') END
            END AS ts,
            CASE WHEN regexp_full_match(replace(replace(r.count_raw, ',', ''), ' ', ''), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -298,3 +299,25 @@ SELECT podcast_id, row_pos,
        CAST(k AS INTEGER) AS n_folds, CASE WHEN n < 4 THEN 'neg_mae' ELSE 'r2' END AS scoring
 FROM f
 """
+
+COMPARE_UPLOADS_SQL = f"""
+WITH {HEADERS_CTE}, {CELLS_CTE}, {CLEAN_CTE}, {VALIDATE_CTE}, accepted AS (
+    SELECT podcast_id, export_id, lag(export_id) OVER (PARTITION BY podcast_id ORDER BY uploaded_at, export_id) AS previous_id
+    FROM exports WHERE export_id IN (SELECT export_id FROM status WHERE status IN ('ok', 'resampled'))
+), daily AS (
+    SELECT export_id, CAST(ts AS DATE) AS day, avg(downloads) AS value FROM clean GROUP BY ALL
+), newer AS (
+    SELECT a.podcast_id, a.export_id, a.previous_id, d.day, d.value FROM accepted a JOIN daily d USING (export_id) WHERE a.previous_id IS NOT NULL
+), older AS (
+    SELECT a.podcast_id, a.export_id, a.previous_id, d.day, d.value FROM accepted a JOIN daily d ON d.export_id = a.previous_id
+), both_sides AS (
+    SELECT podcast_id, export_id, previous_id, day, o.value AS downloads_before, n.value AS downloads_after
+    FROM newer n FULL JOIN older o USING (podcast_id, export_id, previous_id, day)
+)
+SELECT podcast_id, export_id, previous_id, day,
+       CASE WHEN downloads_before IS NULL THEN 'added' WHEN downloads_after IS NULL THEN 'removed' ELSE 'revised' END AS change,
+       downloads_before, downloads_after
+FROM both_sides
+WHERE downloads_before IS NULL OR downloads_after IS NULL
+   OR abs(downloads_before - downloads_after) > 1e-9 * greatest(abs(downloads_before), abs(downloads_after))
+"""

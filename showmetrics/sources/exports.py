@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showmetrics.functions.dates import parse_export_date, slash_first_field
+from showmetrics.functions.dates import needs_day_first, parse_export_date
 from showmetrics.functions.numbers import parse_count
 from showmetrics.functions.text import csv_values, is_blank, strip_quotes, strip_space
 
@@ -136,8 +136,7 @@ def _cells_with_header(lines: DataFrame) -> DataFrame:
 def parsed_cells(exports: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines with raw date and count cells, parsed values and extras."""
     cells = _owned_cells(exports, lines).withColumn("date_raw", _cell("date_pos"))
-    slash_a = slash_first_field(F.col("date_raw"))
-    day_first = F.max(F.when(F.col("date_pos").isNotNull(), slash_a > 12)).over(Window.partitionBy("export_id"))
+    day_first = F.max(needs_day_first(F.col("date_raw"))).over(Window.partitionBy("export_id"))
     extras = F.map_from_arrays(
         F.col("extra_names"), F.transform("extra_pos", lambda p: F.try_element_at("cells", p + 1))
     )

@@ -65,6 +65,20 @@ def test_parse_dates_forms_and_day_first(spark):
     assert got[(3, 1)] == (dt.datetime(2024, 3, 4), False)
 
 
+def test_impossible_slash_dates_do_not_decide_the_order(spark):
+    files = {
+        1: ["date,downloads", "31/31/2020,1", "03/04/2024,1", "11/29/2025,1"],
+        2: ["date,downloads", "13/02/2020,1", "11/29/2025,1", "03/04/2024,1", "31/31/2020,1"],
+    }
+    rows = X.parse_dates(exports_df(spark, [1, 2]), lines_df(spark, files)).collect()
+    got = {(r["export_id"], r["line_no"]): (r["ts"], r["day_first"]) for r in rows}
+    assert [got[(1, i)] for i in (1, 2, 3)] == [(None, False), (dt.datetime(2024, 3, 4), False), (dt.datetime(2025, 11, 29), False)]
+    assert [got[(2, i)][0] for i in (1, 2, 3, 4)] == [
+        dt.datetime(2020, 2, 13), dt.datetime(2025, 11, 29), dt.datetime(2024, 4, 3), None,
+    ]
+    assert got[(2, 1)][1] is True
+
+
 def test_lines_from_files_round_trip(spark, tmp_path):
     folder = tmp_path / "show-9"
     folder.mkdir()

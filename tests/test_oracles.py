@@ -97,6 +97,12 @@ def same(a, b):
             ["exports", "export_lines"],
             ["podcast_id", "export_id", "row_pos", "ts", "day", "downloads", "line_no"],
         ),
+        (
+            exports.compare_uploads,
+            SQ.COMPARE_UPLOADS_SQL,
+            ["exports", "export_lines"],
+            ["podcast_id", "export_id", "previous_id", "day", "change", "downloads_before", "downloads_after"],
+        ),
         (series.rolling_average, SQ.ROLLING_AVERAGE_SQL, ["exports", "export_lines"], ["podcast_id", "row_pos", "day", "rolling_avg"]),
         (
             series.download_trend,
