@@ -1,8 +1,8 @@
 """Grouped Gram statistics: n, sums of x, y, x x', x y and y y per key.
 
 Each Spark partition first reduces its own rows per key in pandas (a partial
-aggregate of fixed size per key), then the partials are summed slot by slot
-with an ordinary Spark aggregation.  A key with a huge number of rows only
+aggregate of fixed size per key, passed on whenever ``HELD_KEYS`` are held), then
+the partials are summed slot by slot with an ordinary Spark aggregation.  A key with a huge number of rows only
 costs its partials, never a task holding all its rows.
 """
 
@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+HELD_KEYS = 500
+
+
 def grouped_gram(rows: DataFrame, keys: list[str], d: int) -> DataFrame:
     """Per key: n, sy, syy, sx (d), sxy (d), sxx (d*d) from rows with ``x`` (array, length d) and ``y``."""
     key_schema = rows.select(*keys).schema
     key_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_schema.fields)
-    width = 3 + 2 * d + d * d
+
+    def passed_on(acc):
+        out = pd.DataFrame([list(k) for k in acc], columns=keys)
+        out["v"] = [v.tolist() for v in acc.values()]
+        return out
 
     def partial(batches):
         acc: dict[tuple, np.ndarray] = {}
@@ -34,10 +41,11 @@ def grouped_gram(rows: DataFrame, keys: list[str], d: int) -> DataFrame:
                     [[len(idx), yi.sum(), (yi * yi).sum()], Xi.sum(0), Xi.T @ yi, (Xi.T @ Xi).ravel()]
                 )
                 acc[key] = acc[key] + v if key in acc else v
+                if len(acc) >= HELD_KEYS:
+                    yield passed_on(acc)
+                    acc = {}
         if acc:
-            out = pd.DataFrame([list(k) for k in acc], columns=keys)
-            out["v"] = [v.tolist() for v in acc.values()]
-            yield out
+            yield passed_on(acc)
 
     parts = rows.select(*keys, "x", "y").mapInPandas(partial, f"{key_ddl}, v array<double>")
     slots = parts.select(*keys, F.posexplode("v").alias("slot", "value")).groupBy(*keys, "slot").agg(
@@ -54,4 +62,4 @@ def grouped_gram(rows: DataFrame, keys: list[str], d: int) -> DataFrame:
         F.slice("v", 4, d).alias("sx"),
         F.slice("v", 4 + d, d).alias("sxy"),
         F.slice("v", 4 + 2 * d, d * d).alias("sxx"),
-    ).withColumn("_w", F.lit(width)).drop("_w")
+    )

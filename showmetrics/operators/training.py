@@ -35,6 +35,11 @@ COLLINEAR_LIMIT = 0.95
 SELECTION_ALPHA = 1.0
 
 
+def candidates(target: str = "downloads") -> list[str]:
+    """Names of the candidate predictors; the downloads take the place of a target that is one of them."""
+    return ["downloads" if c == target else c for c in CANDIDATES]
+
+
 def candidate_columns(daily: DataFrame, y: str = "downloads", consistent: bool = False) -> DataFrame:
     """All candidate predictors per series row; rolling columns get one more shift.
 
@@ -60,9 +65,10 @@ def design_matrix(daily: DataFrame, y: str = "downloads", consistent: bool = Fal
     Columns: podcast_id, row_pos, drow (1-based position among design rows),
     x (all candidates, inactive ones 0), y, active (mask), n.
     """
-    df = candidate_columns(daily, y, consistent).withColumn("is_anomalous", F.col("is_anomalous").cast("double"))
-    raw = F.array(*[F.col(c).cast("double") for c in CANDIDATES])
-    df = df.select("podcast_id", "row_pos", F.col(y).alias("y"), raw.alias("xr"))
+    # The target is set aside first: its own column may be among those shifted.
+    df = candidate_columns(daily.withColumn("y", F.col(y)), "y", consistent)
+    raw = F.array(*[F.col(c).cast("double") for c in candidates(y)])
+    df = df.select("podcast_id", "row_pos", "y", raw.alias("xr"))
     spread = df.groupBy("podcast_id").agg(
         F.array(*[(F.max(F.col("xr")[i]) > F.min(F.col("xr")[i])) for i in range(D)]).alias("active")
     )
@@ -308,14 +314,14 @@ def _pick(arr: str) -> F.Column:
     return F.transform(F.filter(pairs, lambda z: z["sel"]), lambda z: z["v"])
 
 
-def model_rows(models: DataFrame, means: DataFrame, scores: DataFrame, run_at) -> DataFrame:
+def model_rows(models: DataFrame, means: DataFrame, scores: DataFrame, run_at, target: str = "downloads") -> DataFrame:
     """One model row per show in plain arrays (features, means, scales, coefficients)."""
     m = models.join(means, "podcast_id").join(scores, "podcast_id", "left").withColumn(
-        "names", F.array(*[F.lit(c) for c in CANDIDATES])
+        "names", F.array(*[F.lit(c) for c in candidates(target)])
     )
     return m.select(
         "podcast_id",
-        F.lit("downloads").alias("target"),
+        F.lit(target).alias("target"),
         _pick("names").alias("features"),
         _pick("mx").alias("means"),
         _pick("scale").alias("scales"),

@@ -186,6 +186,10 @@ class Pipeline:
         """The enriched series: releases, rolling statistics, spikes, flags and seasonality."""
         return Wn.seasonality(self.flags)
 
+    def daily_until(self, history: DataFrame) -> DataFrame:
+        """The enriched series as it was when only the rows of ``history`` were known."""
+        return Wn.seasonality(R.flag_missing_episodes(Wn.detect_spikes(E.attach_episodes(history, self.per_day))))
+
     @cached_property
     def reviewed(self) -> DataFrame:
         return R.apply_reviews(self.flags, self.table("review_requests"))
