@@ -47,10 +47,12 @@ class Pipeline:
 
     _open: dict = {}
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, exports: DataFrame | None = None):
+        """``exports``, rows of the exports table, limits the pipeline to those uploads."""
         self.spark = prepare(spark)
         self.root = root
         self.namespace = namespace_for(root)
+        self.uploads = exports
         self._memo: dict = {}
 
     @classmethod
@@ -73,12 +75,18 @@ class Pipeline:
     # --- exports -------------------------------------------------------------
     @cached_property
     def exports(self) -> DataFrame:
-        return self.table("exports")
+        return self.table("exports") if self.uploads is None else self.uploads
 
     @cached_property
     def lines(self) -> DataFrame:
         """Export lines as stored; the parsers count repeated copies of a line once."""
-        return self.table("export_lines")
+        lines = self.table("export_lines")
+        if self.uploads is None:
+            return lines
+        # Ids grow with time: their range lets the scan skip the files of other uploads.
+        ids = self.uploads.agg(F.min("export_id").alias("low"), F.max("export_id").alias("high")).first()
+        in_range = F.col("export_id").between(F.lit(ids["low"]), F.lit(ids["high"]))
+        return lines.filter(in_range).join(self.uploads.select("export_id"), "export_id", "left_semi")
 
     @cached_property
     def headers(self) -> DataFrame:
