@@ -64,26 +64,38 @@ def kmeans_sweep(points: DataFrame, max_k: int = MAX_K, sparse: bool = False) ->
     return points.groupBy("podcast_id").applyInPandas(_sweep_kernel(max_k, sparse), SWEEP_SCHEMA)
 
 
+def _knee(curve: pd.DataFrame, max_k: int) -> int:
+    """The k at the knee of one show's (k, inertia) rows."""
+    curve = curve.sort_values("k")
+    return kernels.knee(curve["k"].tolist(), curve["inertia"].tolist(), min(max_k, int(curve["k"].max())))
+
+
 def elbow_k(sweep: DataFrame, max_k: int = MAX_K) -> DataFrame:
     """The knee of each show's inertia curve."""
     curve = sweep.select("podcast_id", "k", "inertia").distinct()
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("k")
-        k = kernels.knee(pdf["k"].tolist(), pdf["inertia"].tolist(), min(max_k, int(pdf["k"].max())))
-        return pd.DataFrame({"podcast_id": [pdf["podcast_id"].iloc[0]], "k": [k]})
+        return pd.DataFrame({"podcast_id": [pdf["podcast_id"].iloc[0]], "k": [_knee(pdf, max_k)]})
 
     return curve.groupBy("podcast_id").applyInPandas(run, "podcast_id string, k int")
 
 
-def chosen_labels(sweep: DataFrame, elbow: DataFrame) -> DataFrame:
-    return sweep.join(elbow, ["podcast_id", "k"]).select("podcast_id", "point", F.col("label").alias("cluster"), "k")
+def labels_at_knee(points: DataFrame, max_k: int = MAX_K, sparse: bool = False) -> DataFrame:
+    """Each point's cluster for the k at the knee; a show's sweep and choice are one task."""
+    sweep = _sweep_kernel(max_k, sparse)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = sweep(pdf)
+        k = _knee(rows[["k", "inertia"]].drop_duplicates(), max_k)
+        return rows[rows["k"] == k]
+
+    labels = points.groupBy("podcast_id").applyInPandas(run, SWEEP_SCHEMA)
+    return labels.select("podcast_id", "point", F.col("label").alias("cluster"), "k")
 
 
 def cluster_spikes(features: DataFrame, max_k: int = MAX_K) -> DataFrame:
     """Cluster label of every spike (row_pos) per show."""
-    sweep = kmeans_sweep(spike_points(features), max_k)
-    labels = chosen_labels(sweep, elbow_k(sweep, max_k))
+    labels = labels_at_knee(spike_points(features), max_k)
     return labels.select(
         "podcast_id", F.col("point").cast("int").alias("row_pos"), F.col("cluster").alias("spike_cluster"), F.col("k").alias("n_clusters")
     )
@@ -136,8 +148,7 @@ def profile_spike_clusters(features: DataFrame, clusters: DataFrame) -> DataFram
 
 def cluster_titles(tfidf: DataFrame, max_k: int = MAX_K) -> DataFrame:
     """Cluster of every distinct title per show on its TF-IDF vector."""
-    sweep = kmeans_sweep(title_points(tfidf), max_k, sparse=True)
-    labels = chosen_labels(sweep, elbow_k(sweep, max_k))
+    labels = labels_at_knee(title_points(tfidf), max_k, sparse=True)
     return labels.select("podcast_id", F.col("point").alias("title"), "cluster", F.col("k").alias("n_clusters"))
 
 

@@ -19,6 +19,10 @@ SHOW_TABLES = (
     "models",
     "impact_reports",
     "forecasts",
+    "reviewed_models",
+    "forecast_errors",
+    "refreshed_series",
+    "show_results",
 )
 
 
@@ -111,8 +115,8 @@ def apply_catalog_requests(spark: SparkSession, root: str) -> DataFrame:
     )
     shows = out.filter(F.col("kind") == "show").select(*CATALOG_COLUMNS)
     final = _write_catalog(p, shows)
-    gone = podcasts.select("podcast_id").join(shows.select("podcast_id"), "podcast_id", "left_anti")
-    purge_shows(p, gone)
+    # A deleted show loses its data even if its id has been taken again since.
+    purge_shows(p, out.filter("kind = 'status' and outcome = 'deleted'").select("podcast_id").distinct())
     return final
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showmetrics.operators import clusters as K
@@ -54,16 +54,12 @@ RESULT_TABLE = "impact_reports"
 def latest_runs(spark: SparkSession, root: str) -> DataFrame:
     """Store this run's release-impact report per show and return the newest run per show.
 
-    Reports accumulate as runs; for every show, only the rows of its most recent
-    run are returned.
+    Every run holds the newest report of each show, so one run is read and a deleted
+    show does not return from an older one.
     """
     p = Pipeline.of(spark, root)
     report = summarize_impact(p.spark, p.root)
     run_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     location = store.table_location(p.spark, p.namespace, RESULT_TABLE)
-    store.write_run(report.withColumn("run_at", F.lit(run_at).cast("timestamp")), location, store.new_run_id())
-    stored = spark.read.parquet(location)
-    newest = F.max("run_at").over(Window.partitionBy("podcast_id"))
-    return stored.withColumn("_newest", newest).filter(F.col("run_at") == F.col("_newest")).select(
-        "podcast_id", "run_at", "days_of_impact", "mean_impact", "impacts"
-    )
+    stored = store.update_shows(p.spark, location, report.withColumn("run_at", F.lit(run_at).cast("timestamp")))
+    return stored.select("podcast_id", "run_at", "days_of_impact", "mean_impact", "impacts")

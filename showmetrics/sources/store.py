@@ -85,6 +85,15 @@ def read_latest(spark: SparkSession, location: str, schema: StructType) -> DataF
     return read_run(spark, location, run).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def update_shows(spark: SparkSession, location: str, fresh: DataFrame) -> DataFrame:
+    """Write and return a new run in which the shows of ``fresh`` replace theirs and the others stay."""
+    previous = read_latest(spark, location, fresh.schema)
+    kept = previous.join(fresh.select("podcast_id").distinct(), "podcast_id", "left_anti")
+    run = new_run_id()
+    write_run(kept.select(fresh.columns).unionByName(fresh), location, run)
+    return read_run(spark, location, run)
+
+
 STATUS_COLUMNS = ("podcast_id", "stage", "code", "detail")
 
 
