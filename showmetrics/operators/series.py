@@ -117,11 +117,19 @@ def _empty_map() -> F.Column:
     return F.create_map().cast("map<string,string>")
 
 
+def _at_midnight(clean: DataFrame) -> DataFrame:
+    return clean.withColumn("ts", F.to_timestamp(utc_day(F.col("ts"))))
+
+
+def daily_means(clean: DataFrame) -> DataFrame:
+    """One row per export and UTC day with the mean count."""
+    return _at_midnight(clean).groupBy("export_id", "podcast_id", "ts").agg(F.avg("downloads").alias("downloads"))
+
+
 def collapse_to_day(clean: DataFrame) -> DataFrame:
     """One row per export and UTC day: mean count, first non-null extras."""
-    day_ts = F.to_timestamp(utc_day(F.col("ts")))
-    base = clean.withColumn("ts", day_ts)
-    counts = base.groupBy("export_id", "podcast_id", "ts").agg(F.avg("downloads").alias("downloads"))
+    base = _at_midnight(clean)
+    counts = daily_means(clean)
     long = _extras_long(base.select("export_id", "ts", "line_no", "extras"), ["export_id", "ts", "line_no"])
     firsts = long.groupBy("export_id", "ts", "k_pos", "key").agg(
         F.min_by("value", F.when(F.col("value").isNotNull(), F.col("line_no"))).alias("value")
@@ -133,21 +141,21 @@ def collapse_to_day(clean: DataFrame) -> DataFrame:
     )
 
 
-def resample_daily(days: DataFrame) -> DataFrame:
-    """Every UTC day from an export's first to last date.
-
-    Counts are linearly interpolated in time between the nearest present days;
-    extras are filled forward, then backward, per column.  Only exports with at
-    least two days are resampled.
-    """
+def _every_day(days: DataFrame) -> DataFrame:
+    """Every UTC day from the first to the last date of each export with at least two."""
     bounds = days.groupBy("export_id", "podcast_id").agg(
         F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n")
     ).filter(F.col("n") >= 2)
-    spine = bounds.select(
+    return bounds.select(
         "export_id",
         "podcast_id",
         F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("d"),
     ).withColumn("ts", F.to_timestamp("d")).drop("d")
+
+
+def interpolate_daily(days: DataFrame) -> DataFrame:
+    """Every UTC day of an export, its count linearly interpolated between the nearest present days."""
+    spine = _every_day(days)
     present = days.select("export_id", "ts", "downloads", F.col("ts").alias("t_present"))
     joined = spine.join(present, ["export_id", "ts"], "left")
     before = Window.partitionBy("export_id").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
@@ -158,11 +166,24 @@ def resample_daily(days: DataFrame) -> DataFrame:
     span = F.unix_seconds(F.col("q.t_present")) - F.unix_seconds(F.col("p.t_present"))
     frac = F.try_divide(F.unix_seconds(F.col("ts")) - F.unix_seconds(F.col("p.t_present")), span)
     interp = F.col("p.downloads") + (F.col("q.downloads") - F.col("p.downloads")) * frac
-    values = filled.withColumn(
-        "downloads",
-        F.when(F.col("t_present").isNotNull(), F.col("downloads")).otherwise(interp),
-    ).withColumn("resampled", F.col("t_present").isNull())
+    return filled.select(
+        "export_id",
+        "podcast_id",
+        "ts",
+        F.when(F.col("t_present").isNotNull(), F.col("downloads")).otherwise(interp).alias("downloads"),
+        F.col("t_present").isNull().alias("resampled"),
+    )
+
+
+def resample_daily(days: DataFrame) -> DataFrame:
+    """Every UTC day from an export's first to last date.
 
+    Counts are linearly interpolated in time between the nearest present days;
+    extras are filled forward, then backward, per column.  Only exports with at
+    least two days are resampled.
+    """
+    values = interpolate_daily(days)
+    spine = _every_day(days)
     # Extras: forward then backward fill per column, on long rows.
     long = _extras_long(days.select("export_id", "ts", "extras"), ["export_id", "ts"])
     keys = long.select("export_id", "k_pos", "key").distinct()

@@ -81,12 +81,7 @@ class Pipeline:
     def lines(self) -> DataFrame:
         """Export lines as stored; the parsers count repeated copies of a line once."""
         lines = self.table("export_lines")
-        if self.uploads is None:
-            return lines
-        # Ids grow with time: their range lets the scan skip the files of other uploads.
-        ids = self.uploads.agg(F.min("export_id").alias("low"), F.max("export_id").alias("high")).first()
-        in_range = F.col("export_id").between(F.lit(ids["low"]), F.lit(ids["high"]))
-        return lines.filter(in_range).join(self.uploads.select("export_id"), "export_id", "left_semi")
+        return lines if self.uploads is None else X.lines_of(lines, self.uploads)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -113,7 +108,8 @@ class Pipeline:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self.materialize(S.clean_series(self.parsed))
+        """Dates and counts of the usable rows; the extra columns are left in the lines."""
+        return self.materialize(S.clean_series(self.parsed.drop("extras")))
 
     @cached_property
     def cadence(self) -> DataFrame:
@@ -125,7 +121,7 @@ class Pipeline:
 
     @cached_property
     def days(self) -> DataFrame:
-        return S.collapse_to_day(self.clean)
+        return S.collapse_to_day(S.clean_series(self.parsed))
 
     @cached_property
     def resampled(self) -> DataFrame:
@@ -138,9 +134,8 @@ class Pipeline:
     @cached_property
     def series(self) -> DataFrame:
         """The stored series of every show: its newest accepted export's rows."""
-        resampled = S.resample_daily(
-            self.days.join(self.chosen.filter(F.col("status") == "resampled").select("export_id"), "export_id", "left_semi")
-        )
+        irregular = self.chosen.filter(F.col("status") == "resampled").select("export_id")
+        resampled = S.interpolate_daily(S.daily_means(self.clean.join(irregular, "export_id", "left_semi")))
         return self.materialize(S.series_rows(self.chosen, self.clean, resampled))
 
     # --- episodes ------------------------------------------------------------

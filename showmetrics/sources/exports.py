@@ -93,6 +93,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition("export_id").dropDuplicates(["export_id", "line_no"])
 
 
+def lines_of(lines: DataFrame, exports: DataFrame) -> DataFrame:
+    """The lines of ``exports``; ids grow with time, so their range lets the scan skip other uploads' files."""
+    ids = exports.agg(F.min("export_id").alias("low"), F.max("export_id").alias("high")).first()
+    in_range = F.col("export_id").between(F.lit(ids["low"]), F.lit(ids["high"]))
+    return lines.filter(in_range).join(exports.select("export_id"), "export_id", "left_semi")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines after the header."""
     return lines.filter((F.col("line_no") >= 1) & ~is_blank(F.col("line")))

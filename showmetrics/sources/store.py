@@ -58,8 +58,8 @@ def read_run(spark: SparkSession, location: str, run_id: str) -> DataFrame:
     return spark.read.parquet(run_path(location, run_id))
 
 
-def latest_run_id(spark: SparkSession, location: str) -> str | None:
-    """The newest committed run, found by listing the run folders (no data read)."""
+def latest_run_id(spark: SparkSession, location: str, before: str | None = None) -> str | None:
+    """The newest committed run (older than ``before``), found by listing the run folders (no data read)."""
     if not path_exists(spark, location):
         return None
     jvm = spark.sparkContext._jvm
@@ -73,6 +73,8 @@ def latest_run_id(spark: SparkSession, location: str) -> str | None:
         ),
         reverse=True,
     )
+    if before is not None:
+        runs = [run for run in runs if run < before]
     committed = (run for run in runs if path_exists(spark, f"{run_path(location, run)}/_SUCCESS"))
     return next(committed, None)
 
