@@ -79,20 +79,27 @@ def test_sparse_points_match_dense():
 
 
 def test_forecast_features_frozen_or_recomputed():
-    import datetime as dt
+    import pandas as pd
 
     from showmetrics.operators import forecast as FC
 
-    state = {
-        "ys": [float(v) for v in range(1, 15)],
-        "es": [0.0] * 13 + [1.0],
-        "sum_y": 105.0,
-        "n": 14,
-        "frozen": {c: 9.0 for c in FC.FROZEN},
-    }
+    # One plan per feature, whose model predicts that feature's value.
     feats = ["day_of_week", "rolling_mean", "lag_1", "released_lag_1", "rolling_median_7", "e_x_lag_1"]
-    monday = dt.date(2026, 1, 5)
-    frozen = FC._features_at(state, feats, monday, 1.0)
-    assert list(frozen) == [9.0, 9.0, 14.0, 1.0, 11.0, 0.0]
-    fresh = FC._features_at(state, feats, monday, 1.0, consistent=True)
-    assert list(fresh) == [0.0, 11.0, 14.0, 1.0, 11.0, 1.0]
+    plans = pd.DataFrame(
+        {
+            "features": [[f] for f in feats],
+            "means": [[0.0]] * 6,
+            "scales": [[1.0]] * 6,
+            "coefficients": [[1.0]] * 6,
+            "intercept": 0.0,
+            "last_y": [[float(v) for v in range(1, 15)]] * 6,
+            "last_e": [[0.0] * 13 + [1.0]] * 6,
+            "sum_y": 105.0,
+            "n_hist": 14,
+            **{c: 9.0 for c in FC.FROZEN},
+        }
+    )
+    monday = np.full((6, 1), np.datetime64("2026-01-05"))
+    released = np.ones((6, 1), bool)
+    assert FC.run_forecasts(plans, monday, released)[:, 0].tolist() == [9.0, 9.0, 14.0, 1.0, 11.0, 0.0]
+    assert FC.run_forecasts(plans, monday, released, consistent=True)[:, 0].tolist() == [0.0, 11.0, 14.0, 1.0, 11.0, 1.0]
