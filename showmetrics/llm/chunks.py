@@ -30,9 +30,10 @@ def text_key() -> Column:
 def chunked(texts: DataFrame, chunk: int) -> DataFrame:
     """Cut every text (``key``, ``text``) into chunks: ``key``, ``start``, ``text`` and ``last``.
 
-    A chunk holds ``chunk`` characters and the ``OVERLAP`` that follow.  Texts with
-    a run of letters or blanks that could hide a boundary from a whole overlap are
-    one chunk.
+    A chunk holds ``chunk`` characters and the ``OVERLAP`` that follow.  The last one
+    is longer than an overlap, since a shorter rest belongs to the chunk before it.
+    Texts with a run of letters or blanks that could hide a boundary from a whole
+    overlap are one chunk.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,13 +41,13 @@ def chunked(texts: DataFrame, chunk: int) -> DataFrame:
             for key, text in zip(part.column("key"), some):
                 whole = text.decode("utf-8", "replace")
                 step = len(whole) if LONG_RUN.search(whole) else chunk
-                starts = range(0, len(whole), step)
+                starts = range(0, max(1, len(whole) - OVERLAP), step)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "key": [key.as_py()] * len(starts),
                         "start": starts,
                         "text": [whole[s : s + step + OVERLAP] for s in starts],
-                        "last": [s + step >= len(whole) for s in starts],
+                        "last": [s + step + OVERLAP >= len(whole) for s in starts],
                     }
                 )
 

@@ -44,6 +44,7 @@ def agreed_cuts(chunks: DataFrame, chunk: int) -> DataFrame:
     """The part of each chunk (``key``, ``start``) between the boundaries it shares with its neighbours.
 
     ``begin`` and ``stop`` are positions in the chunk; a null ``stop`` means its end.
+    Neighbours without a common boundary are an error.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,10 +62,13 @@ def agreed_cuts(chunks: DataFrame, chunk: int) -> DataFrame:
             )
 
     text = Window.partitionBy("key").orderBy("start")  # the chunks of one text
+    shared = F.array_min(F.array_intersect("head", F.lag("tail").over(text)))
+    missing = F.raise_error(F.concat(F.lit("no common boundary at character "), F.col("start"), F.lit(" of text "), F.col("key")))
     return (
         chunks.select("key", "start", "text")
         .mapInArrow(run, "key string, start long, head array<int>, tail array<int>")
-        .withColumn("begin", F.coalesce(F.array_min(F.array_intersect("head", F.lag("tail").over(text))), F.lit(0)))
+        .withColumn("shared", shared)
+        .withColumn("begin", F.when(F.col("start") == 0, 0).otherwise(F.coalesce("shared", missing)))
         .select("key", "start", "begin", (F.lead("begin").over(text) + chunk).alias("stop"))
     )
 

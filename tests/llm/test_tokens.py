@@ -45,6 +45,15 @@ def test_counts_equal_the_library(docs):
     assert sorted((r["id"] if r["id"] is not None else -1, r["n_bytes"], r["n_tokens"]) for r in found) == expected
 
 
+def test_texts_that_end_shortly_after_a_chunk(spark):
+    tokens = encoding(RANKS)
+    text = "Every listener who follows the show hears about new episodes, guests and dates. " * 60
+    texts = [text[: chunks * 2000 + more] for chunks in (1, 2) for more in range(1, 61)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {i: tokens.encode_ordinary(t) for i, t in enumerate(texts)}
+    assert {r["id"]: r["ids"] for r in encode(docs, RANKS, chunk=2000).collect()} == expected
+
+
 def test_empty_table(docs):
     assert encode(docs.limit(0), RANKS).count() == 0
     assert count_tokens(docs.limit(0), JSON).count() == 0
