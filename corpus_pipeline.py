@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showmetrics.llm.exact_dedup import drop_exact_duplicates
+from showmetrics.llm.exact_dedup import drop_exact_duplicates, locator, stored
 from showmetrics.llm.language import UNKNOWN, identify_languages, train
 from showmetrics.llm.packing import pack
 from showmetrics.llm.queries import CONTEXT, vocabulary
@@ -27,10 +27,17 @@ from showmetrics.tables import load
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents in a language; those without text or letters go.
 
-    Ids decide: rows that share an id with a document in a language stay as well.
+    Every row is judged by its own text.  Where no document has a known language to
+    learn from, all texts with a letter stay.
     """
-    found = identify_languages(docs, train(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    return docs.join(found.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    model = train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    docs = stored(docs)
+    rows = docs.select(F.struct("*").alias("doc"), locator().alias("at"))
+    found = identify_languages(docs.select(locator().alias("at"), "text"), model, "at")
+    dropped = found.filter(F.col("lang_pred") == UNKNOWN).select(F.col("id").alias("at"))
+    return rows.join(dropped, "at", "left_anti").select("doc.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

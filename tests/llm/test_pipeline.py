@@ -1,6 +1,6 @@
 import random
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, known_language
 from showmetrics.sources.shared import written
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -36,6 +36,16 @@ def test_stages_keep_the_right_documents(spark):
     assert len(last[26]["text"].split()) == 180 and last[26]["n_chars"] == len(last[26]["text"])
 
 
+def test_language_stage_judges_every_row(spark):
+    # made up for the test: documents without an id, and an id that two documents share
+    rows = [(None, "the cat and the dog"), (None, "12 + 3"), (1, "this is the other thing"), (1, "%%"), (2, None)]
+    for lang in ("en", None):
+        docs = spark.createDataFrame([(i, t, lang, "s", len(t or "")) for i, t in rows], COLUMNS)
+        kept = known_language(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {rows[0], rows[2]}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in STAGES:
