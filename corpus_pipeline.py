@@ -45,11 +45,24 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return drop_exact_duplicates(docs)
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``key``, a number that only one row has, in the order of the ids.
+
+    It is the id itself unless ids are missing or shared.  Rows without an id come last.
+    """
+    unclear = docs.groupBy("doc_id").count().filter("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("key", F.col("doc_id"))
+    ordered = docs.sort(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return written(ordered.withColumn("key", F.monotonically_increasing_id()), "keys")
+
+
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicates(docs, shingle=3, bits=3)
-    dropped = groups.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    keyed = with_keys(docs)
+    groups = near_duplicates(keyed, "key", shingle=3, bits=3)
+    dropped = groups.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias("key"))
+    return keyed.join(dropped, "key", "left_anti").select(docs.columns)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -58,9 +71,10 @@ def distinct_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Texts without such a passage stay as they are, the others become their remaining
     words, joined by single blanks.
     """
-    changed = remove_repeats(docs).filter("n_removed > 0").select(F.col("id").alias("doc_id"), "kept").dropDuplicates(["doc_id"])
+    keyed = with_keys(docs)
+    changed = remove_repeats(keyed, "key").filter("n_removed > 0").select(F.col("id").alias("key"), "kept")
     text = F.coalesce("kept", "text")
-    left = docs.join(changed, "doc_id", "left").filter("kept is null or kept != ''")
+    left = keyed.join(changed, "key", "left").filter("kept is null or kept != ''")
     return left.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
 
 

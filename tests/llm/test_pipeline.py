@@ -1,6 +1,6 @@
 import random
 
-from corpus_pipeline import STAGES, known_language
+from corpus_pipeline import STAGES, distinct_fingerprints, distinct_passages, known_language
 from showmetrics.sources.shared import written
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,6 +46,24 @@ def test_language_stage_judges_every_row(spark):
         assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {rows[0], rows[2]}
 
 
+def test_documents_that_share_an_id_are_judged_apart(spark):
+    # made up for the test: one id for several texts, and texts without an id
+    rng = random.Random(8)
+    clean = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(120)) for _ in range(5)]
+    part = " ".join(clean[0].split()[:60])
+
+    def kept(stage, rows):
+        docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], COLUMNS)
+        return sorted((r["doc_id"] or 0, r["text"]) for r in stage(spark, docs, "").collect())
+
+    rows = [(1, clean[0]), (2, clean[1]), (2, clean[2]), (None, clean[3]), (None, clean[4])]
+    same = sorted((i or 0, t) for i, t in rows)
+    near = [(2, clean[0].upper()), (None, clean[1].upper()), (None, clean[3].upper())]
+    found = kept(distinct_fingerprints, rows + near)
+    assert [(i, t.lower()) for i, t in found] == [(i, t) for i, t in same]
+    assert kept(distinct_passages, [*rows, (2, part), (None, f"{part} end")]) == sorted([*same, (0, "end")])
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in STAGES:
