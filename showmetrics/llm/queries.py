@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from showmetrics.llm.embeddings import near_vectors
 from showmetrics.llm.encoding import decode, encode
 from showmetrics.llm.exact_dedup import exact_duplicates
-from showmetrics.llm import quality
+from showmetrics.llm import lexical_search, quality, toxicity
+from showmetrics.llm.infilling import infill, restored
 from showmetrics.llm.language import identify_languages, train
 from showmetrics.llm.packing import pack
 from showmetrics.llm.simhash import near_duplicates
@@ -118,3 +119,34 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeats(load(spark, root, "documents"), window=50).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    found = lexical_search.search(load(spark, root, "benchmark"), load(spark, root, "documents"), top=20)
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from two thirds of them; the rest is held out."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = load(spark, root, "labels").select("doc_id", "toxic")
+    words = toxicity.train(docs.filter(~held_out), labels.filter(~held_out))
+    return toxicity.score_toxicity(docs, words).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of the new and the restored text."""
+    found = infill(load(spark, root, "documents"), seed=1, plain=10, spm=20)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
