@@ -46,14 +46,15 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """Add ``key``, a number that only one row has, in the order of the ids.
+    """Each row as ``doc``, with its ``text`` and ``key``, a number that only one row has, in the order of the ids.
 
-    It is the id itself unless ids are missing or shared.  Rows without an id come last.
+    The key is the id itself unless ids are missing or shared.  Rows without an id come last.
     """
-    unclear = docs.groupBy("doc_id").count().filter("doc_id is null or count > 1")
+    rows = docs.select(F.struct("*").alias("doc"), "text", F.col("doc_id").alias("key"))
+    unclear = rows.groupBy("key").count().filter("key is null or count > 1")
     if unclear.isEmpty():
-        return docs.withColumn("key", F.col("doc_id"))
-    ordered = docs.sort(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        return rows
+    ordered = rows.sort(F.col("key").asc_nulls_last(), F.xxhash64("text"))
     return written(ordered.withColumn("key", F.monotonically_increasing_id()), "keys")
 
 
@@ -62,7 +63,7 @@ def distinct_fingerprints(spark: SparkSession, docs: DataFrame, root: str) -> Da
     keyed = with_keys(docs)
     groups = near_duplicates(keyed, "key", shingle=3, bits=3)
     dropped = groups.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias("key"))
-    return keyed.join(dropped, "key", "left_anti").select(docs.columns)
+    return keyed.join(dropped, "key", "left_anti").select("doc.*")
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -75,7 +76,10 @@ def distinct_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     changed = remove_repeats(keyed, "key").filter("n_removed > 0").select(F.col("id").alias("key"), "kept")
     text = F.coalesce("kept", "text")
     left = keyed.join(changed, "key", "left").filter("kept is null or kept != ''")
-    return left.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    doc = F.col("doc").withField("text", text)
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.length(text).cast("long"))
+    return left.select(doc.alias("doc")).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
