@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showmetrics.llm.bpe import PATTERN, encoding
+from showmetrics.llm.bpe import PATTERN, encoding, token_ids
 from showmetrics.llm.chunks import CHUNK, OVERLAP, chunked, long_texts, text_key
 from showmetrics.llm.words import blocks
 
@@ -29,9 +29,8 @@ def _encoded(rows: DataFrame, vocabulary: str) -> DataFrame:
     names = [name for name in rows.columns if name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoding(vocabulary)
         for part, texts in blocks(batches):
-            ids = [tokens.encode_to_numpy(x.decode("utf-8", "replace"), disallowed_special=()).astype("i4") for x in texts]
+            ids = [token_ids(vocabulary, x.decode("utf-8", "replace")).astype("i4") for x in texts]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(n) for n in names), pa.array(ids, pa.list_(pa.int32()))], [*names, "ids"]
             )

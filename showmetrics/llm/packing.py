@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showmetrics.llm.bpe import encoding
+from showmetrics.llm.bpe import token_ids
 from showmetrics.llm.words import blocks
 from showmetrics.sources.shared import written
 
@@ -40,12 +40,10 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, id_col:
     """Tokenise every text, end it with ``end_id`` and cut it into pieces that fit a sequence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoding(vocabulary)
         for part, texts in blocks(batches):
             rows, found = [], []
             for row, text in enumerate(texts):
-                ids = tokens.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special="all")
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(token_ids(vocabulary, text.decode("utf-8", "replace"), special=True), end_id).astype("<u4")
                 for number, (start, length) in enumerate(cut(len(ids), capacity)):
                     rows.append(row)
                     found.append((number, start, length, zlib.crc32(ids[start : start + length].tobytes())))

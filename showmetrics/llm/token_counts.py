@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showmetrics.llm.bpe import PATTERN, encoding
+from showmetrics.llm.bpe import PATTERN, encoding, pretoken_ids
 from showmetrics.llm.chunks import CHUNK, OVERLAP, chunked, long_texts, text_key
 from showmetrics.llm.words import blocks
 
@@ -34,8 +34,8 @@ class Transducer:
     """Counts tokens along the transitions of a compiled vocabulary."""
 
     def __init__(self, vocabulary: str):
-        self.tokens = encoding(vocabulary)
-        special = sorted(self.tokens.special_tokens_set, key=len, reverse=True)
+        self.vocabulary = vocabulary
+        special = sorted(encoding(vocabulary).special_tokens_set, key=len, reverse=True)
         self.mark = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.split = regex.compile(PATTERN)
         self.emits: dict[str, int] = dict.fromkeys(special, 1)
@@ -44,8 +44,8 @@ class Transducer:
         """Tokens emitted by the transition that reads ``read``."""
         found = self.emits.get(read)
         if found is None:
-            found = len(self.tokens.encode_ordinary(read))
-            if len(self.emits) < TRANSITIONS:
+            found = len(pretoken_ids(self.vocabulary, read))
+            if len(self.emits) < TRANSITIONS and len(read) <= OVERLAP:
                 self.emits[read] = found
         return found
 
@@ -58,14 +58,15 @@ class Transducer:
                 total += emits.get(read) or self.emitted(read)
         return total
 
-    def state_map(self, text: str, size: int, last: bool) -> tuple[np.ndarray, np.ndarray]:
+    def state_map(self, text: str, size: int, first: bool, last: bool) -> tuple[np.ndarray, np.ndarray]:
         """For each entry state (a position below ``OVERLAP``): exit state and tokens emitted.
 
-        The chunk is ``text[:size]``; what follows is read ahead only.
+        The chunk is ``text[:size]``; what follows is read ahead only.  A text's first
+        chunk is entered at its start alone.
         """
         marks = [m.span() for m in self.mark.finditer(text)] if self.mark else []
         after: dict[int, tuple[int, int]] = {}
-        for entry in range(min(OVERLAP, size)):
+        for entry in range(1 if first else min(OVERLAP, size)):
             path, at = [], entry
             while at < size and at not in after:
                 begin, end = next((m for m in marks if m[1] > at), (len(text), len(text)))
@@ -116,7 +117,8 @@ def count_tokens(
         for part, texts in blocks(batches):
             for row, text in enumerate(texts):
                 whole, last = text.decode("utf-8", "replace"), part.column("last")[row].as_py()
-                state, count = machine.state_map(whole, len(whole) if last else chunk, last)
+                first = part.column("start")[row].as_py() == 0
+                state, count = machine.state_map(whole, len(whole) if last else chunk, first, last)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key").slice(row, 1), part.column("start").slice(row, 1), pa.array([state]), pa.array([count])],
                     ["key", "start", "state", "count"],

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, distinct_fingerprints, distinct_passages, known_language
 from showmetrics.sources.shared import written
 
@@ -68,3 +70,15 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in STAGES:
         assert stage(spark, docs, "").count() == 0
+
+
+def test_other_columns_pass_unchanged(spark):
+    names = ["key", "kept", "doc", "at", "id", "digest", "count", "lang_pred", "keep_id", "hash"]
+    docs = spark.createDataFrame(_docs(), COLUMNS)
+    docs = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    for name, stage in STAGES[:-1]:
+        docs = written(stage(spark, docs, ""), "stage")
+        assert docs.columns == [*"doc_id text lang source n_chars".split(), *names]
+    rows = docs.collect()
+    assert len(rows) == 23 and all(row[name] == f"{name}{row['doc_id']}" for row in rows for name in names)
+    assert STAGES[-1][1](spark, docs, "").count() == 23

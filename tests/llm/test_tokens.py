@@ -2,10 +2,12 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from showmetrics.llm.bpe import encoding
+from showmetrics.llm.bpe import encoding, token_ids
 from showmetrics.llm.encoding import decode, encode
+from showmetrics.llm.packing import pack
 from showmetrics.llm.token_counts import count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -57,3 +59,16 @@ def test_texts_that_end_shortly_after_a_chunk(spark):
 def test_empty_table(docs):
     assert encode(docs.limit(0), RANKS).count() == 0
     assert count_tokens(docs.limit(0), JSON).count() == 0
+
+
+def test_very_long_runs_of_blanks(spark):
+    tokens = Tokenizer.from_file(JSON)
+    texts = [" " * 2_000_000 + "end", "start" + "\n" * 1_500_000, "a " + "\t " * 700_000 + "b <|endoftext|> c" + " " * 70_000 + "'s"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = [tokens.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [token_ids(JSON, text, special=True).tolist() for text in texts] == expected
+    assert {r["id"]: r["n_tokens"] for r in count_tokens(docs, JSON).collect()} == dict(enumerate(map(len, expected)))
+    found = decode(encode(docs, RANKS), RANKS).select("id", "ids", "bytes").collect()
+    assert {r["id"]: bytes(r["bytes"]).decode() for r in found} == dict(enumerate(texts))
+    packed = pack(docs, JSON).groupBy("id").agg(F.sum("length").alias("tokens")).collect()
+    assert {r["id"]: r["tokens"] - 1 for r in packed} == dict(enumerate(map(len, expected)))
