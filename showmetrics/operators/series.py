@@ -16,6 +16,7 @@ MIN_ROWS = 14
 MAX_MEDIAN_GAP_DAYS = 3.0
 MIN_RESAMPLE_DAYS = 4
 VALID_MODES = ("strict", "resample_daily")
+STATUS_COLUMNS = ("export_id", "podcast_id", "mode", "status", "usable_rows", "accepted")
 
 
 def clean_series(parsed: DataFrame) -> DataFrame:

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from showmetrics.operators import catalog as C
 from showmetrics.plans.context import Pipeline
+from showmetrics.plans.stored import forget_shows
 from showmetrics.sources import store
 
 CATALOG_COLUMNS = ("podcast_id", "title", "rss_url", "created")
 SHOW_TABLES = (
-    "series",
     "daily",
     "parsed_downloads",
     "reviewed_series",
     "episode_snapshots",
     "models",
+    "models_consistent",
+    "release_impact",
     "impact_reports",
     "forecasts",
     "reviewed_models",
@@ -77,6 +79,7 @@ PARTITIONED_BY_SHOW = ("parsed_downloads",)
 
 def purge_shows(p: Pipeline, ids: DataFrame) -> None:
     """Write new snapshots of every stored per-show table without ``ids``."""
+    forget_shows(p, ids)
     for table in SHOW_TABLES:
         location = store.table_location(p.spark, p.namespace, table)
         run = store.latest_run_id(p.spark, location)

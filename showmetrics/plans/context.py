@@ -16,6 +16,7 @@ from showmetrics.operators import episodes as E
 from showmetrics.operators import reviews as R
 from showmetrics.operators import series as S
 from showmetrics.operators import windows as Wn
+from showmetrics.plans.stored import input_files, stored_uploads
 from showmetrics.session import checkpoint_root, prepare
 from showmetrics.sources import exports as X
 from showmetrics.sources.feeds import classify_feeds, episodes_from_feeds
@@ -24,15 +25,7 @@ from showmetrics.tables import load
 
 
 def _fingerprint(spark: SparkSession, root: str) -> int:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = []
-    files = fs.listFiles(path, True)  # files in partition folders count as well
-    while files.hasNext():
-        st = files.next()
-        entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return hash(tuple(sorted(entries)))
+    return hash(tuple(input_files(spark, root)))
 
 
 class Pipeline:
@@ -116,9 +109,18 @@ class Pipeline:
         return S.series_cadence(self.clean)
 
     @cached_property
-    def status(self) -> DataFrame:
+    def validated(self) -> DataFrame:
         return S.validate_exports(self.exports, self.headers, self.cadence, S.span_days(self.clean))
 
+    @cached_property
+    def stored(self) -> tuple[DataFrame, DataFrame]:
+        """Outcomes and series as stored, with the lines of new uploads taken in."""
+        return stored_uploads(self)
+
+    @cached_property
+    def status(self) -> DataFrame:
+        return self.stored[0] if self.uploads is None else self.validated
+
     @cached_property
     def days(self) -> DataFrame:
         return S.collapse_to_day(S.clean_series(self.parsed))
@@ -134,9 +136,13 @@ class Pipeline:
     @cached_property
     def series(self) -> DataFrame:
         """The stored series of every show: its newest accepted export's rows."""
-        irregular = self.chosen.filter(F.col("status") == "resampled").select("export_id")
+        return self.stored[1] if self.uploads is None else self.materialize(self.series_of(self.chosen))
+
+    def series_of(self, chosen: DataFrame) -> DataFrame:
+        """The series that the chosen exports give their shows."""
+        irregular = chosen.filter(F.col("status") == "resampled").select("export_id")
         resampled = S.interpolate_daily(S.daily_means(self.clean.join(irregular, "export_id", "left_semi")))
-        return self.materialize(S.series_rows(self.chosen, self.clean, resampled))
+        return S.series_rows(chosen, self.clean, resampled)
 
     # --- episodes ------------------------------------------------------------
     @cached_property

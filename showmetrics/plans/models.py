@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from showmetrics.operators import impact as I
 from showmetrics.operators import windows as Wn
 from showmetrics.plans.context import Pipeline
+from showmetrics.plans.stored import SHOW_INPUTS, kept
 from showmetrics.sources import store
 
 
@@ -19,7 +20,7 @@ def _tuned(p: Pipeline) -> DataFrame:
 
 
 def _impact(p: Pipeline) -> DataFrame:
-    return p.memo("impact", lambda: p.materialize(I.release_impact(_rows(p), _tuned(p))))
+    return p.memo("impact", lambda: kept(p, "release_impact", SHOW_INPUTS, lambda: I.release_impact(_rows(p), _tuned(p))))
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:

@@ -50,7 +50,7 @@ def test_release_features(spark, sample):
 
 def test_missing_days_and_spike_features(spark, sample):
     flags = episodes.flag_missing_episodes(spark, sample).collect()
-    days = {(r["podcast_id"], r["row_pos"]): r["day"] for r in exports.series(spark, sample).collect()}
+    days = {(r["podcast_id"], r["row_pos"]): r["day"] for r in exports.replace_series(spark, sample).collect()}
     flagged = {(r["podcast_id"], days[(r["podcast_id"], r["row_pos"])]) for r in flags if r["potential_missing_episode"]}
     listed = episodes.list_missing_episodes(spark, sample).collect()
     assert sorted((r["podcast_id"], r["day"]) for r in listed) == sorted(flagged)

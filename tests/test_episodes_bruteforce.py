@@ -101,7 +101,7 @@ def test_resolved_episodes_and_flags_match(spark, data_dir, sample):
         return pd.read_parquet(os.path.join(folder, table + ".parquet"))
 
     fetches, snaps, ex = read("feed_fetches"), read("episode_snapshots"), read("exports")
-    series = exports.series(spark, folder).toPandas()
+    series = exports.replace_series(spark, folder).toPandas()
     stored = series.groupby("podcast_id")["export_id"].first().reset_index().merge(ex[["export_id", "uploaded_at"]])
     feeds = feed_rows(fetches)
     expected = []

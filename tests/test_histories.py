@@ -17,10 +17,10 @@ def sample(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-def changed_copy(spark, sample, **changes):
+def changed_copy(spark, sample, also=(), **changes):
     """A new folder with the sample's tables, some of them replaced."""
     folder = f"{store_root(spark)}/changed-{uuid.uuid4().hex}"
-    for name in TABLES:
+    for name in (*TABLES, *also):
         table = changes.get(name)
         table = spark.read.parquet(f"{sample}/{name}.parquet") if table is None else table
         table.write.parquet(f"{folder}/{name}.parquet")
@@ -33,7 +33,7 @@ def by_key(df, keys, value):
 
 def test_backtest_sees_only_the_history(spark, sample):
     rows = forecast.backtest_forecasts(spark, sample).collect()
-    series = exports.series(spark, sample).collect()
+    series = exports.replace_series(spark, sample).collect()
     days = {}
     for r in series:
         days.setdefault(r["podcast_id"], {}).setdefault(r["day"], []).append(r["downloads"])
@@ -54,7 +54,7 @@ def test_backtest_sees_only_the_history(spark, sample):
     marked = lines.join(keys.withColumn("late", F.lit(True)), ["export_id", "line_no"], "left")
     more = F.when(F.col("late"), F.regexp_replace("line", r"(^|[,;])(\"?)(\d+)(\"?)(?=$|[,;])", "$1$29$3$4")).otherwise(F.col("line"))
     other = changed_copy(spark, sample, export_lines=marked.withColumn("line", more).select(lines.columns))
-    assert exports.series(spark, other).agg(F.sum("downloads")).first() != exports.series(spark, sample).agg(F.sum("downloads")).first()
+    assert exports.replace_series(spark, other).agg(F.sum("downloads")).first() != exports.replace_series(spark, sample).agg(F.sum("downloads")).first()
     before = {(r["podcast_id"], r["step"]): r["prediction"] for r in rows}
     assert by_key(forecast.backtest_forecasts(spark, other), ("podcast_id", "step"), "prediction") == pytest.approx(before, rel=1e-9)
 
@@ -67,14 +67,14 @@ def test_accepted_dates_reach_the_models(spark, sample):
     found = {(r["podcast_id"], r["row_pos"]): r["prediction"] for r in rows if r["target"] == "downloads"}
     assert found == pytest.approx(scores, rel=1e-9)
 
-    sizes = {r["podcast_id"]: r["count"] for r in exports.series(spark, sample).groupBy("podcast_id").count().collect()}
+    sizes = {r["podcast_id"]: r["count"] for r in exports.replace_series(spark, sample).groupBy("podcast_id").count().collect()}
     assert {(r["podcast_id"], r["target"]) for r in rows} == {
         (show, target) for show, n in sizes.items() if n >= 17 for target in ("downloads", "rolling_mean")
     }
 
     # A made-up review that accepts one held-out day of one show.
     chosen = next(r for r in rows if r["target"] == "downloads")
-    day = exports.series(spark, sample).filter((F.col("podcast_id") == chosen["podcast_id"]) & (F.col("row_pos") == chosen["row_pos"])).first()["day"]
+    day = exports.replace_series(spark, sample).filter((F.col("podcast_id") == chosen["podcast_id"]) & (F.col("row_pos") == chosen["row_pos"])).first()["day"]
     review = requests.limit(1).withColumn("podcast_id", F.lit(chosen["podcast_id"])).withColumn(
         "body", F.lit(f'{{"updates": [{{"date": "{day}", "accepted": true}}]}}')
     )

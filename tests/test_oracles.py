@@ -92,7 +92,7 @@ def same(a, b):
             ["export_id", "podcast_id", "mode", "status", "usable_rows", "accepted"],
         ),
         (
-            exports.series,
+            exports.replace_series,
             SQ.REPLACE_SERIES_SQL,
             ["exports", "export_lines"],
             ["podcast_id", "export_id", "row_pos", "ts", "day", "downloads", "line_no"],
