@@ -73,6 +73,20 @@ def kept(p, table: str, inputs: tuple[str, ...], build: Callable[[], DataFrame])
     return _write(p, table, build(), store.new_run_id(), files)
 
 
+def extended(p, table: str, inputs: tuple[str, ...]) -> DataFrame | None:
+    """The stored ``table`` if none of the files it was built from has changed since; there may be new ones."""
+    run, built_from = _newest(p, table)
+    if run is None or not built_from or not built_from <= _files(p, inputs):
+        return None
+    return store.read_run(p.spark, store.table_location(p.spark, p.namespace, table), run)
+
+
+def write_extended(p, table: str, inputs: tuple[str, ...], known: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """Write a run with the rows ``known`` and ``fresh``."""
+    rows = fresh if known is None else known.unionByName(fresh)
+    return _write(p, table, rows, store.new_run_id(), _files(p, inputs))
+
+
 def stored_uploads(p) -> tuple[DataFrame, DataFrame]:
     """(validation outcome of every upload, every show's series), with new uploads taken in."""
     exports = p.exports.withColumnRenamed("mode", "requested_mode").select(*UPLOAD)
