@@ -154,3 +154,33 @@ def title_tfidf(episodes: DataFrame, stop_words: list[str] | None = None) -> Dat
     )
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("podcast_id", "title")))
     return raw.withColumn("weight", F.col("raw") / norm).select("podcast_id", "title", "term", "weight")
+
+
+BEFORE, AFTER = 7, 7  # days compared around a release
+
+
+def episode_performance(episodes: DataFrame, series: DataFrame) -> DataFrame:
+    """Each episode's mean downloads before and after its release, their lift, and its place in the show.
+
+    Days without series rows don't count.  Lifts closer than 1e-9 share a place.
+    """
+    days = series.select("podcast_id", "day", "downloads").unionByName(
+        episodes.select("podcast_id", "day", F.lit(None).cast("double").alias("downloads"))
+    )
+    around = Window.partitionBy("podcast_id").orderBy(F.unix_date("day"))
+    means = (
+        days.groupBy("podcast_id", "day")
+        .agg(F.avg("downloads").alias("value"))
+        .withColumn("before", F.avg("value").over(around.rangeBetween(-BEFORE, -1)))
+        .withColumn("after", F.avg("value").over(around.rangeBetween(0, AFTER)))
+        .drop("value")
+    )
+    better = F.expr(
+        "count(lift) over (partition by podcast_id order by lift range between 1e-9d following and unbounded following)"
+    )
+    return (
+        episodes.select("podcast_id", "day", "title")
+        .join(means, ["podcast_id", "day"])
+        .withColumn("lift", F.when(F.col("before") > 0, F.col("after") / F.col("before") - 1))
+        .withColumn("place", F.when(F.col("lift").isNotNull(), (better + 1).cast("int")))
+    )

@@ -146,6 +146,12 @@ def review_missing_episodes(spark: SparkSession, root: str) -> DataFrame:
     return R.still_flagged(store.read_run(p.spark, location, run))
 
 
+def episode_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Every show's episodes by how far downloads rose after their release."""
+    p = Pipeline.of(spark, root)
+    return E.episode_performance(p.episodes, p.series)
+
+
 # DuckDB SQL over episode_snapshots stating the cleaned snapshot (used as a test).
 SNAPSHOT_EPISODES_SQL = """
 WITH e AS (

@@ -12,6 +12,7 @@ from showmetrics.operators import episodes as E
 from showmetrics.plans.context import Pipeline
 from showmetrics.plans.clusters import cluster_spikes, cluster_titles
 from showmetrics.plans.models import summarize_impact
+from showmetrics.sources import exports as X
 from showmetrics.sources import store
 
 DAILY_COLUMNS = (
@@ -63,3 +64,26 @@ def latest_runs(spark: SparkSession, root: str) -> DataFrame:
     location = store.table_location(p.spark, p.namespace, RESULT_TABLE)
     stored = store.update_shows(p.spark, location, report.withColumn("run_at", F.lit(run_at).cast("timestamp")))
     return stored.select("podcast_id", "run_at", "days_of_impact", "mean_impact", "impacts")
+
+
+def ingest_csv_files(spark: SparkSession, root: str, exports: DataFrame, files: str) -> DataFrame:
+    """Ingest the ``exports`` whose CSV files lie below ``files``: one row per file with its outcome.
+
+    Stores each show's series, and a status row with the reason for every rejected file.
+    """
+    p = Pipeline(spark, root, exports)
+    p.lines = X.lines_from_files(p.spark, files)
+    p.status = p.materialize(p.validated)
+    store.write_status(p.spark, p.namespace, "csv_files", p.status.select("podcast_id", F.col("status").alias("code"), F.col("mode").alias("detail"), "export_id"))
+    store.write_run(p.series, store.table_location(p.spark, p.namespace, "csv_series"), store.new_run_id())
+    usable = p.clean.groupBy("export_id").agg(F.count(F.lit(1)).cast("int").alias("n_clean"), F.sum("downloads").alias("downloads"))
+    chosen = p.chosen.select("export_id", F.lit(True).alias("stored"))
+    return p.status.join(usable, "export_id", "left").join(chosen, "export_id", "left").select(
+        "export_id",
+        "podcast_id",
+        "status",
+        "usable_rows",
+        F.coalesce("n_clean", F.lit(0)).alias("n_clean"),
+        "downloads",
+        F.coalesce("stored", F.lit(False)).alias("stored"),
+    )

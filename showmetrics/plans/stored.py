@@ -31,22 +31,24 @@ UPLOAD = ("export_id", "podcast_id", "uploaded_at", "requested_mode")
 
 
 def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Path, size and modification time of every file below ``path``."""
+    """Path, size and modification time of every data file below ``path``."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
     found = []
     while files.hasNext():
         file = files.next()
-        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        if not file.getPath().getName().startswith(("_", ".")):  # markers and checksums change without the data
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
     return sorted(found)
 
 
-def _files(p, tables: tuple[str, ...]) -> set[tuple]:
+def files_of(p, tables: tuple[str, ...]) -> set[tuple]:
+    """The files of some input tables, with the version of this library's results."""
     found = {file for table in tables for file in input_files(p.spark, table_path(p.root, table))}
     return found | {(f"version {VERSION}", 0, 0)}
 
 
-def _write(p, table: str, rows: DataFrame, run: str, files: set[tuple]) -> DataFrame:
+def write_with_files(p, table: str, rows: DataFrame, run: str, files: set[tuple]) -> DataFrame:
     """Write a run after the record of the files it was built from."""
     record = p.spark.createDataFrame(sorted(files), FILES).coalesce(1)
     store.write_run(record, store.table_location(p.spark, p.namespace, f"{table}_files"), run)
@@ -55,7 +57,7 @@ def _write(p, table: str, rows: DataFrame, run: str, files: set[tuple]) -> DataF
     return store.read_run(p.spark, location, run)
 
 
-def _newest(p, table: str) -> tuple[str | None, set[tuple]]:
+def newest_run(p, table: str) -> tuple[str | None, set[tuple]]:
     """The newest run of a table and the files it was built from (none if it has no such record)."""
     run = store.latest_run_id(p.spark, store.table_location(p.spark, p.namespace, table))
     location = store.table_location(p.spark, p.namespace, f"{table}_files")
@@ -66,17 +68,17 @@ def _newest(p, table: str) -> tuple[str | None, set[tuple]]:
 
 def kept(p, table: str, inputs: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
     """The stored ``table`` if it was built from the present ``inputs``, else a new run of it."""
-    files = _files(p, inputs)
-    run, built_from = _newest(p, table)
+    files = files_of(p, inputs)
+    run, built_from = newest_run(p, table)
     if run is not None and built_from == files:
         return store.read_run(p.spark, store.table_location(p.spark, p.namespace, table), run)
-    return _write(p, table, build(), store.new_run_id(), files)
+    return write_with_files(p, table, build(), store.new_run_id(), files)
 
 
 def extended(p, table: str, inputs: tuple[str, ...]) -> DataFrame | None:
     """The stored ``table`` if none of the files it was built from has changed since; there may be new ones."""
-    run, built_from = _newest(p, table)
-    if run is None or not built_from or not built_from <= _files(p, inputs):
+    run, built_from = newest_run(p, table)
+    if run is None or not built_from or not built_from <= files_of(p, inputs):
         return None
     return store.read_run(p.spark, store.table_location(p.spark, p.namespace, table), run)
 
@@ -84,14 +86,14 @@ def extended(p, table: str, inputs: tuple[str, ...]) -> DataFrame | None:
 def write_extended(p, table: str, inputs: tuple[str, ...], known: DataFrame | None, fresh: DataFrame) -> DataFrame:
     """Write a run with the rows ``known`` and ``fresh``."""
     rows = fresh if known is None else known.unionByName(fresh)
-    return _write(p, table, rows, store.new_run_id(), _files(p, inputs))
+    return write_with_files(p, table, rows, store.new_run_id(), files_of(p, inputs))
 
 
 def stored_uploads(p) -> tuple[DataFrame, DataFrame]:
     """(validation outcome of every upload, every show's series), with new uploads taken in."""
     exports = p.exports.withColumnRenamed("mode", "requested_mode").select(*UPLOAD)
-    files = _files(p, ("export_lines",))
-    run, read = _newest(p, UPLOADS)
+    files = files_of(p, ("export_lines",))
+    run, read = newest_run(p, UPLOADS)
     location = {table: store.table_location(p.spark, p.namespace, table) for table in (SERIES, UPLOADS)}
     if run is None or not read or not read <= files:
         known, part = None, p
@@ -118,7 +120,7 @@ def stored_uploads(p) -> tuple[DataFrame, DataFrame]:
     new = store.new_run_id()
     store.write_run(rows, location[SERIES], new)
     # the record comes last, so it never names a series that isn't complete
-    record = _write(p, UPLOADS, status.join(exports.drop("podcast_id"), "export_id"), new, files)
+    record = write_with_files(p, UPLOADS, status.join(exports.drop("podcast_id"), "export_id"), new, files)
     return record.select(*S.STATUS_COLUMNS), store.read_run(p.spark, location[SERIES], new)
 
 
@@ -127,7 +129,7 @@ def forget_shows(p, ids: DataFrame) -> None:
 
     Uploads of these shows that still exist count as new ones from then on.
     """
-    run, files = _newest(p, UPLOADS)
+    run, files = newest_run(p, UPLOADS)
     if run is None or not files:
         return
     new = store.new_run_id()
@@ -136,4 +138,4 @@ def forget_shows(p, ids: DataFrame) -> None:
         for table in (SERIES, UPLOADS)
     }
     store.write_run(rows[SERIES], store.table_location(p.spark, p.namespace, SERIES), new)
-    _write(p, UPLOADS, rows[UPLOADS], new, files)
+    write_with_files(p, UPLOADS, rows[UPLOADS], new, files)

@@ -185,17 +185,14 @@ def lines_from_files(spark, paths: str | list[str]) -> DataFrame:
 
     Files are expected at ``.../<podcast_id>/<export_id>.csv``.  Each file is
     read whole (one row per file, bounded by the file size) and split into
-    numbered lines; a trailing line break does not make an extra line.
+    numbered lines at its line feeds, also inside quotes; the last line feed makes
+    no further line, and an empty file has no lines.
     """
-    df = spark.read.text(paths, wholetext=True).withColumn("path", F.col("_metadata.file_path"))
-    parts = F.regexp_extract("path", r"/([^/]+)/([0-9]+)\.csv$", 0)
-    text = F.regexp_replace("value", r"(\r?\n)$", "")
-    return (
-        df.filter(parts != "")
-        .select(
-            F.regexp_extract("path", r"/([^/]+)/[0-9]+\.csv$", 1).alias("podcast_id"),
-            F.regexp_extract("path", r"/([0-9]+)\.csv$", 1).cast("bigint").alias("export_id"),
-            F.posexplode(F.split(text, r"\r?\n", -1)).alias("line_no", "line"),
-        )
-        .withColumn("line_no", F.col("line_no").cast("int"))
+    name = r"/([^/]+)/([0-9]+)\.csv$"
+    path = F.col("_metadata.file_path")
+    files = spark.read.option("recursiveFileLookup", True).text(paths, wholetext=True)
+    return files.filter(path.rlike(name) & (F.col("value") != "")).select(
+        F.regexp_extract(path, name, 1).alias("podcast_id"),
+        F.regexp_extract(path, name, 2).cast("bigint").alias("export_id"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("line_no", "line"),
     )

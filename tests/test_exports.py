@@ -85,6 +85,6 @@ def test_lines_from_files_round_trip(spark, tmp_path):
     (folder / "9.csv").write_text('Date;Downloads\n2024-01-01;"1 234"\r\n2024-01-02;5\n', encoding="utf-8")
     lines = X.lines_from_files(spark, str(tmp_path / "*" / "*.csv"))
     got = sorted((r["podcast_id"], r["export_id"], r["line_no"], r["line"]) for r in lines.collect())
-    assert got == [("show-9", 9, 0, "Date;Downloads"), ("show-9", 9, 1, '2024-01-01;"1 234"'), ("show-9", 9, 2, "2024-01-02;5")]
+    assert got == [("show-9", 9, 0, "Date;Downloads"), ("show-9", 9, 1, '2024-01-01;"1 234"\r'), ("show-9", 9, 2, "2024-01-02;5")]
     parsed = X.parse_exports(exports_df(spark, [9]), lines).orderBy("line_no").collect()
     assert [r["downloads"] for r in parsed] == [1234.0, 5.0]

@@ -1,5 +1,6 @@
 """Jobs that judge or retrain models on part of the history, on copies of the sample tables with changed rows."""
 
+import math
 import os
 import uuid
 
@@ -53,11 +54,20 @@ def test_backtest_sees_only_the_history(spark, sample):
     keys = spark.createDataFrame([k for k in latest if k[1] is not None], "export_id bigint, line_no int")
     marked = lines.join(keys.withColumn("late", F.lit(True)), ["export_id", "line_no"], "left")
     more = F.when(F.col("late"), F.regexp_replace("line", r"(^|[,;])(\"?)(\d+)(\"?)(?=$|[,;])", "$1$29$3$4")).otherwise(F.col("line"))
-    other = changed_copy(spark, sample, export_lines=marked.withColumn("line", more).select(lines.columns))
+    other = changed_copy(spark, sample, ("plan_requests",), export_lines=marked.withColumn("line", more).select(lines.columns))
     assert exports.replace_series(spark, other).agg(F.sum("downloads")).first() != exports.replace_series(spark, sample).agg(F.sum("downloads")).first()
     before = {(r["podcast_id"], r["step"]): r["prediction"] for r in rows}
     assert by_key(forecast.backtest_forecasts(spark, other), ("podcast_id", "step"), "prediction") == pytest.approx(before, rel=1e-9)
 
+    # Ranges of past days don't see those lines either.
+    ranges = [forecast.forecast_ranges(spark, folder).collect() for folder in (sample, other)]
+    for column in ("lower", "upper"):
+        past = [{(r["podcast_id"], r["step"]): r[column] for r in part if r["part"] == "check"} for part in ranges]
+        assert past[0].keys() == before.keys() and past[0] == pytest.approx(past[1], rel=1e-9)
+    ahead = [r for r in ranges[0] if r["part"] == "next"]
+    assert ahead and all(r["actual"] is None for r in ahead)
+    assert all(math.isfinite(r["lower"]) and math.isfinite(r["upper"]) and r["lower"] <= r["prediction"] <= r["upper"] for r in ranges[0])
+
 
 def test_accepted_dates_reach_the_models(spark, sample):
     requests = spark.read.parquet(f"{sample}/review_requests.parquet")

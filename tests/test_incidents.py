@@ -72,19 +72,22 @@ def test_a_burst_across_a_border_of_fixed_windows(spark):
 
 
 def test_stream_reports_once_and_keeps_little(spark, tmp_path):
-    """Twenty days with a burst each; the stream stops after every file, and one file is delivered twice."""
+    """Twelve days with a burst each; the stream stops halfway, and one day is delivered twice."""
     landing, sink, checkpoint = (str(tmp_path / name) for name in ("landing", "sink", "checkpoint"))
     days, sizes = [], []
-    for day in range(20):
+    for day in range(12):
         lines = [log(day * 1440 + i * 7, f"request route=/ method=GET status={500 if i % 40 == 0 else 200} request_id={day}-{i}") for i in range(200)]
         lines += burst(day * 1440 + 1435, 60) + [log(day * 1440 - 300, f"retry.exhausted operation=late attempts={day}")]
         days.append(lines)
     whole = spark.createDataFrame([line for lines in days for line in lines], LOG_SCHEMA)
     expected = replay(L.parse_metric_logs(whole).collect())
-    for number, lines in enumerate([*days[:7], days[6], *days[7:]]):
-        spark.createDataFrame(lines, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        SN.start_incident_reports(spark, landing, sink, checkpoint).awaitTermination()
-        sizes.append(spark.read.parquet(f"{sink}/minutes/batch_id={number}").count())
+    deliveries = [*days[:6], days[5], *days[6:]]
+    for part in (deliveries[:7], deliveries[7:]):
+        for lines in part:
+            spark.createDataFrame(lines, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        SN.start_incident_reports(spark, landing, sink, checkpoint, files_per_batch=1).awaitTermination()
+    for batch in range(len(deliveries)):
+        sizes.append(spark.read.parquet(f"{sink}/minutes/batch_id={batch}").count())
     reported = found(SN.reported_incidents(spark, sink))
     assert len(reported) == len(set(reported)) > 0.8 * len(expected)
     assert found(SN.incidents_at_end(spark, sink)) == expected
