@@ -5,10 +5,9 @@ watermark late, counts a repeated delivery (same ts and message) once, and
 keeps its progress and state in a checkpoint folder, so a stopped job resumes
 where it left off.
 
-Each micro-batch writes the windows it updated (with the batch id as
-partition, so re-running a batch after a failure replaces its own output) and
-then emits, once, the alerts of windows that are closed: windows ending at or
-before the watermark of the previous batch, which Spark no longer updates.
+Each micro-batch takes the windows that the batch before it left open, updates them,
+emits, once, the alerts of those that no line can change any more, and leaves the
+others to the next batch.  So its work doesn't grow with the age of the stream.
 When the input ends, ``flush_alerts`` emits the alerts of windows still open.
 The alert table is everything emitted.
 """
@@ -21,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from showmetrics.operators import alerts as A
 from showmetrics.sources import logs as L
+from showmetrics.streaming.batches import last_batch, read_all, read_batch, write_batch
 
 WATERMARK_HOURS = 7
 WATERMARK = f"{WATERMARK_HOURS} hours"
@@ -30,21 +30,25 @@ LOG_SCHEMA = StructType(
 
 
 FILES_PER_BATCH = 1000
+MARK = "newest bigint"  # greatest event time read, in microseconds
 
 
 def log_stream(
     spark: SparkSession,
     landing: str,
+    kind: str,
     files_per_batch: int = FILES_PER_BATCH,
     clock: str = "ts",
     patience: str = WATERMARK,
 ) -> DataFrame:
-    """New log files under ``landing``, oldest first, with watermark and de-duplication.
+    """New metric lines of a kind, from the files under ``landing``, oldest first and each line once.
 
     Lines whose ``clock`` lies more than ``patience`` behind the newest are dropped.
+    Only lines of the kind are remembered to recognise repeated deliveries.
     """
     raw = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    return raw.withWatermark(clock, patience).dropDuplicatesWithinWatermark(["ts", "message"])
+    lines = raw.withWatermark(clock, patience).filter(F.col("message").startswith(L.PREFIX + kind))
+    return lines.dropDuplicatesWithinWatermark(["ts", "message"])
 
 
 class AlertRule:
@@ -55,6 +59,7 @@ class AlertRule:
         self.crosses = crosses
         self.columns = columns
         self.ddl = ddl
+        self.open_ddl = f"{ddl}, max_ts timestamp"
 
 
 ERROR_RATE_RULE = AlertRule(
@@ -71,49 +76,24 @@ RETRY_SPIKE_RULE = AlertRule(
 )
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
-def _latest(windows: DataFrame, keys: list[str]) -> DataFrame:
-    cols = [c for c in windows.columns if c not in keys and c != "batch_id"]
-    latest = windows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in cols])
-
-
 def _batch_writer(spark: SparkSession, sink: str, rule: AlertRule):
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_partition(batch, f"{sink}/windows", batch_id)
-        windows = spark.read.parquet(f"{sink}/windows").filter(F.col("batch_id") <= batch_id)
-        before = windows.filter(F.col("batch_id") < batch_id).agg(F.max("max_ts").alias("m")).first()["m"]
-        if before is None:
-            closed = windows.limit(0)
-        else:
-            edge = F.lit(before) - F.make_dt_interval(hours=F.lit(WATERMARK_HOURS))
-            closed = _latest(windows, rule.keys).filter((F.col("window_end") <= edge) & rule.crosses())
-        emitted = _emitted(spark, sink, rule, batch_id)
-        if emitted is not None:
-            closed = closed.join(emitted.select(*rule.keys), rule.keys, "left_anti")
-        _write_partition(closed.select(*rule.columns), f"{sink}/alerts", batch_id)
+        waiting = read_batch(spark, sink, "open", rule.open_ddl, batch_id - 1)
+        mark = read_batch(spark, sink, "mark", MARK, batch_id - 1).first()
+        changed = batch.select(*waiting.columns).persist()
+        seen = [*(mark or ()), changed.agg(F.max(F.unix_micros("max_ts"))).first()[0]]
+        newest = max((at for at in seen if at is not None), default=None)
+        windows = waiting.join(changed, rule.keys, "left_anti").unionByName(changed)
+        edge = F.timestamp_micros(F.lit(newest).cast("bigint")) - F.make_dt_interval(hours=F.lit(WATERMARK_HOURS))
+        closed = F.coalesce(F.col("window_end") <= edge, F.lit(False))
+        write_batch(windows.filter(closed & rule.crosses()).select(*rule.columns), sink, "alerts", batch_id)
+        write_batch(windows.filter(~closed), sink, "open", batch_id)
+        write_batch(spark.createDataFrame([(newest,)], MARK).coalesce(1), sink, "mark", batch_id)
+        changed.unpersist()
 
     return write
 
 
-def _emitted(spark: SparkSession, sink: str, rule: AlertRule, before_batch: int | None = None) -> DataFrame | None:
-    from showmetrics.sources.store import path_exists
-
-    if not path_exists(spark, f"{sink}/alerts"):
-        return None
-    alerts = spark.read.schema(rule.ddl + ", batch_id bigint").parquet(f"{sink}/alerts")
-    return alerts if before_batch is None else alerts.filter(F.col("batch_id") < before_batch)
-
-
 def _run(spark: SparkSession, aggregated: DataFrame, sink: str, checkpoint: str, rule: AlertRule, available_now: bool):
     writer = aggregated.writeStream.outputMode("update").foreachBatch(_batch_writer(spark, sink, rule)).option(
         "checkpointLocation", checkpoint
@@ -130,7 +110,7 @@ def start_error_rate_alerts(
     available_now: bool = True,
     files_per_batch: int = FILES_PER_BATCH,
 ):
-    metrics = L.parse_metric_lines(log_stream(spark, landing, files_per_batch))
+    metrics = L.parse_metric_lines(log_stream(spark, landing, "request", files_per_batch))
     return _run(spark, A.error_rate_windows(metrics, with_max_ts=True), sink, checkpoint, ERROR_RATE_RULE, available_now)
 
 
@@ -142,7 +122,7 @@ def start_retry_spike_alerts(
     available_now: bool = True,
     files_per_batch: int = FILES_PER_BATCH,
 ):
-    metrics = L.parse_metric_lines(log_stream(spark, landing, files_per_batch))
+    metrics = L.parse_metric_lines(log_stream(spark, landing, "retry.attempt_failed", files_per_batch))
     return _run(spark, A.retry_windows(metrics, with_max_ts=True), sink, checkpoint, RETRY_SPIKE_RULE, available_now)
 
 
@@ -152,35 +132,15 @@ def flush_alerts(spark: SparkSession, sink: str, rule: AlertRule) -> None:
     The flush folder is rewritten on every call, holding the open windows'
     alerts that no micro-batch has emitted.
     """
-    from showmetrics.sources.store import path_exists
-
-    if not path_exists(spark, f"{sink}/windows"):
-        return
-    latest = _latest(spark.read.parquet(f"{sink}/windows"), rule.keys).filter(rule.crosses())
-    emitted = _emitted(spark, sink, rule)
-    if emitted is not None:
-        latest = latest.join(emitted.select(*rule.keys), rule.keys, "left_anti")
-    latest.select(*rule.columns).write.mode("overwrite").parquet(f"{sink}/flush")
+    left = read_batch(spark, sink, "open", rule.open_ddl, last_batch(spark, sink, "mark", MARK))
+    left.filter(rule.crosses()).select(*rule.columns).write.mode("overwrite").parquet(f"{sink}/flush")
 
 
 def _alert_table(spark: SparkSession, sink: str, rule: AlertRule) -> DataFrame:
-    from showmetrics.sources.store import path_exists
-
-    parts = []
-    emitted = _emitted(spark, sink, rule)
-    if emitted is not None:
-        parts.append(emitted.select(*rule.columns))
-    if path_exists(spark, f"{sink}/flush"):
-        flushed = spark.read.schema(rule.ddl).parquet(f"{sink}/flush").select(*rule.columns)
-        if parts:
-            flushed = flushed.join(parts[0].select(*rule.keys), rule.keys, "left_anti")
-        parts.append(flushed)
-    if not parts:
-        return spark.createDataFrame([], rule.ddl)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    emitted = read_all(spark, sink, "alerts", rule.ddl)
+    # batches after a flush emit its windows once they close
+    flushed = read_all(spark, sink, "flush", rule.ddl).join(emitted.select(*rule.keys), rule.keys, "left_anti")
+    return emitted.unionByName(flushed)
 
 
 def start_retry_exhaustions(
@@ -195,7 +155,7 @@ def start_retry_exhaustions(
 
     Repeated deliveries are recognised by their arrival times, which follow each other closely.
     """
-    lines = log_stream(spark, landing, files_per_batch, clock="ingested_at", patience=WATERMARK)
+    lines = log_stream(spark, landing, "retry.exhausted", files_per_batch, clock="ingested_at", patience=WATERMARK)
     metrics = L.parse_metric_lines(lines).filter(F.col("kind") == "retry.exhausted")
     out = metrics.select("ts", "operation", "attempts", "message")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", sink).option(

@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showmetrics.operators import incidents as I
 from showmetrics.sources import logs as L
-from showmetrics.sources.store import path_exists
 from showmetrics.streaming.alerts import FILES_PER_BATCH, LOG_SCHEMA, WATERMARK, WATERMARK_HOURS
+from showmetrics.streaming.batches import last_batch, read_all, read_batch, write_batch
 
 MARK = "newest bigint, judged bigint"
 BEHIND = WATERMARK_HOURS * 60 + 1  # minutes
@@ -47,13 +47,9 @@ def judge(counts: DataFrame, runs: DataFrame, after: int, until: int) -> tuple[D
 
 def _left_by(spark: SparkSession, sink: str, batch_id: int) -> tuple[DataFrame, DataFrame, int, int]:
     """Counts, runs, newest minute and last judged minute that a micro-batch left."""
-    if batch_id < 0:
-        return spark.createDataFrame([], I.COUNTS), spark.createDataFrame([], I.RUNS), 0, 0
-    counts, runs, mark = (
-        spark.read.schema(schema).parquet(f"{sink}/{name}/batch_id={batch_id}")
-        for name, schema in (("minutes", I.COUNTS), ("runs", I.RUNS), ("mark", MARK))
-    )
-    return counts, runs, *mark.first()
+    tables = (("minutes", I.COUNTS), ("runs", I.RUNS), ("mark", MARK))
+    counts, runs, mark = (read_batch(spark, sink, name, schema, batch_id) for name, schema in tables)
+    return counts, runs, *(mark.first() or (0, 0))
 
 
 def _batch_writer(sink: str):
@@ -65,12 +61,10 @@ def _batch_writer(sink: str):
         until = max(judged, newest - BEHIND)
         counts = waiting.join(changed, [*I.KEYS, "minute"], "left_anti").unionByName(changed)
         ended, going_on = judge(counts, runs, judged, until)
-        ended.write.mode("overwrite").parquet(f"{sink}/incidents/batch_id={batch_id}")
-        going_on.write.mode("overwrite").parquet(f"{sink}/runs/batch_id={batch_id}")
-        recent = counts.filter(F.col("minute") > until + 1 - I.LONGEST)
-        recent.write.mode("overwrite").parquet(f"{sink}/minutes/batch_id={batch_id}")
-        mark = spark.createDataFrame([(newest, until)], MARK)
-        mark.coalesce(1).write.mode("overwrite").parquet(f"{sink}/mark/batch_id={batch_id}")
+        write_batch(ended, sink, "incidents", batch_id)
+        write_batch(going_on, sink, "runs", batch_id)
+        write_batch(counts.filter(F.col("minute") > until + 1 - I.LONGEST), sink, "minutes", batch_id)
+        write_batch(spark.createDataFrame([(newest, until)], MARK).coalesce(1), sink, "mark", batch_id)
         changed.unpersist()
 
     return write
@@ -92,16 +86,11 @@ def start_incident_reports(
 
 def reported_incidents(spark: SparkSession, sink: str) -> DataFrame:
     """Every incident reported so far."""
-    if not path_exists(spark, f"{sink}/incidents"):
-        return spark.createDataFrame([], I.INCIDENTS)
-    return spark.read.schema(I.INCIDENTS).parquet(f"{sink}/incidents").drop("batch_id")
+    return read_all(spark, sink, "incidents", I.INCIDENTS)
 
 
 def incidents_at_end(spark: SparkSession, sink: str) -> DataFrame:
     """All incidents once the input has ended, those of the last hours included."""
-    if not path_exists(spark, f"{sink}/mark"):
-        return spark.createDataFrame([], I.INCIDENTS)
-    last = spark.read.schema(f"{MARK}, batch_id bigint").parquet(f"{sink}/mark").agg(F.max("batch_id")).first()[0]
-    counts, runs, newest, judged = _left_by(spark, sink, last)
+    counts, runs, newest, judged = _left_by(spark, sink, last_batch(spark, sink, "mark", MARK))
     rest, _ = judge(counts, runs, judged, newest + I.LONGEST + 1)
     return reported_incidents(spark, sink).unionByName(rest)
