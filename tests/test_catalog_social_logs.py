@@ -65,8 +65,9 @@ def test_social_flattening(spark):
              '{"name": "a", "values": [{"value": 1}]}, {"name": "b", "values": [{"value": {"x": 1, "y": 2.5}}]},'
              '{"name": "a", "values": [{"value": 3}]}, {"name": "c", "values": []}]}}, {"id": "r2", "views": 1, "updated_time": "u"}]}'),
             (2, "acc", "tiktok_videos", dt.datetime(2026, 1, 1),
-             '{"data": {"videos": [{"id": 7, "create_time": 100, "title": "v", "view_count": 1200, "like_count": 90, "comment_count": 11}, '
-             '{"id": 8, "create_time": 101, "title": "w", "view_count": 1, "like_count": 1, "comment_count": 1, "share_count": 1}]}}'),
+             '{"data": {"videos": [{"id": 501, "create_time": 1767000000, "title": "Questions from listeners", "view_count": 4310, '
+             '"like_count": 257, "comment_count": 38}, {"id": 502, "create_time": 1767086400, "title": "Bonus", "video_description": "short", '
+             '"view_count": 62, "like_count": 0, "comment_count": 3, "share_count": 4}]}}'),
             (3, "acc", "tiktok_user", dt.datetime(2026, 1, 1), '{"data": {"user": {"open_id": "u1", "display_name": ""}}}'),
             (4, "acc", "tiktok_user", dt.datetime(2026, 1, 1), '{"data": {"user": {"display_name": "no id"}}}'),
             (5, "acc", "facebook_pages", dt.datetime(2026, 1, 1), '{"data": [{"id": "p1", "name": "Page"}]}'),
@@ -76,8 +77,10 @@ def test_social_flattening(spark):
     reels = {r["pos"]: r for r in social.flatten_reels(payloads).collect()}
     assert reels[0]["insights"] == {"a": "3", "b": '{"x":1,"y":2.5}', "c": "{}"}
     assert reels[1]["insights"] == {} and reels[1]["description"] == ""
-    videos = social.flatten_videos(payloads, max_count=1).collect()
-    assert len(videos) == 1 and videos[0]["id"] == "7" and videos[0]["share_count"] is None and videos[0]["description"] == ""
+    videos = {r["id"]: r for r in social.flatten_videos(payloads).collect()}
+    assert videos["501"]["share_count"] is None and videos["501"]["description"] == ""
+    assert videos["502"]["share_count"] == 4 and videos["502"]["description"] == "short"
+    assert [r["id"] for r in social.flatten_videos(payloads, max_count=1).collect()] == ["501"]
     accounts = sorted((r["platform"], r["id"], r["name"]) for r in social.flatten_accounts(payloads).collect())
     assert accounts == [("facebook", "p1", "Page"), ("tiktok", "u1", "TikTok Account")]
 
