@@ -8,18 +8,22 @@ outlier removal, a chronological split, the final fit and the hold-out score.
 Selection, scaling, tuning and outlier removal all see the test rows, so the
 hold-out R2 is optimistic; the model is not refitted on the newest rows.
 
-Every fit and score works from per-show (and per-fold) Gram statistics, so
-only small fixed-size rows reach NumPy.
+Each show is selected, scaled and tuned in one grouped task that reads its rows
+once and keeps only sums per fold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from showmetrics.operators import gram, ridge
+from showmetrics.operators import folds
 from showmetrics.operators import windows as Wn
 
 CANDIDATES = [
@@ -116,161 +120,103 @@ def with_folds(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_folds", k.cast("int")).withColumn("fold", F.coalesce(fold, F.lit(0)).cast("int"))
 
 
-# --- the per-show kernel ------------------------------------------------------
-
-
-def _fold_fit(tot, fold, idx, alpha):
-    n, sx, sy, sxx, sxy = tot
-    fn, fsx, fsy, fsxx, fsxy = fold
-    sub = np.ix_(idx, idx)
-    return ridge.solve(n - fn, (sx - fsx)[idx], sy - fsy, (sxx - fsxx)[sub], (sxy - fsxy)[idx], alpha)
-
-
-def _score(w, b, idx, fold_stats, fold_rows, scoring):
-    fn, fsx, fsy, fsxx, fsxy, fsyy = fold_stats
-    if scoring == "neg_mae" and fold_rows is not None:
-        X, y = fold_rows
-        return -float(np.mean(np.abs(y - (b + X[:, idx] @ w))))
-    sub = np.ix_(idx, idx)
-    return ridge.r2_from_stats(w, b, fn, fsx[idx], fsy, fsxx[sub], fsxy[idx], fsyy)
-
-
-def train_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One show: per-fold statistics in, selection, scaling, penalty and full-data fit out."""
-    pdf = pdf.sort_values("fold")
-    d = D
-    folds = []
-    for r in pdf.itertuples(index=False):
-        folds.append(
-            (float(r.n), np.asarray(r.sx, float), float(r.sy), np.asarray(r.sxx, float).reshape(d, d), np.asarray(r.sxy, float), float(r.syy))
-        )
-    tot = tuple(sum(f[i] for f in folds) for i in range(6))
-    n = tot[0]
-    active = [i for i, a in enumerate(pdf["active"].iloc[0]) if a]
-    scoring = "neg_mae" if n < 4 else "r2"
-    small = pdf["small_rows"].iloc[0]
-    fold_rows = {}
-    if small is not None and len(small):
-        X = np.stack([np.asarray(s["x"], float) for s in small])
-        y = np.asarray([s["y"] for s in small], float)
-        f = np.asarray([s["fold"] for s in small], int)
-        fold_rows = {k: (X[f == k], y[f == k]) for k in range(len(folds))}
-
-    # Collinearity: drop j if |corr| with any earlier active feature exceeds the limit.
-    cov = tot[3] / n - np.outer(tot[1] / n, tot[1] / n)
-    keep = []
-    for pos, j in enumerate(active):
-        drop = False
-        for i in active[:pos]:
-            denom = cov[i, i] * cov[j, j]
-            if denom > 0 and abs(cov[i, j]) / np.sqrt(denom) > COLLINEAR_LIMIT:
-                drop = True
-                break
-        if not drop:
-            keep.append(j)
-
-    # Cross-validated recursive elimination with ridge (penalty 1) on unscaled features.
-    def eliminate(stats_fit, target_count, record=None):
-        current = list(keep)
-        order = []
-        while True:
-            w, b = stats_fit(current)
-            if record is not None:
-                record(len(current), w, b, current)
-            if len(current) <= target_count:
-                return current, order
-            drop = int(np.argmin(np.abs(w)))
-            order.append(current.pop(drop))
-
-    sums: dict[int, list[float]] = {}
-    for k in range(len(folds)):
-        fstats = (folds[k][0], folds[k][1], folds[k][2], folds[k][3], folds[k][4])
-
-        def fit(idx, fstats=fstats):
-            return _fold_fit(tot[:5], fstats, idx, SELECTION_ALPHA)
-
-        def rec(count, w, b, idx, k=k):
-            sums.setdefault(count, []).append(_score(w, b, idx, folds[k], fold_rows.get(k), scoring))
-
-        eliminate(fit, 1, rec)
-    means = {c: float(np.mean(v)) for c, v in sums.items()}
-    best_count = min(means, key=lambda c: (-means[c], c))
-
-    def fit_all(idx):
-        sub = np.ix_(idx, idx)
-        return ridge.solve(n, tot[1][idx], tot[2], tot[3][sub], tot[4][idx], SELECTION_ALPHA)
-
-    selected, order = eliminate(fit_all, best_count)
-    ranking = {j: 1 for j in selected}
-    for rank, j in enumerate(reversed(order), start=2):
-        ranking[j] = rank
-    for j in active:
-        ranking.setdefault(j, 0)
-
-    # Scale selected features (population deviation; constant gives 1) and tune the penalty.
-    var = np.diag(tot[3]) / n - (tot[1] / n) ** 2
-    scale = np.where(var > 0, np.sqrt(np.maximum(var, 0)), 1.0)
-    idx = list(selected)
-    s = scale[idx]
-
-    def scaled(stats):
-        fn, fsx, fsy, fsxx, fsxy, fsyy = stats
-        sub = np.ix_(idx, idx)
-        return fn, fsx[idx] / s, fsy, fsxx[sub] / np.outer(s, s), fsxy[idx] / s, fsyy
-
-    sfolds = [scaled(f) for f in folds]
-    stot = scaled(tot)
-    best_alpha, best_score = None, None
-    for a in ridge.ALPHA_GRID:
-        fs = []
-        for k in range(len(sfolds)):
-            f = sfolds[k]
-            w, b = ridge.solve(stot[0] - f[0], stot[1] - f[1], stot[2] - f[2], stot[3] - f[3], stot[4] - f[4], a)
-            if scoring == "neg_mae" and fold_rows.get(k) is not None:
-                X, y = fold_rows[k]
-                fs.append(-float(np.mean(np.abs(y - (b + (X[:, idx] / s) @ w)))))
-            else:
-                fs.append(ridge.r2_from_stats(w, b, *f))
-        m = float(np.mean(fs))
-        if best_score is None or m > best_score:
-            best_alpha, best_score = a, m
-    w_all, b_all = ridge.solve(*stot[:5], best_alpha)
-    full_w = np.zeros(d)
-    full_w[idx] = w_all
-    full_scale = np.ones(d)
-    full_scale[idx] = s
-    mask = np.zeros(d, bool)
-    mask[idx] = True
-    return pd.DataFrame(
-        {
-            "podcast_id": [pdf["podcast_id"].iloc[0]],
-            "selected": [mask.tolist()],
-            "ranking": [[int(ranking.get(j, 0)) for j in range(d)]],
-            "scale": [full_scale.tolist()],
-            "best_alpha": [float(best_alpha)],
-            "cv_score": [float(best_score)],
-            "w_all": [full_w.tolist()],
-            "b_all": [float(b_all)],
-            "n_folds": [len(folds)],
-        }
+def uncorrelated(total: folds.Sums) -> np.ndarray:
+    """Which features correlate with no earlier one beyond the limit."""
+    _, _, xx, _ = total.centred()
+    size = np.sqrt(np.maximum(np.diag(xx), 0))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        close = np.abs(xx) / np.outer(size, size) > COLLINEAR_LIMIT
+    return ~np.triu(close & (np.outer(size, size) > 0), 1).any(0)
+
+
+def select(sums: folds.Sums, rows: folds.Rows | None) -> np.ndarray:
+    """Ranks of features by cross-validated elimination: 1 for the chosen ones, then 2 for the last to go.
+
+    The number of features is the one with the best mean score over the folds (the
+    smallest of equals); which ones they are is decided on all rows.
+    """
+    k, m = sums.sx.shape
+    fits = folds.Sums(*(np.concatenate([some, [every]]) for some, every in zip(sums.others(), sums.total())))
+    mean, steps = np.zeros(m), np.zeros(m, int)
+    for step, (w, b, inside) in enumerate(folds.eliminate(fits, SELECTION_ALPHA)):
+        mean[m - 1 - step] = folds.scores(w[:k], b[:k], sums, rows).mean()
+        steps += inside[k]
+    return np.maximum(1, m + 1 - steps - int(mean.argmax()))
+
+
+def tune_show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One show: its rows with folds in; selection, scales, penalty and the fit on all rows out."""
+    first = next(batches)
+    active = np.array(first.column("active")[0].as_py())
+    sums, rows = folds.read(chain([first], batches))
+    total = sums.total()
+
+    kept = np.flatnonzero(active & uncorrelated(total))
+    one = np.ones(D)
+    ranking = np.zeros(D, int)
+    ranking[kept] = select(sums.part(kept, one), rows and rows._replace(x=rows.x[:, kept]))
+
+    chosen = np.flatnonzero(ranking == 1)
+    spread = np.sqrt(np.maximum(np.diag(total.centred()[2]) / total.n, 0))
+    scale = one.copy()
+    scale[chosen] = np.where(spread > 0, spread, 1)[chosen]
+    alpha, score = folds.best_penalty(
+        sums.part(chosen, scale), rows and rows._replace(x=rows.x[:, chosen] / scale[chosen])
+    )
+    weights = np.zeros(D)
+    weights[chosen], intercept = folds.solve(total.part(chosen, scale), alpha)
+    yield pa.RecordBatch.from_pylist(
+        [
+            {
+                "podcast_id": first.column("podcast_id")[0].as_py(),
+                "selected": (ranking == 1).tolist(),
+                "ranking": ranking.tolist(),
+                "scale": scale.tolist(),
+                "best_alpha": alpha,
+                "cv_score": score,
+                "w_all": weights.tolist(),
+                "b_all": float(intercept),
+                "n_folds": len(sums.n),
+            }
+        ],
+        TUNED,
     )
 
 
-KERNEL_SCHEMA = (
-    "podcast_id string, selected array<boolean>, ranking array<int>, scale array<double>, best_alpha double, "
-    "cv_score double, w_all array<double>, b_all double, n_folds int"
+TUNED = pa.schema(
+    {
+        "podcast_id": pa.string(),
+        "selected": pa.list_(pa.bool_()),
+        "ranking": pa.list_(pa.int32()),
+        "scale": pa.list_(pa.float64()),
+        "best_alpha": pa.float64(),
+        "cv_score": pa.float64(),
+        "w_all": pa.list_(pa.float64()),
+        "b_all": pa.float64(),
+        "n_folds": pa.int32(),
+    }
 )
 
 
 def select_and_tune(rows: DataFrame) -> DataFrame:
-    """Run the per-show kernel on fold statistics (rows are centred design rows with folds)."""
-    stats = gram.grouped_gram(rows, ["podcast_id", "fold"], D)
-    info = rows.groupBy("podcast_id").agg(F.first("active").alias("active"), F.first("n").alias("n_rows"))
-    small = rows.filter(F.col("n") < 10).groupBy("podcast_id").agg(
-        F.collect_list(F.struct("x", "y", "fold")).alias("small_rows")
+    """Select features and tune the penalty of every show (rows are centred design rows with folds)."""
+    return rows.select("podcast_id", "x", "y", "fold", "active").groupBy("podcast_id").applyInArrow(tune_show, from_arrow_schema(TUNED))
+
+
+def fit_show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One show: the ridge fit on its rows with the tuned penalty."""
+    first = next(batches)
+    sums, _ = folds.read(chain([first], batches))
+    w, b = folds.solve(sums.total(), first.column("best_alpha")[0].as_py())
+    yield pa.RecordBatch.from_pydict(
+        {
+            "podcast_id": first.column("podcast_id").slice(0, 1),
+            "best_alpha": first.column("best_alpha").slice(0, 1),
+            "w": pa.array([w.tolist()]),
+            "b": pa.array([float(b)]),
+            "n_fit": pa.array([int(sums.n.sum())]),
+        }
     )
-    joined = stats.join(info, "podcast_id").join(small, "podcast_id", "left")
-    return joined.groupBy("podcast_id").applyInPandas(train_kernel, KERNEL_SCHEMA)
 
 
 def _scaled_x(col: str = "x") -> F.Column:
@@ -298,9 +244,10 @@ def fit_and_score(rows: DataFrame, tuned: DataFrame) -> tuple[DataFrame, DataFra
     )
     n_test = F.least(F.greatest(F.lit(2), F.round(F.col("_m") * 0.2)), F.col("_m") - 1)
     kept = kept.withColumn("part", F.when(F.col("_i") > F.col("_m") - n_test, F.lit("test")).otherwise(F.lit("train")))
-    train = kept.filter(F.col("part") == "train").select("podcast_id", F.col("xs").alias("x"), "y")
-    stats = gram.grouped_gram(train, ["podcast_id"], D).join(t.select("podcast_id", "best_alpha"), "podcast_id")
-    models = ridge.fit_models(stats, "best_alpha", 0.0, D)
+    train = kept.filter(F.col("part") == "train").select("podcast_id", F.col("xs").alias("x"), "y", "fold", "best_alpha")
+    models = train.groupBy("podcast_id").applyInArrow(
+        fit_show, "podcast_id string, best_alpha double, w array<double>, b double, n_fit long"
+    )
     test = kept.filter(F.col("part") == "test").join(models.select("podcast_id", "w", "b"), "podcast_id")
     pdot = F.aggregate(F.zip_with("xs", "w", lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v)
     test = test.withColumn("pred_c", F.col("b") + pdot)
