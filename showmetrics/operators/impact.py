@@ -94,9 +94,8 @@ def _explode_weights(models: DataFrame, extra: list[str]) -> DataFrame:
 def fit_ridge(rows: DataFrame, alpha: float = 1.0) -> DataFrame:
     """Ridge on all rows of each show with at least 2 rows and a varying column."""
     ok = eligible(rows, 2)
-    stats = ridge.sufficient_stats(ok, ["podcast_id"], D)
     shows = ok.groupBy("podcast_id").agg(F.first("varying").alias("varying"), F.first("mean_y").alias("mean_y"))
-    models = ridge.fit_models(stats.join(shows, "podcast_id"), None, alpha, D)
+    models = ridge.fit_models(ok, alpha).join(shows, "podcast_id")
     out = _explode_weights(models.withColumn("intercept", F.col("b") + F.col("mean_y")), ["intercept", "n_fit"])
     return out.select(
         "podcast_id",
@@ -108,10 +107,11 @@ def fit_ridge(rows: DataFrame, alpha: float = 1.0) -> DataFrame:
 
 
 def tune_alpha(rows: DataFrame) -> DataFrame:
-    """Best of the 20 log-spaced penalties by mean fold score, per show with at least 3 rows."""
-    ok = eligible(rows, 3)
-    folded = Wn.cv_folds(ok)
-    return ridge.tune_alpha(folded.select("podcast_id", "fold", "n_folds", "scoring", "x", "y"), D)
+    """Best of the 20 log-spaced penalties by mean fold score, per show with at least 3 rows.
+
+    Also the weights ``w`` and intercept ``b`` of the fit on all rows with that penalty.
+    """
+    return ridge.tune_alpha(Wn.cv_folds(eligible(rows, 3)))
 
 
 def release_impact(rows: DataFrame, tuned: DataFrame) -> DataFrame:
@@ -121,10 +121,7 @@ def release_impact(rows: DataFrame, tuned: DataFrame) -> DataFrame:
     3 sample deviations (unless the deviation is 0 or null, or fewer than 3 rows
     would stay), train on the first 80% of what remains and score the rest.
     """
-    ok = eligible(rows, 3).join(tuned.select("podcast_id", "best_alpha"), "podcast_id")
-    stats_all = ridge.sufficient_stats(ok, ["podcast_id", "best_alpha"], D)
-    full = ridge.fit_models(stats_all, "best_alpha", 0.0, D)
-    scored = ridge.predict(ok, full, ["podcast_id"]).withColumn("r", F.col("y") - F.col("pred"))
+    scored = ridge.predict(eligible(rows, 3), tuned).withColumn("r", F.col("y") - F.col("pred"))
     show = Window.partitionBy("podcast_id")
     r_mean = F.avg("r").over(show)
     r_std = F.stddev_samp("r").over(show)
@@ -140,10 +137,10 @@ def release_impact(rows: DataFrame, tuned: DataFrame) -> DataFrame:
     order = show.orderBy("row_pos")
     kept = kept.withColumn("_i", F.row_number().over(order)).withColumn("_m", F.count(F.lit(1)).over(show))
     kept = kept.withColumn("_train", F.col("_i") <= F.floor(F.col("_m") * 0.8))
-    train_stats = ridge.sufficient_stats(kept.filter("_train"), ["podcast_id", "best_alpha"], D)
-    shows = ok.groupBy("podcast_id").agg(F.first("varying").alias("varying"))
-    model = ridge.fit_models(train_stats.join(shows, "podcast_id"), "best_alpha", 0.0, D)
-    test = ridge.predict(kept.filter(~F.col("_train")), model.select("podcast_id", "w", "b"), ["podcast_id"])
+    alphas = tuned.select("podcast_id", "best_alpha")
+    shows = kept.groupBy("podcast_id").agg(F.first("varying").alias("varying"))
+    model = ridge.fit_models(kept.filter("_train").join(alphas, "podcast_id"), "best_alpha").join(shows, "podcast_id")
+    test = ridge.predict(kept.filter(~F.col("_train")), model)
     r2 = test.withColumn("_tm", F.avg("y").over(show)).groupBy("podcast_id").agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sum((F.col("y") - F.col("pred")) ** 2).alias("sse"),
@@ -158,7 +155,7 @@ def release_impact(rows: DataFrame, tuned: DataFrame) -> DataFrame:
             ),
         ).alias("r2"),
     )
-    weights = _explode_weights(model, ["best_alpha"])
+    weights = _explode_weights(model.join(alphas, "podcast_id"), ["best_alpha"])
     return weights.join(r2, "podcast_id", "left").select(
         "podcast_id",
         F.col("lag").alias("day_offset"),

@@ -1,174 +1,191 @@
-"""Per-show ridge regression from sufficient statistics.
+"""Ridge fits of one show from sums over its rows, read once and batch by batch.
 
-Spark aggregates, per show (and fold), the counts and sums that ridge needs:
-n, sum(x), sum(y), sum(x x'), sum(x y), sum(y y).  Only these small rows reach
-NumPy, which solves one d-by-d system per show, fold and penalty.  A show's
-rows never need to sit in one task, so a very long series costs no more than
-a partial aggregation.
-
-Features are held as a fixed-length ``array<double>`` ``x``; a column that is
-constant for a show is all zeros after standardisation, and with a positive
-penalty its weight is exactly 0, which equals dropping it.
+A grouped task reads a show's rows as a stream of Arrow batches and keeps only
+what ridge needs of each fold: counts and sums of x, y, x x', x y and y y.  So
+the rows are never shuffled for the fits nor held together, and every model of
+the cross-validation comes from small stacks of matrices.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ALPHA_GRID = tuple(10 ** (-3 + 6 * j / 19) for j in range(20))
+FEW_ROWS = 4  # shows with fewer rows are scored by their mean absolute error
+
+
+class Sums(NamedTuple):
+    """Sums over rows.  Leading axes, if any, number the folds."""
+
+    n: np.ndarray
+    sx: np.ndarray
+    sy: np.ndarray
+    sxx: np.ndarray
+    sxy: np.ndarray
+    syy: np.ndarray
+
+    def total(self) -> Sums:
+        return Sums(*(v.sum(0) for v in self))
+
+    def others(self) -> Sums:
+        """For every fold, the sums over all other folds."""
+        return Sums(*(v.sum(0) - v for v in self))
+
+    def part(self, chosen: np.ndarray, scale: np.ndarray) -> Sums:
+        """The sums for some of the features, each divided by its scale."""
+        s = scale[chosen]
+        xx = self.sxx[..., chosen, :][..., chosen] / np.outer(s, s)
+        return Sums(self.n, self.sx[..., chosen] / s, self.sy, xx, self.sxy[..., chosen] / s, self.syy)
+
+    def centred(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Means of x and y, and the sums of x x' and x y about them."""
+        n = np.asarray(self.n, float)[..., None]
+        mx, my = self.sx / n, self.sy / self.n
+        xx = self.sxx - n[..., None] * mx[..., :, None] * mx[..., None, :]
+        return mx, my, xx, self.sxy - n * mx * np.asarray(my)[..., None]
+
+
+class Rows(NamedTuple):
+    """The rows themselves, kept of shows with few of them."""
+
+    x: np.ndarray
+    y: np.ndarray
+    fold: np.ndarray
+
+
+def read(batches: Iterable[pa.RecordBatch]) -> tuple[Sums, Rows | None]:
+    """Sums per fold of a show's rows (``x``, ``y``, ``fold`` if any), and the rows if they are few."""
+    found: dict[int, list] = {}
+    few: list[Rows] = []
+    seen = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        y = batch.column("y").to_numpy(zero_copy_only=False).astype(float)
+        x = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(y), -1)
+        folded = "fold" in batch.schema.names
+        fold = batch.column("fold").to_numpy(zero_copy_only=False) if folded else np.zeros(len(y), int)
+        for k in np.unique(fold):
+            a, b = x[fold == k], y[fold == k]
+            sums = (float(len(b)), a.sum(0), b.sum(), a.T @ a, a.T @ b, b @ b)
+            found[k] = [u + v for u, v in zip(found[k], sums)] if k in found else list(sums)
+        seen += len(y)
+        few = [*few, Rows(x, y, fold)] if seen < FEW_ROWS else []
+    sums = Sums(*(np.stack(v) for v in zip(*(found[k] for k in sorted(found)))))
+    return sums, Rows(*map(np.concatenate, zip(*few))) if few else None
+
+
+def solve(sums: Sums, alpha: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ridge weights and unpenalised intercepts of every stacked system."""
+    mx, my, xx, xy = sums.centred()
+    penalty = np.asarray(alpha)[..., None, None] * np.eye(xx.shape[-1])
+    w = np.linalg.solve(xx + penalty, np.broadcast_to(xy, (xx + penalty).shape[:-1])[..., None])[..., 0]
+    return w, my - (mx * w).sum(-1)
+
+
+def scores(w: np.ndarray, b: np.ndarray, folds: Sums, rows: Rows | None) -> np.ndarray:
+    """Every fold's score under its own model: R2, or the negative mean absolute error of few rows."""
+    if rows is not None:
+        of = [rows.fold == k for k in np.unique(rows.fold)]
+        return -np.stack(
+            [np.abs(rows.y[at] - b[..., k, None] - w[..., k, :] @ rows.x[at].T).mean(-1) for k, at in enumerate(of)], axis=-1
+        )
+    wx = (w * folds.sx).sum(-1)
+    squares = folds.n * b * b + 2 * b * wx + np.einsum("...i,...ij,...j->...", w, folds.sxx, w)
+    error = np.maximum(folds.syy - 2 * (b * folds.sy + (w * folds.sxy).sum(-1)) + squares, 0)
+    spread = np.maximum(folds.syy - folds.sy**2 / folds.n, 0)
+    least = 1e-12 * np.maximum(folds.syy, 1)
+    return np.where(spread > least, 1 - error / np.where(spread > least, spread, 1), error <= least)
 
 
-def stats_columns(d: int) -> list:
-    """Aggregate expressions for the sufficient statistics of ``x`` (length d) and ``y``."""
-    cols = [F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy")]
-    cols.append(F.array(*[F.sum(F.col("x")[i]) for i in range(d)]).alias("sx"))
-    cols.append(F.array(*[F.sum(F.col("x")[i] * F.col("y")) for i in range(d)]).alias("sxy"))
-    cols.append(
-        F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(d) for j in range(d)]).alias("sxx")
-    )
-    return cols
-
-
-def sufficient_stats(rows: DataFrame, keys: list[str], d: int) -> DataFrame:
-    return rows.groupBy(*keys).agg(*stats_columns(d))
-
-
-def solve(n: float, sx: np.ndarray, sy: float, sxx: np.ndarray, sxy: np.ndarray, alpha: float):
-    """Ridge with an unpenalised intercept: centre, solve (X'X + aI)w = X'y."""
-    d = sx.shape[0]
-    mx = sx / n
-    my = sy / n
-    cxx = sxx - n * np.outer(mx, mx)
-    cxy = sxy - n * mx * my
-    w = np.linalg.solve(cxx + alpha * np.eye(d), cxy)
-    return w, my - mx @ w
-
-
-def r2_from_stats(w, b, n, sx, sy, sxx, sxy, syy) -> float:
-    """R2 of predictions b + x.w on rows summarised by their statistics."""
-    s_pred = n * b + w @ sx
-    s_pred2 = n * b * b + 2 * b * (w @ sx) + w @ sxx @ w
-    s_ypred = b * sy + w @ sxy
-    sse = max(syy - 2 * s_ypred + s_pred2, 0.0)
-    sst = max(syy - sy * sy / n, 0.0)
-    del s_pred
-    return r2_value(sse, sst, syy)
-
-
-def r2_value(sse: float, sst: float, scale: float) -> float:
-    tol = 1e-12 * max(abs(scale), 1.0)
-    if sst <= tol:
-        return 1.0 if sse <= tol else 0.0
-    return 1.0 - sse / sst
-
-
-def r2_rows(y: np.ndarray, pred: np.ndarray) -> float:
-    sse = float(np.sum((y - pred) ** 2))
-    sst = float(np.sum((y - y.mean()) ** 2))
-    if sst == 0.0:
-        return 1.0 if sse == 0.0 else 0.0
-    return 1.0 - sse / sst
-
+def best_penalty(folds: Sums, rows: Rows | None, grid: tuple[float, ...] = ALPHA_GRID) -> tuple[float, float]:
+    """The penalty with the highest mean score over the folds (the smallest of equals), and that score."""
+    w, b = solve(folds.others(), np.array(grid)[:, None])
+    mean = scores(w, b, folds, rows).mean(-1)
+    return grid[int(mean.argmax())], float(mean.max())
 
-def _arr(v, shape=None) -> np.ndarray:
-    a = np.asarray(v, dtype=float)
-    return a.reshape(shape) if shape else a
 
+def eliminate(sums: Sums, alpha: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Take the feature of least weight out of every stacked ridge fit, until one is left.
 
-def fit_models(stats: DataFrame, alpha_col: str | None, alpha: float, d: int) -> DataFrame:
-    """One model per stats row: ``w`` (array<double>) and ``b``; other columns kept."""
-    keep = [c for c in stats.columns if c not in ("n", "sy", "syy", "sx", "sxy", "sxx")]
-    schema = stats.select(*keep).schema.simpleString()[len("struct<") : -1]
-    out_schema = f"{schema},w array<double>,b double,n_fit bigint" if schema else "w array<double>,b double,n_fit bigint"
+    Yields the weights, the intercepts and which features are in, from all features
+    to one.  Only the first fit is solved.  Taking feature p out of a solution w with
+    inverse V leaves w - V[:, p] w[p] / V[p, p], and V changes alike (a sweep).  The
+    systems are scaled to a unit diagonal first, which keeps the sweeps exact enough
+    when features differ by orders of magnitude.
+    """
+    mx, my, xx, xy = sums.centred()
+    xx = xx + alpha * np.eye(xx.shape[-1])
+    unit = 1 / np.sqrt(np.diagonal(xx, axis1=-2, axis2=-1))
+    inverse = np.linalg.inv(xx * unit[:, :, None] * unit[:, None, :])
+    w = np.einsum("kij,kj->ki", inverse, xy * unit)
+    inside, fits = np.ones(w.shape, bool), np.arange(len(w))
+    for left in range(w.shape[1], 0, -1):
+        weights = np.where(inside, w * unit, 0)
+        yield weights, my - (mx * weights).sum(1), inside.copy()
+        if left > 1:
+            out = np.where(inside, np.abs(weights), np.inf).argmin(1)
+            column = inverse[fits, :, out]
+            pivot = column[fits, out]
+            w = w - column * (w[fits, out] / pivot)[:, None]
+            inverse = inverse - column[:, :, None] * column[:, None, :] / pivot[:, None, None]
+            inside[fits, out] = False
+
+
+def fit_show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One show: the fit on its rows (``x``, ``y``) with the penalty ``alpha`` that they carry."""
+    first = next(batches)
+    sums, _ = read(chain([first], batches))
+    w, b = solve(sums.total(), first.column("alpha")[0].as_py())
+    show = first.column("podcast_id").slice(0, 1)
+    yield pa.RecordBatch.from_arrays(
+        [show, pa.array([w.tolist()]), pa.array([float(b)]), pa.array([int(sums.n.sum())])], ["podcast_id", "w", "b", "n_fit"]
+    )
 
-    def run(batches):
-        for pdf in batches:
-            ws, bs = [], []
-            for r in pdf.itertuples(index=False):
-                a = getattr(r, alpha_col) if alpha_col else alpha
-                w, b = solve(r.n, _arr(r.sx), r.sy, _arr(r.sxx, (d, d)), _arr(r.sxy), a)
-                ws.append(w.tolist())
-                bs.append(float(b))
-            res = pdf[keep].copy()
-            res["w"] = ws
-            res["b"] = bs
-            res["n_fit"] = pdf["n"].astype("int64")
-            yield res
 
-    return stats.mapInPandas(run, out_schema)
+def fit_models(rows: DataFrame, alpha: str | float) -> DataFrame:
+    """One model per show: ``w``, ``b`` and ``n_fit``; ``alpha`` is a penalty or the column that holds each show's."""
+    penalty = F.col(alpha) if isinstance(alpha, str) else F.lit(float(alpha))
+    rows = rows.select("podcast_id", "x", "y", penalty.alias("alpha"))
+    return rows.groupBy("podcast_id").applyInArrow(fit_show, "podcast_id string, w array<double>, b double, n_fit long")
 
 
-def predict(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Rows with ``pred`` = b + x.w from their show's model."""
-    joined = rows.join(models.select(*keys, "w", "b"), keys)
+    joined = rows.join(models.select("podcast_id", "w", "b"), "podcast_id")
     dot = F.aggregate(F.zip_with("x", "w", lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v)
     return joined.withColumn("pred", F.col("b") + dot)
 
 
-def tune_alpha(rows: DataFrame, d: int, grid: tuple[float, ...] = ALPHA_GRID) -> DataFrame:
-    """Cross-validated penalty per show.
-
-    ``rows`` has podcast_id, fold, n_folds, scoring, x, y (y centred per show).
-    Shows with at least 10 rows are scored from per-fold statistics (R2);
-    smaller shows from their rows, which also gives the mean absolute error
-    used below 4 rows.
-    """
-    n_w = Window.partitionBy("podcast_id")
-    tagged = rows.withColumn("_n", F.count(F.lit(1)).over(n_w))
-    big = sufficient_stats(tagged.filter(F.col("_n") >= 10), ["podcast_id", "fold"], d)
-    small = tagged.filter(F.col("_n") < 10).select("podcast_id", "fold", "n_folds", "scoring", "x", "y")
-    grid_list = list(grid)
-
-    def score_big(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("fold")
-        n = pdf["n"].to_numpy(float)
-        sy = pdf["sy"].to_numpy(float)
-        syy = pdf["syy"].to_numpy(float)
-        sx = np.stack([_arr(v) for v in pdf["sx"]])
-        sxy = np.stack([_arr(v) for v in pdf["sxy"]])
-        sxx = np.stack([_arr(v, (d, d)) for v in pdf["sxx"]])
-        tot = (n.sum(), sx.sum(0), sy.sum(), sxx.sum(0), sxy.sum(0))
-        scores = np.zeros(len(grid_list))
-        for ai, a in enumerate(grid_list):
-            fold_scores = []
-            for f in range(len(n)):
-                w, b = solve(tot[0] - n[f], tot[1] - sx[f], tot[2] - sy[f], tot[3] - sxx[f], tot[4] - sxy[f], a)
-                fold_scores.append(r2_from_stats(w, b, n[f], sx[f], sy[f], sxx[f], sxy[f], syy[f]))
-            scores[ai] = float(np.mean(fold_scores))
-        best = int(np.argmax(scores))
-        return pd.DataFrame(
-            {"podcast_id": [pdf["podcast_id"].iloc[0]], "best_alpha": [grid_list[best]], "best_score": [scores[best]], "n_folds": [len(n)]}
-        )
+def tune_show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One show: the best penalty for its rows with folds, and the fit on all of them."""
+    first = next(batches)
+    sums, rows = read(chain([first], batches))
+    alpha, score = best_penalty(sums, rows)
+    w, b = solve(sums.total(), alpha)
+    yield pa.RecordBatch.from_pydict(
+        {
+            "podcast_id": first.column("podcast_id").slice(0, 1),
+            "best_alpha": [alpha],
+            "best_score": [score],
+            "n_folds": pa.array([len(sums.n)], pa.int32()),
+            "w": [w.tolist()],
+            "b": [float(b)],
+        }
+    )
 
-    def score_small(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = np.stack([_arr(v) for v in pdf["x"]])
-        y = pdf["y"].to_numpy(float)
-        fold = pdf["fold"].to_numpy(int)
-        k = int(pdf["n_folds"].iloc[0])
-        scoring = pdf["scoring"].iloc[0]
-        scores = np.zeros(len(grid_list))
-        for ai, a in enumerate(grid_list):
-            fs = []
-            for f in range(k):
-                tr, te = fold != f, fold == f
-                if te.sum() == 0:
-                    continue
-                if tr.sum() == 0:
-                    w, b = np.zeros(d), 0.0
-                else:
-                    w, b = solve(tr.sum(), X[tr].sum(0), y[tr].sum(), X[tr].T @ X[tr], X[tr].T @ y[tr], a)
-                pred = b + X[te] @ w
-                fs.append(-float(np.mean(np.abs(y[te] - pred))) if scoring == "neg_mae" else r2_rows(y[te], pred))
-            scores[ai] = float(np.mean(fs)) if fs else float("nan")
-        best = int(np.nanargmax(scores)) if not np.all(np.isnan(scores)) else 0
-        return pd.DataFrame(
-            {"podcast_id": [pdf["podcast_id"].iloc[0]], "best_alpha": [grid_list[best]], "best_score": [scores[best]], "n_folds": [k]}
-        )
 
-    schema = "podcast_id string, best_alpha double, best_score double, n_folds int"
-    a = big.groupBy("podcast_id").applyInPandas(score_big, schema)
-    b = small.groupBy("podcast_id").applyInPandas(score_small, schema)
-    return a.unionByName(b)
+def tune_alpha(rows: DataFrame) -> DataFrame:
+    """Cross-validated penalty per show (rows with ``fold``), and ``w`` and ``b`` of the fit on all its rows."""
+    return (
+        rows.select("podcast_id", "x", "y", "fold")
+        .groupBy("podcast_id")
+        .applyInArrow(tune_show, "podcast_id string, best_alpha double, best_score double, n_folds int, w array<double>, b double")
+    )

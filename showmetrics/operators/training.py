@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from showmetrics.operators import folds
+from showmetrics.operators import ridge
 from showmetrics.operators import windows as Wn
 
 CANDIDATES = [
@@ -120,7 +120,7 @@ def with_folds(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_folds", k.cast("int")).withColumn("fold", F.coalesce(fold, F.lit(0)).cast("int"))
 
 
-def uncorrelated(total: folds.Sums) -> np.ndarray:
+def uncorrelated(total: ridge.Sums) -> np.ndarray:
     """Which features correlate with no earlier one beyond the limit."""
     _, _, xx, _ = total.centred()
     size = np.sqrt(np.maximum(np.diag(xx), 0))
@@ -129,17 +129,17 @@ def uncorrelated(total: folds.Sums) -> np.ndarray:
     return ~np.triu(close & (np.outer(size, size) > 0), 1).any(0)
 
 
-def select(sums: folds.Sums, rows: folds.Rows | None) -> np.ndarray:
+def select(sums: ridge.Sums, rows: ridge.Rows | None) -> np.ndarray:
     """Ranks of features by cross-validated elimination: 1 for the chosen ones, then 2 for the last to go.
 
     The number of features is the one with the best mean score over the folds (the
     smallest of equals); which ones they are is decided on all rows.
     """
     k, m = sums.sx.shape
-    fits = folds.Sums(*(np.concatenate([some, [every]]) for some, every in zip(sums.others(), sums.total())))
+    fits = ridge.Sums(*(np.concatenate([some, [every]]) for some, every in zip(sums.others(), sums.total())))
     mean, steps = np.zeros(m), np.zeros(m, int)
-    for step, (w, b, inside) in enumerate(folds.eliminate(fits, SELECTION_ALPHA)):
-        mean[m - 1 - step] = folds.scores(w[:k], b[:k], sums, rows).mean()
+    for step, (w, b, inside) in enumerate(ridge.eliminate(fits, SELECTION_ALPHA)):
+        mean[m - 1 - step] = ridge.scores(w[:k], b[:k], sums, rows).mean()
         steps += inside[k]
     return np.maximum(1, m + 1 - steps - int(mean.argmax()))
 
@@ -148,7 +148,7 @@ def tune_show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One show: its rows with folds in; selection, scales, penalty and the fit on all rows out."""
     first = next(batches)
     active = np.array(first.column("active")[0].as_py())
-    sums, rows = folds.read(chain([first], batches))
+    sums, rows = ridge.read(chain([first], batches))
     total = sums.total()
 
     kept = np.flatnonzero(active & uncorrelated(total))
@@ -160,11 +160,11 @@ def tune_show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spread = np.sqrt(np.maximum(np.diag(total.centred()[2]) / total.n, 0))
     scale = one.copy()
     scale[chosen] = np.where(spread > 0, spread, 1)[chosen]
-    alpha, score = folds.best_penalty(
+    alpha, score = ridge.best_penalty(
         sums.part(chosen, scale), rows and rows._replace(x=rows.x[:, chosen] / scale[chosen])
     )
     weights = np.zeros(D)
-    weights[chosen], intercept = folds.solve(total.part(chosen, scale), alpha)
+    weights[chosen], intercept = ridge.solve(total.part(chosen, scale), alpha)
     yield pa.RecordBatch.from_pylist(
         [
             {
@@ -203,22 +203,6 @@ def select_and_tune(rows: DataFrame) -> DataFrame:
     return rows.select("podcast_id", "x", "y", "fold", "active").groupBy("podcast_id").applyInArrow(tune_show, from_arrow_schema(TUNED))
 
 
-def fit_show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One show: the ridge fit on its rows with the tuned penalty."""
-    first = next(batches)
-    sums, _ = folds.read(chain([first], batches))
-    w, b = folds.solve(sums.total(), first.column("best_alpha")[0].as_py())
-    yield pa.RecordBatch.from_pydict(
-        {
-            "podcast_id": first.column("podcast_id").slice(0, 1),
-            "best_alpha": first.column("best_alpha").slice(0, 1),
-            "w": pa.array([w.tolist()]),
-            "b": pa.array([float(b)]),
-            "n_fit": pa.array([int(sums.n.sum())]),
-        }
-    )
-
-
 def _scaled_x(col: str = "x") -> F.Column:
     return F.zip_with(
         F.zip_with(col, "scale", lambda a, s: a / s), "selected", lambda v, m: F.when(m, v).otherwise(F.lit(0.0))
@@ -244,15 +228,13 @@ def fit_and_score(rows: DataFrame, tuned: DataFrame) -> tuple[DataFrame, DataFra
     )
     n_test = F.least(F.greatest(F.lit(2), F.round(F.col("_m") * 0.2)), F.col("_m") - 1)
     kept = kept.withColumn("part", F.when(F.col("_i") > F.col("_m") - n_test, F.lit("test")).otherwise(F.lit("train")))
-    train = kept.filter(F.col("part") == "train").select("podcast_id", F.col("xs").alias("x"), "y", "fold", "best_alpha")
-    models = train.groupBy("podcast_id").applyInArrow(
-        fit_show, "podcast_id string, best_alpha double, w array<double>, b double, n_fit long"
-    )
+    train = kept.filter(F.col("part") == "train").select("podcast_id", F.col("xs").alias("x"), "y", "best_alpha")
+    models = ridge.fit_models(train, "best_alpha")
     test = kept.filter(F.col("part") == "test").join(models.select("podcast_id", "w", "b"), "podcast_id")
     pdot = F.aggregate(F.zip_with("xs", "w", lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v)
     test = test.withColumn("pred_c", F.col("b") + pdot)
     holdout = test.select("podcast_id", "row_pos", "y", "pred_c")
-    return models.join(t.drop("best_alpha"), "podcast_id"), holdout, flags
+    return models.join(t, "podcast_id"), holdout, flags
 
 
 def _pick(arr: str) -> F.Column:

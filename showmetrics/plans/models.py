@@ -36,7 +36,7 @@ def fit_ridge(spark: SparkSession, root: str, alpha: float = 1.0) -> DataFrame:
 
 def tune_alpha(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated ridge penalty per show for the release-impact model."""
-    return _tuned(Pipeline.of(spark, root))
+    return _tuned(Pipeline.of(spark, root)).drop("w", "b")
 
 
 def release_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -16,8 +16,7 @@ def test_ridge_from_stats_matches_brute_force(spark):
     X = rng.normal(size=(40, 3))
     y = 2 + X @ np.array([1.5, -2.0, 0.5]) + rng.normal(scale=0.1, size=40)
     rows = spark.createDataFrame([("s", [float(v) for v in X[i]], float(y[i])) for i in range(40)], "podcast_id string, x array<double>, y double")
-    stats = ridge.sufficient_stats(rows, ["podcast_id"], 3)
-    model = ridge.fit_models(stats, None, 0.7, 3).collect()[0]
+    model = ridge.fit_models(rows, 0.7).collect()[0]
     w, b = brute_ridge(X, y, 0.7)
     assert np.allclose(model["w"], w, atol=1e-9) and abs(model["b"] - b) < 1e-9
 
@@ -27,9 +26,9 @@ def test_r2_from_stats_matches_rows():
     X = rng.normal(size=(25, 2))
     y = X @ np.array([1.0, 3.0]) + rng.normal(size=25)
     w, b = np.array([0.8, 2.5]), 0.3
-    direct = ridge.r2_rows(y, b + X @ w)
-    stats = ridge.r2_from_stats(w, b, 25.0, X.sum(0), y.sum(), X.T @ X, X.T @ y, float(y @ y))
-    assert abs(direct - stats) < 1e-9
+    direct = 1 - ((y - b - X @ w) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+    stats = ridge.Sums(25.0, X.sum(0), y.sum(), X.T @ X, X.T @ y, float(y @ y))
+    assert abs(direct - ridge.scores(w, b, stats, None)) < 1e-9
 
 
 def test_release_impact_recovers_planted_lags(spark):
@@ -103,3 +102,72 @@ def test_forecast_features_frozen_or_recomputed():
     released = np.ones((6, 1), bool)
     assert FC.run_forecasts(plans, monday, released)[:, 0].tolist() == [9.0, 9.0, 14.0, 1.0, 11.0, 0.0]
     assert FC.run_forecasts(plans, monday, released, consistent=True)[:, 0].tolist() == [0.0, 11.0, 14.0, 1.0, 11.0, 1.0]
+
+
+def test_impact_equals_refitting_on_rows(spark):
+    """Scales, penalty, outliers, split, coefficients and summary of odd shows, from plain arrays."""
+    import datetime as dt
+
+    rng = np.random.default_rng(23)
+    shows = {"long": 211, "ten": 10, "three": 3, "two": 2, "quiet": 30}
+    series, rows = {}, []
+    for show, n in shows.items():
+        e = np.zeros(n, int) if show == "quiet" else np.where(np.arange(n) % 4 == 1, 1 + np.arange(n) % 3, 0)
+        y = 50 + 9 * e + rng.normal(size=n)
+        if n > 100:
+            y[77] += 900
+        series[show] = e, y
+        rows += [(show, i + 1, dt.date(2024, 1, 1) + dt.timedelta(i), float(y[i]), int(e[i])) for i in range(n)]
+    attached = spark.createDataFrame(rows, "podcast_id string, row_pos int, day date, downloads double, episodes_released int")
+    scales = {(r["podcast_id"], r["feature"]): r for r in I.standardize_features(I.Wn.release_lag_matrix(attached)).collect()}
+    design = I.design_rows(attached).cache()
+    tuned = I.tune_alpha(design).cache()
+    alphas = {r["podcast_id"]: r for r in tuned.collect()}
+    impact = I.release_impact(design, tuned).cache()
+    found = {}
+    for r in impact.collect():
+        found.setdefault(r["podcast_id"], {})[r["day_offset"]] = r
+    assert set(alphas) == set(found) == {"long", "ten", "three"}
+
+    for show, (e, y) in series.items():
+        n = len(y)
+        X = np.stack([np.concatenate([np.zeros(k), e])[:n] for k in range(8)], axis=1)
+        for k in range(8):
+            r = scales[show, f"released_today_{k}"]
+            assert np.allclose([r["mean"], r["scale"]], [X[:, k].mean(), X[:, k].std() or 1]) and r["constant"] == (X[:, k].std() == 0)
+        if show not in found:
+            continue
+        lags = np.flatnonzero(X.std(0))
+        S = (X[:, lags] - X[:, lags].mean(0)) / X[:, lags].std(0)
+
+        def mean_score(alpha):
+            of = []
+            for part in np.array_split(np.arange(n), 2 if n < 4 else min(5, n // 2)):
+                rest = np.setdiff1d(np.arange(n), part)
+                w, b = brute_ridge(S[rest], y[rest], alpha)
+                left = y[part] - b - S[part] @ w
+                of.append(-np.abs(left).mean() if n < 4 else 1 - (left**2).sum() / ((y[part] - y[part].mean()) ** 2).sum())
+            return np.mean(of)
+
+        every = [mean_score(a) for a in ridge.ALPHA_GRID]
+        alpha = ridge.ALPHA_GRID[int(np.argmax(every))]
+        assert alphas[show]["best_alpha"] == alpha and abs(alphas[show]["best_score"] - max(every)) < 1e-6
+
+        w, b = brute_ridge(S, y, alpha)
+        left = y - b - S @ w
+        inside = np.flatnonzero(np.abs(left - left.mean()) <= 3 * left.std(ddof=1))
+        assert (77 in inside) == (n <= 100 and n > 77)
+        train, test = np.split(inside, [int(len(inside) * 0.8)])
+        w, b = brute_ridge(S[train], y[train], alpha)
+        assert sorted(found[show]) == lags.tolist()
+        assert np.allclose([found[show][k]["coefficient"] for k in lags], w, atol=1e-6)
+        r2 = found[show][lags[0]]["r2"]
+        if len(test) < 2:
+            assert r2 is None
+        else:
+            assert abs(r2 - (1 - ((y[test] - b - S[test] @ w) ** 2).sum() / ((y[test] - y[test].mean()) ** 2).sum())) < 1e-6
+
+    for r in I.summarize_impact(impact, attached).collect():
+        values = [v["coefficient"] for _, v in sorted(found.get(r["podcast_id"], {}).items())]
+        assert r["impacts"] == values and r["days_of_impact"] == len(values)
+        assert abs(r["mean_impact"] - (np.mean(values) if values else 0)) < 1e-9
