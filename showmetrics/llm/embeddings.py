@@ -13,6 +13,10 @@ halves, exceeds r hold no linked vector.  In d dimensions a difference of length
 r has a share of only about r / sqrt(d) along any one line, so the cells up to
 ``SHARES`` times that already reach all but a few in a thousand linked vectors.
 Every candidate is verified by its cosine in double precision.
+
+A linked pair may meet in one cell only, because one vector visits the other's cell
+but not the other way round.  So each vector takes the list of its visited cells to
+its own cell: there, a visitor whose own cell is not on the list counts for both.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ SLACK = 1e-6  # keeps rounding from cutting a pair off
 
 
 def unit_vectors(table: DataFrame, id_col: str, vector_col: str, label_col: str) -> DataFrame:
-    """``id``, ``label`` and ``vector`` in double precision for every row that can link."""
+    """``id``, ``label`` and ``vector`` in double precision; the vector is null in rows that can't link."""
     values = F.transform(vector_col, lambda x: x.cast("double"))
     usable = (
         F.col(id_col).isNotNull()
@@ -47,7 +51,7 @@ def unit_vectors(table: DataFrame, id_col: str, vector_col: str, label_col: str)
         & F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
         & F.exists(values, lambda x: x != 0)
     )
-    return table.filter(usable).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), values.alias("vector"))
+    return table.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.when(usable, values).alias("vector"))
 
 
 def normalised(column: pa.Array | pd.Series) -> np.ndarray:
@@ -107,7 +111,7 @@ def vector_links(table: DataFrame, least: float) -> DataFrame:
     """Links of distinct unit vectors (``id``, ``label``, ``vector``, ``copies``).
 
     Rows of ``id``, ``near`` (an id linked to it directly or through others of its
-    cell) and ``linked`` (rows linked to it in one cell).
+    cell) and ``linked`` (linked rows that this cell counts for it).
     """
     spark = table.sparkSession
     shape = table.select(
@@ -128,30 +132,35 @@ def vector_links(table: DataFrame, least: float) -> DataFrame:
                 batch = whole.slice(at, 1024)
                 vectors = normalised(batch.column("vector"))
                 (a, first), (b, second) = (bounds(v, w) for v, w in zip((vectors[:, :half], vectors[:, half:]), books.value))
-                visits = [
-                    (row, i, j, i == a[row] and j == b[row])
-                    for row in range(len(vectors))
-                    for i, j in cells_to_visit(first[row], second[row], reach)
-                ]
-                row, i, j, home = map(np.array, zip(*visits))
+                own = a * CODEWORDS + b
+                visited = [[i * CODEWORDS + j for i, j in cells_to_visit(*x, reach)] for x in zip(first, second)]
+                row = np.repeat(np.arange(len(vectors)), [len(x) for x in visited])
+                cell, home = np.concatenate(visited), own[row]
+                lists = [visited[r] if c == h else None for r, c, h in zip(row, cell, home)]
                 some = batch.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [*some.columns, pa.array(i * CODEWORDS + j, pa.int32()), pa.array(home)], [*some.schema.names, "cell", "home"]
+                    [*some.columns, pa.array(cell, pa.int32()), pa.array(home, pa.int32()), pa.array(lists, pa.list_(pa.int32()))],
+                    [*some.schema.names, "cell", "home", "visited"],
                 )
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.sort_values("id", ignore_index=True)
         vectors, copies, ids = normalised(cell["vector"]), cell["copies"].to_numpy(), cell["id"].to_numpy()
-        own = np.flatnonzero(cell["home"])
+        home = cell["home"].to_numpy(np.int64)
+        own = np.flatnonzero(home == cell["cell"])
         linked = np.zeros(len(cell), np.int64)
         links = [np.empty((2, 0), np.int64)]
         for at in range(0, len(own), BLOCK):
             some = own[at : at + BLOCK]
+            visits = cell["visited"].iloc[some]
+            visits = np.repeat(np.arange(len(some)), visits.str.len()) * CODEWORDS**2 + np.concatenate(visits.to_numpy())
             for start in range(0, len(cell), BLOCK):
                 near = vectors[start : start + BLOCK] @ vectors[some].T >= least
                 near &= ids[start : start + BLOCK, None] != ids[some]
                 linked[start : start + BLOCK] += near @ copies[some]
                 i, j = np.nonzero(near)
+                unseen = ~np.isin(j * CODEWORDS**2 + home[start + i], visits)
+                np.add.at(linked, some[j[unseen]], copies[start + i[unseen]])
                 if len(i):
                     group = roots(len(near) + len(some), i, len(near) + j)
                     nodes = np.concatenate([np.arange(start, start + len(near)), some])
@@ -164,7 +173,7 @@ def vector_links(table: DataFrame, least: float) -> DataFrame:
     names = ["id", "label", "vector", "copies"]
     return (
         table.select(names)
-        .mapInArrow(spread, ", ".join(f"{n} {kinds[n]}" for n in names) + ", cell int, home boolean")
+        .mapInArrow(spread, ", ".join(f"{n} {kinds[n]}" for n in names) + ", cell int, home int, visited array<int>")
         .groupBy("label", "cell")
         .applyInPandas(compare, "id long, near long, linked long")
     )
@@ -182,13 +191,15 @@ def near_vectors(
     Returns one row per input row: ``id``, ``n_links`` (other rows linked directly)
     and ``component_id``, the smallest id reachable.  Rows with a null id or label,
     and vectors that are null, empty, zero or hold a null or non-finite number,
-    link with nothing.  An empty table gives an empty result.
+    link with nothing.  Ids are whole numbers; different vectors of one id share
+    their links.  An empty table gives an empty result.
     """
-    usable = unit_vectors(table, id_col, vector_col, label_col)
-    rows = written(usable.withColumn("same", F.sha2(F.to_json(F.struct("vector")), 256)), "vectors")
+    vectors = unit_vectors(table, id_col, vector_col, label_col)
+    same = F.when(F.col("vector").isNotNull(), F.sha2(F.to_json(F.struct("vector")), 256))
+    rows = written(vectors.withColumn("same", same), "vectors")
     # equal vectors count once, with the number of their copies
     distinct = written(
-        rows.groupBy("label", "same").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
+        rows.filter(F.col("same").isNotNull()).groupBy("label", "same").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
         "distinct-vectors",
     )
     links = written(vector_links(distinct, least), "vector-links")
@@ -205,9 +216,8 @@ def near_vectors(
             F.coalesce("component", "id").alias("component_id"),
         )
     )
-    found = rows.join(known, ["label", "same"]).select("id", "n_links", "component_id").distinct()
     return (
-        table.select(F.col(id_col).alias("id"))
-        .join(found, "id", "left")
+        rows.drop("vector")
+        .join(known, ["label", "same"], "left")
         .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
     )

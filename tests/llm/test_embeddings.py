@@ -1,5 +1,6 @@
 import numpy as np
 
+from showmetrics.llm import embeddings
 from showmetrics.llm.embeddings import cells_to_visit, near_vectors
 
 
@@ -42,6 +43,37 @@ def test_links_equal_all_pairs(spark):
     assert found == expected
 
 
+def test_long_vectors_equal_all_pairs(spark, monkeypatch):
+    """Many small cells, and most pairs close to the limit."""
+    monkeypatch.setattr(embeddings, "CELL", 2)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(60, 64))
+    vectors = np.repeat(centres, 25, axis=0) + rng.normal(size=(1500, 64)) * 0.14
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98).sum(1) - 1
+    found = {r["id"]: r["n_links"] for r in near_vectors(table).collect()}
+    assert near.sum() > 5000 and found == dict(enumerate(near.tolist()))
+
+
+def test_a_link_counts_at_both_ends(spark, monkeypatch):
+    """Separate pairs, and so short a search that many vectors visit a partner who does not visit back."""
+    monkeypatch.setattr(embeddings, "CELL", 2)
+    monkeypatch.setattr(embeddings, "SHARES", 0.5)
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.normal(size=(700, 64)), 2, axis=0) + rng.normal(size=(1400, 64)) * 0.13
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r["id"]: r["n_links"] for r in near_vectors(table).collect()}
+    assert sum(found.values()) > 500
+    assert all(found[i] == found[i + 1] <= 1 for i in range(0, 1400, 2))
+
+
+def test_repeated_ids_keep_their_rows(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (None, [1.0, 0.0], 0)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (None, 0, None)]
+
+
 def test_traversal_visits_cells_in_order():
     rng = np.random.default_rng(1)
     first, second = rng.random(9), rng.random(6)
