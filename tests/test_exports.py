@@ -88,3 +88,10 @@ def test_lines_from_files_round_trip(spark, tmp_path):
     assert got == [("show-9", 9, 0, "Date;Downloads"), ("show-9", 9, 1, '2024-01-01;"1 234"\r'), ("show-9", 9, 2, "2024-01-02;5")]
     parsed = X.parse_exports(exports_df(spark, [9]), lines).orderBy("line_no").collect()
     assert [r["downloads"] for r in parsed] == [1234.0, 5.0]
+
+
+def test_every_line_is_read_by_its_own_header(spark):
+    files = {1: ["Day;Downloads;Note", "2024-02-29T10:00:00Z;1 000; a "], 2: ["Note,Downloads,Date", "b,7,13/02/2024"], 3: ["x,y", "1,2"]}
+    parsed = X.parse_exports(exports_df(spark, files), lines_df(spark, files)).collect()
+    rows = {r["export_id"]: (r["ts"], r["downloads"], r["extras"]) for r in parsed}
+    assert rows == {1: (dt.datetime(2024, 2, 29, 10), 1000.0, {"Note": "a"}), 2: (dt.datetime(2024, 2, 13), 7.0, {"Note": "b"})}
