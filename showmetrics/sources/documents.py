@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +51,15 @@ DOCUMENT_SCHEMA = (
 )
 
 
-def read_show_documents(spark, current: str, legacy: str | None = None) -> tuple[DataFrame, DataFrame]:
+def read_show_documents(
+    spark, current: str, legacy: str | None = None, materialize: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> tuple[DataFrame, DataFrame]:
     """(shows, series) from stored show documents.
 
     Only files named ``<uuid>.json`` count; a document that cannot be parsed
     is skipped, and a missing folder holds no documents.  When a show has a
     document in both places, the current one wins.  Series rows carry the London wall-clock date text and the zone label
-    as stored.
+    as stored.  ``materialize`` keeps the parsed documents, so that both results read the files once.
     """
     from pyspark.sql import functions as G
 
@@ -80,7 +84,9 @@ def read_show_documents(spark, current: str, legacy: str | None = None) -> tuple
     docs = parts[0]
     for extra in parts[1:]:
         docs = docs.unionByName(extra)
-    best = docs.groupBy("podcast_id").agg(G.min_by("doc", "priority").alias("doc"), G.min("priority").alias("priority"))
+    best = materialize(
+        docs.groupBy("podcast_id").agg(G.min_by("doc", "priority").alias("doc"), G.min("priority").alias("priority"))
+    )
     shows = best.select(
         "podcast_id",
         G.col("doc.title").alias("title"),

@@ -75,3 +75,19 @@ def test_late_exhaustion_lines_are_emitted_once(spark, tmp_path):
         alerts.start_retry_exhaustions(spark, *paths).awaitTermination()
     found = alerts.exhaustion_alert_table(spark, str(tmp_path / "sink")).collect()
     assert sorted(r["operation"] for r in found) == ["a", "b"]
+
+
+def test_documents_are_read_once_for_shows_and_series(spark, tmp_path):
+    name = "00000000-0000-4000-8000-00000000000a"
+    (tmp_path / f"{name}.json").write_text('{"title": "A", "data": [{"Date": "2024-01-01T00:00:00", "timezone": "GMT", "Downloads": 5}]}')
+    kept = []
+
+    def materialize(df):
+        kept.append(spark.createDataFrame(df.collect(), df.schema))
+        return kept[-1]
+
+    shows, series = documents.read_show_documents(spark, str(tmp_path), materialize=materialize)
+    (tmp_path / f"{name}.json").unlink()
+    assert len(kept) == 1
+    assert [(r["podcast_id"], r["title"]) for r in shows.collect()] == [(name, "A")]
+    assert [(r["podcast_id"], r["downloads"]) for r in series.collect()] == [(name, 5.0)]
