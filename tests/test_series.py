@@ -55,3 +55,14 @@ def test_clean_series_numbering_and_duplicates(spark):
     _, clean, _ = _pipeline(spark, files, {})
     rows = sorted((r["row_pos"], r["line_no"], r["downloads"]) for r in clean.collect())
     assert rows == [(1, 3, 3.0), (2, 2, 7.0), (3, 1, 5.0), (4, 5, 5.0)]
+
+
+def test_resampling_reads_no_frame_anew_for_every_row(spark, capsys):
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, "a", day + dt.timedelta(days=d), float(d), {"Note": note, "Tag": None}) for d, note in ((0, None), (2, "x"), (4, None))]
+    days = spark.createDataFrame(rows, "export_id bigint, podcast_id string, ts timestamp, downloads double, extras map<string,string>")
+    out = S.resample_daily(days)
+    found = [(r["downloads"], r["extras"]) for r in out.orderBy("ts").collect()]
+    assert found == [(float(d), {"Note": "x", "Tag": None}) for d in range(5)]
+    out.explain()
+    assert "currentrow$(), unboundedfollowing$()" not in capsys.readouterr().out
