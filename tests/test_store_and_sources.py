@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 
+from showmetrics.session import PARTITION_SIZE, prepare
 from showmetrics.operators import catalog
 from showmetrics.sources import documents, feeds, store
 from showmetrics.streaming import alerts
@@ -91,3 +92,12 @@ def test_documents_are_read_once_for_shows_and_series(spark, tmp_path):
     assert len(kept) == 1
     assert [(r["podcast_id"], r["title"]) for r in shows.collect()] == [(name, "A")]
     assert [(r["podcast_id"], r["downloads"]) for r in series.collect()] == [(name, 5.0)]
+
+
+def test_partitions_are_small_unless_a_size_was_chosen(spark):
+    session = spark.newSession()
+    prepare(session)
+    assert session.conf.get(PARTITION_SIZE) == "16m"
+    session.conf.set(PARTITION_SIZE, "48m")
+    prepare(session)
+    assert session.conf.get(PARTITION_SIZE) == "48m"
