@@ -95,3 +95,17 @@ def test_every_line_is_read_by_its_own_header(spark):
     parsed = X.parse_exports(exports_df(spark, files), lines_df(spark, files)).collect()
     rows = {r["export_id"]: (r["ts"], r["downloads"], r["extras"]) for r in parsed}
     assert rows == {1: (dt.datetime(2024, 2, 29, 10), 1000.0, {"Note": "a"}), 2: (dt.datetime(2024, 2, 13), 7.0, {"Note": "b"})}
+
+
+def test_filters_on_parsed_cells_parse_nothing_again(spark, capsys):
+    lines = spark.createDataFrame(
+        [("a", 1, 0, "Date,Downloads"), ("a", 1, 1, "13/02/2020,5"), ("a", 1, 2, "11/29/2025,6"), ("a", 1, 3, "2020-02-30,7")],
+        "podcast_id string, export_id bigint, line_no int, line string",
+    )
+    exports = spark.createDataFrame([(1, "a")], "export_id bigint, podcast_id string")
+    rows = X.parse_exports(exports, lines).filter("ts is not null and downloads is not null")
+    found = {r["line_no"]: (str(r["day"]), r["downloads"]) for r in rows.selectExpr("line_no", "date(ts) day", "downloads").collect()}
+    assert found == {1: ("2020-02-13", 5.0), 2: ("2025-11-29", 6.0)}
+    rows.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter (" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
