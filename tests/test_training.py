@@ -169,3 +169,13 @@ def test_design_rows_come_from_one_pass_over_the_series(spark, capsys):
     daily = W.seasonality(W.detect_spikes(daily))
     T.design_matrix(daily).explain()
     assert capsys.readouterr().out.count("Range (") == 1
+
+
+def test_predictors_share_their_passes_over_a_show(spark, capsys):
+    daily = spark.range(30).selectExpr(
+        "'a' podcast_id", "cast(id + 1 as int) row_pos", "date_add(date'2024-01-01', cast(id as int)) day",
+        "cast(id * id % 17 as double) downloads", "cast(id % 3 as int) episodes_released",
+    )
+    daily = W.seasonality(W.detect_spikes(daily))
+    T.design_matrix(daily).explain()
+    assert capsys.readouterr().out.count("Window [") <= 7
