@@ -1,13 +1,16 @@
 """Download models against plain least squares on the rows, refitted for every step."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from showmetrics.operators import training as T
 from showmetrics.operators import windows as W
 from showmetrics.operators.ridge import ALPHA_GRID
+from showmetrics.plans.training import Training
 
 
 def fit(X, y, alpha):
@@ -179,3 +182,37 @@ def test_predictors_share_their_passes_over_a_show(spark, capsys):
     daily = W.seasonality(W.detect_spikes(daily))
     T.design_matrix(daily).explain()
     assert capsys.readouterr().out.count("Window [") <= 7
+
+
+def test_training_shuffles_the_series_once(spark, capsys):
+    daily = spark.range(30).selectExpr(
+        "'a' podcast_id", "cast(id + 1 as int) row_pos", "date_add(date'2024-01-01', cast(id as int)) day",
+        "cast(id * id % 17 as double) downloads", "cast(id % 3 as int) episodes_released",
+    )
+    path = f"{spark.sparkContext.getCheckpointDir()}/daily"
+    W.seasonality(W.detect_spikes(daily)).write.mode("overwrite").parquet(path)
+    stages = []
+    pipeline = SimpleNamespace(materialize=lambda df: stages.append(df) or df)
+    assert len(Training(pipeline, spark.read.parquet(path)).fitted) == 3
+    assert len(stages) == 1
+    stages[0].explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_long_series_are_read_again_from_a_file(monkeypatch):
+    rng = np.random.default_rng(3)
+    n = 90
+    X = rng.normal(size=(n, T.D))
+    shows = pa.table(
+        {
+            "podcast_id": ["a"] * n, "row_pos": pa.array(range(1, n + 1), pa.int32()), "x": X.tolist(),
+            "y": 5 * X[:, 2] + rng.normal(size=n), "fold": pa.array(np.arange(n) // 18, pa.int32()), "active": [[True] * T.D] * n,
+        }
+    )
+    in_memory = next(T.tune_show(iter(shows.to_batches()))).to_pylist()[0]
+    monkeypatch.setattr(T, "IN_MEMORY", 1000)
+    from_file = next(T.tune_show(iter(shows.to_batches(max_chunksize=7)))).to_pylist()[0]
+    assert from_file["ranking"] == in_memory["ranking"] and from_file["selected"][2]
+    assert from_file["w"] == pytest.approx(in_memory["w"])
+    assert [r["row_pos"] for r in from_file["rows"]] == list(range(1, n + 1))
+    assert [r["pred_c"] for r in from_file["rows"]] == pytest.approx([r["pred_c"] for r in in_memory["rows"]])
