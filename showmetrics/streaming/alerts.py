@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from showmetrics.operators import alerts as A
 from showmetrics.sources import logs as L
-from showmetrics.streaming.batches import last_batch, read_all, read_batch, write_batch
+from showmetrics.streaming.batches import last_batch, read_all, read_batch, start, write_batch
 
 WATERMARK_HOURS = 7
 WATERMARK = f"{WATERMARK_HOURS} hours"
@@ -99,7 +99,7 @@ def _run(spark: SparkSession, aggregated: DataFrame, sink: str, checkpoint: str,
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(spark, writer)
 
 
 def start_error_rate_alerts(
@@ -162,7 +162,7 @@ def start_retry_exhaustions(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(spark, writer)
 
 
 def error_rate_alert_table(spark: SparkSession, sink: str) -> DataFrame:

@@ -25,6 +25,7 @@ from showmetrics.operators import alerts as A
 from showmetrics.sources import logs as L
 from showmetrics.sources.store import path_exists
 from showmetrics.streaming.alerts import FILES_PER_BATCH, LOG_SCHEMA, WATERMARK_HOURS
+from showmetrics.streaming.batches import start
 
 ALERTS = (
     "trigger_day date, window_start timestamp, window_end timestamp, total bigint, errors bigint, error_rate double"
@@ -112,7 +113,7 @@ def start_daily_error_rate_alerts(
     """Follow the log files that land in ``landing`` in order of arrival, and store alerts below ``sink``."""
     raw = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     writer = raw.writeStream.foreachBatch(_batch_writer(sink)).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    return start(spark, writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute"))
 
 
 def emitted_alerts(spark: SparkSession, sink: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from showmetrics.operators import incidents as I
 from showmetrics.sources import logs as L
 from showmetrics.streaming.alerts import FILES_PER_BATCH, LOG_SCHEMA, WATERMARK, WATERMARK_HOURS
-from showmetrics.streaming.batches import last_batch, read_all, read_batch, write_batch
+from showmetrics.streaming.batches import last_batch, read_all, read_batch, start, write_batch
 
 MARK = "newest bigint, judged bigint"
 BEHIND = WATERMARK_HOURS * 60 + 1  # minutes
@@ -81,7 +81,7 @@ def start_incident_reports(
     """Follow the log files that land in ``landing`` and store incidents below ``sink``."""
     writer = minute_stream(spark, landing, files_per_batch).writeStream.outputMode("update")
     writer = writer.foreachBatch(_batch_writer(sink)).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    return start(spark, writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute"))
 
 
 def reported_incidents(spark: SparkSession, sink: str) -> DataFrame:
