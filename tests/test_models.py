@@ -77,6 +77,17 @@ def test_sparse_points_match_dense():
         assert (dense_labels == sparse_labels).all() and abs(dense_inertia - sparse_inertia) < 1e-9
 
 
+def test_kmeans_measures_distances_once_per_set_of_centres(monkeypatch):
+    rng = np.random.default_rng(2)
+    P = kernels.Points(dense=rng.normal(size=(50, 3)))
+    measured = []
+    distances = kernels.Points.sq_dist
+    monkeypatch.setattr(kernels.Points, "sq_dist", lambda self, C: measured.append(C.tobytes()) or distances(self, C))
+    kernels.kmeans(P, 4)
+    whole = [c for c in measured if len(c) == 4 * 3 * 8]
+    assert len(whole) == len(set(whole)) > 1
+
+
 def test_forecast_features_frozen_or_recomputed():
     import pandas as pd
 
