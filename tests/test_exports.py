@@ -109,3 +109,12 @@ def test_filters_on_parsed_cells_parse_nothing_again(spark, capsys):
     rows.explain()
     filters = [line for line in capsys.readouterr().out.splitlines() if "Filter (" in line]
     assert filters and not any("RLIKE" in line for line in filters)
+
+
+def test_only_the_cells_of_used_columns_are_trimmed(spark):
+    lines = lines_df(spark, {1: ["Date,Downloads,Note", '13/02/2025," 7 ",x']})
+    rows = X.parse_exports(exports_df(spark, [1]), lines).drop("extras")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    fields = [step for step in plan.splitlines() if "regexp_extract_all(" in step]
+    assert fields and not any("transform(" in step for step in fields)
+    assert [(str(r["ts"])[:10], r["downloads"]) for r in rows.collect()] == [("2025-02-13", 7.0)]
